@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitepulse.plans import gold, silver
+from sitepulse.plans import dashboard, gold, silver
 from sitepulse.sources import read_raw_tables
 
 
@@ -96,3 +96,65 @@ def region_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def anomaly_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.anomaly_history(site_daily_kpis(spark, source_dir))
+
+
+# -- dashboard --------------------------------------------------------------
+
+def kpi_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.kpi_cards(silver_tables(spark, source_dir).events)
+
+
+def top_alert_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return dashboard.top_alert_devices(s.events, s.devices)
+
+
+def daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return dashboard.daily_trend(s.events, s.sites)
+
+
+def battery_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return dashboard.battery_by_type(s.events, s.devices)
+
+
+def battery_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return dashboard.battery_by_site(s.events, s.sites)
+
+
+def alert_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.alert_breakdown(silver_tables(spark, source_dir).events)
+
+
+def top_sites(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboard.top_sites(daily_trend(spark, source_dir))
+
+
+def top_sites_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    trend = daily_trend(spark, source_dir)
+    return dashboard.top_sites_trend(trend, dashboard.top_sites(trend))
+
+
+def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return dashboard_from_silver(s)
+
+
+def dashboard_from_silver(s: SilverTables) -> DataFrame:
+    """The long dashboard table from one set of silver tables."""
+    trend = dashboard.daily_trend(s.events, s.sites)
+    return dashboard.dashboard_datasets(
+        dashboard.kpi_cards(s.events),
+        dashboard.top_alert_devices(s.events, s.devices),
+        dashboard.top_sites_trend(trend, dashboard.top_sites(trend)),
+        dashboard.battery_by_type(s.events, s.devices),
+        dashboard.alert_breakdown(s.events),
+        dashboard.battery_by_site(s.events, s.sites),
+    )
+
+
+def bi_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return dashboard.bi_rollups(gold.site_daily_kpis(s.events, s.sites), gold.device_alert_summary(s.events, s.devices))

@@ -61,14 +61,16 @@ def latest_day(daily: DataFrame, date_col: str = "date") -> DataFrame:
     return daily.where(F.col(date_col) == daily.agg(F.max(date_col)).scalar())
 
 
-def densify_daily(series: DataFrame, dates: DataFrame, key: str, date_col: str, value: str) -> DataFrame:
-    """Give each series key a value on every date of ``dates``, 0 when absent.
-
-    ``series`` has (key, date_col, value).  The axis is the sorted set of
-    distinct dates, one array bounded by the time span; each key is expanded
-    over it with ``explode``, then the series is left-joined on.
+def densify_daily(keys: DataFrame, series: DataFrame, dates: DataFrame, key: str, date_col: str, value: str) -> DataFrame:
+    """Give every row of ``keys`` a value on each date of ``dates``, 0 when
+    ``series`` (key, date_col, value) has none.
+
+    The axis is the sorted set of distinct dates, one array bounded by the
+    time span; each key row is expanded over it with ``explode`` and the
+    series is left-joined on.  ``keys`` is small by construction (a top-k
+    list), so the grid is keys x dates rows.
     """
     axis = dates.agg(F.sort_array(F.collect_set(date_col))).scalar()
-    grid = series.select(key).distinct().select(key, F.explode(axis).alias(date_col))
-    out = grid.join(series, [key, date_col], "left")
+    grid = keys.select("*", F.explode(axis).alias(date_col))
+    out = grid.join(series.select(key, date_col, value), [key, date_col], "left")
     return out.withColumn(value, F.coalesce(F.col(value), F.lit(0)).cast("long"))
