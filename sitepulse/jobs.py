@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitepulse.plans import dashboard, gold, silver
+from sitepulse.plans import dashboard, fleet, gold, quality, silver
 from sitepulse.sources import read_raw_tables
 
 
@@ -158,3 +158,84 @@ def dashboard_from_silver(s: SilverTables) -> DataFrame:
 def bi_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
     s = silver_tables(spark, source_dir)
     return dashboard.bi_rollups(gold.site_daily_kpis(s.events, s.sites), gold.device_alert_summary(s.events, s.devices))
+
+
+# -- fleet ------------------------------------------------------------------
+
+def device_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return fleet.device_last_seen(s.events, s.devices)
+
+
+def silent_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return fleet.silent_devices(s.events, s.devices)
+
+
+def inactive_device_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return fleet.inactive_device_activity(s.events, s.devices)
+
+
+def device_anomalies_24h(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.device_anomalies_24h(silver_tables(spark, source_dir).events)
+
+
+def device_battery_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.device_battery_trend(silver_tables(spark, source_dir).events)
+
+
+def device_reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.device_reporting_gaps(silver_tables(spark, source_dir).events)
+
+
+def firmware_alert_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return fleet.firmware_alert_rates(s.events, s.devices)
+
+
+def hourly_alert_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.hourly_alert_profile(silver_tables(spark, source_dir).events)
+
+
+# -- quality ----------------------------------------------------------------
+
+def raw_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, source_dir)
+    return quality.raw_quality_profile(raw.events, raw.devices)
+
+
+def raw_events_from_non_active(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, source_dir)
+    return quality.raw_events_from_non_active(raw.events, raw.devices)
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return quality.orphan_references(s.events, s.sites, s.devices)
+
+
+def device_site_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return quality.device_site_mismatch(s.events, s.devices)
+
+
+def conflicting_event_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.conflicting_event_ids(silver_tables(spark, source_dir).events)
+
+
+def silver_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.silver_column_profile(silver_tables(spark, source_dir).events)
+
+
+def dimension_duplicates_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, source_dir)
+    return quality.dimension_duplicates_report(raw.sites, raw.devices)
+
+
+def landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.landing_file_audit(read_raw_tables(spark, source_dir).events)
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_arrivals(read_raw_tables(spark, source_dir).events)
