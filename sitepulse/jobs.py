@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sitepulse.plans import dashboard, fleet, gold, quality, silver
-from sitepulse.sources import read_raw_tables
+from sitepulse.operators import approx, perturb
+from sitepulse.plans import dashboard, fleet, gold, pipeline, quality, silver
+from sitepulse.schemas import RAW_SCHEMAS
+from sitepulse.sources import landing, new_run_root, read_raw_tables, sinks
 
 
 @dataclass(frozen=True)
@@ -139,20 +141,7 @@ def top_sites_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     s = silver_tables(spark, source_dir)
-    return dashboard_from_silver(s)
-
-
-def dashboard_from_silver(s: SilverTables) -> DataFrame:
-    """The long dashboard table from one set of silver tables."""
-    trend = dashboard.daily_trend(s.events, s.sites)
-    return dashboard.dashboard_datasets(
-        dashboard.kpi_cards(s.events),
-        dashboard.top_alert_devices(s.events, s.devices),
-        dashboard.top_sites_trend(trend, dashboard.top_sites(trend)),
-        dashboard.battery_by_type(s.events, s.devices),
-        dashboard.alert_breakdown(s.events),
-        dashboard.battery_by_site(s.events, s.sites),
-    )
+    return dashboard.all_datasets(s.events, s.sites, s.devices)
 
 
 def bi_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -239,3 +228,133 @@ def landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.late_arrivals(read_raw_tables(spark, source_dir).events)
+
+
+# -- sampling and test data ------------------------------------------------
+
+def sample_events(spark: SparkSession, source_dir: str, n: int = 200, seed: int = 42) -> DataFrame:
+    return perturb.sample_n(read_raw_tables(spark, source_dir).events, n, seed)
+
+
+def inject_duplicate_events(spark: SparkSession, source_dir: str, n: int = 200, seed: int = 42) -> DataFrame:
+    return perturb.inject_duplicates(read_raw_tables(spark, source_dir).events, n, seed)
+
+
+def shuffle_events(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    return perturb.shuffle_rows(read_raw_tables(spark, source_dir).events, seed)
+
+
+def inject_reading_defects(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    return perturb.inject_defects(read_raw_tables(spark, source_dir).events, seed)
+
+
+# -- approximate variants ---------------------------------------------------
+
+def approx_unique_devices_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    events = silver_tables(spark, source_dir).events
+    return events.groupBy(F.to_date("event_ts").alias("date"), "site_id").agg(
+        approx.approx_distinct("device_id").alias("approx_unique_devices")
+    )
+
+
+def approx_battery_impute(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, source_dir)
+    at = silver.utc_stamp()
+    devices = silver.silver_devices(raw.devices, at)
+    return silver.silver_events(
+        raw.events, devices, at,
+        impute=lambda df: approx.impute_group_median_approx(df, "battery_pct", "site_id", "battery_pct_is_null"),
+    )
+
+
+def reading_quantiles_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    events = silver_tables(spark, source_dir).events
+    probs = (0.05, 0.5, 0.95)
+    agg = events.groupBy("site_id").agg(
+        F.count("temperature_c").alias("n_temperature"),
+        F.count("signal_strength").alias("n_signal"),
+        approx.approx_quantiles("temperature_c", probs).alias("_t"),
+        approx.approx_quantiles("signal_strength", probs).alias("_s"),
+    )
+    return agg.select(
+        "site_id", "n_temperature", "n_signal",
+        *[F.col("_t")[i].alias(f"temp_p{n}") for i, n in enumerate(("05", "50", "95"))],
+        *[F.col("_s")[i].alias(f"signal_p{n}") for i, n in enumerate(("05", "50", "95"))],
+    )
+
+
+def approx_top_alert_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    events = silver_tables(spark, source_dir).events
+    alerts = events.where(F.coalesce(F.col("alert_flag"), F.lit(False)))
+    top = approx.heavy_hitters(alerts, "device_id", k=2000, top=20)
+    return top.withColumnRenamed("approx_count", "approx_alert_count")
+
+
+# -- quarantine -------------------------------------------------------------
+
+def event_rejects(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the rejected raw rows to a quarantine table and return it."""
+    out_root = out_root or new_run_root(spark, "quarantine")
+    rejects = quality.event_rejects(read_raw_tables(spark, source_dir).events)
+    path = f"{out_root}/event_rejects"
+    sinks.replace_parquet(rejects, path)
+    return spark.read.parquet(path)
+
+
+# -- landing, refresh, catalog and the daily run ----------------------------
+
+def _source_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    raw = read_raw_tables(spark, source_dir)
+    return {"site_master": raw.sites, "devices": raw.devices, "sensor_events": raw.events}
+
+
+def bronze_landing(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Land the raw tables as CSV under ``<out_root>/raw/<table>/``."""
+    out_root = out_root or new_run_root(spark, "landing")
+    return landing.land_tables(_source_tables(spark, source_dir), out_root)
+
+
+def bronze_manifest(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Land the raw tables, then tally what landed against what was expected."""
+    out_root = out_root or new_run_root(spark, "landing")
+    landing.land_tables(_source_tables(spark, source_dir), out_root)
+    return landing.manifest(spark, out_root)
+
+
+def landed_events_scan(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Land the event feed as CSV and read it back with types; the count of
+    fields that failed to parse goes to ``<out_root>/_reports``."""
+    out_root = out_root or new_run_root(spark, "landing")
+    landing.land_table(read_raw_tables(spark, source_dir).events, out_root, "sensor_events")
+    text = landing.read_landed_text(spark, landing.raw_path(out_root, "sensor_events"))
+    schema = RAW_SCHEMAS["sensor_events"]
+    sinks.replace_parquet(landing.parse_failures(text, schema), f"{out_root}/_reports/landed_events_parse_failures")
+    return landing.typed_scan(text, schema)
+
+
+def silver_refresh(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or new_run_root(spark, "silver")
+    return pipeline.silver_refresh(read_raw_tables(spark, source_dir), out_root)
+
+
+def silver_events_partitioned(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or new_run_root(spark, "silver")
+    events = silver_tables(spark, source_dir).events
+    return pipeline.silver_events_partitioned(events, f"{out_root}/silver_sensor_events")
+
+
+def gold_materialize(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or new_run_root(spark, "gold")
+    pipeline.silver_refresh(read_raw_tables(spark, source_dir), f"{out_root}/silver")
+    return pipeline.gold_materialize(spark, f"{out_root}/silver", f"{out_root}/gold")
+
+
+def catalog_publish(spark: SparkSession, source_dir: str, out_root: str | None = None, db: str = "sitepulse") -> DataFrame:
+    out_root = out_root or new_run_root(spark, "catalog")
+    pipeline.silver_refresh(read_raw_tables(spark, source_dir), f"{out_root}/silver")
+    return pipeline.catalog_publish(spark, db, f"{out_root}/silver")
+
+
+def daily_batch_run(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    out_root = out_root or new_run_root(spark, "daily")
+    return pipeline.daily_batch_run(read_raw_tables(spark, source_dir), out_root)

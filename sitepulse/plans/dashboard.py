@@ -172,6 +172,19 @@ def dashboard_datasets(
     return out
 
 
+def all_datasets(events: DataFrame, sites: DataFrame, devices: DataFrame) -> DataFrame:
+    """The long dashboard table from one set of silver tables."""
+    trend = daily_trend(events, sites)
+    return dashboard_datasets(
+        kpi_cards(events),
+        top_alert_devices(events, devices),
+        top_sites_trend(trend, top_sites(trend)),
+        battery_by_type(events, devices),
+        alert_breakdown(events),
+        battery_by_site(events, sites),
+    )
+
+
 def bi_rollups(daily: DataFrame, summary: DataFrame, k: int = 5) -> DataFrame:
     """BI measures over the gold tables as rows (metric, label, label2, value):
     total events and alerts, the top k devices by alerts, events by date and
