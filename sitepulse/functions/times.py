@@ -1,10 +1,9 @@
 """Strict parsing of time and date text into zone-free values.
 
 A reading time is valid only when written exactly ``yyyy-MM-dd HH:mm:ss`` or
-``yyyy-MM-dd`` (midnight) and naming a real calendar time.  Parts are pulled
-out with a regular expression and assembled with ``try_make_timestamp_ntz``,
-so the result is a ``timestamp_ntz`` that never depends on the session time
-zone (the data spans a daylight-saving change in many zones).
+``yyyy-MM-dd`` (midnight) and naming a real calendar time.  The result is a
+``timestamp_ntz`` that never depends on the session time zone (the data spans
+a daylight-saving change in many zones).
 """
 
 from pyspark.sql import Column, functions as F
@@ -17,24 +16,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, TS_PATTERN, i)
-
-
 def parse_strict_ts(c) -> Column:
-    """Text -> timestamp_ntz, or null when the text is not a valid time."""
-    c = _col(c)
-    ok = c.rlike(TS_PATTERN)
-    has_time = _part(c, 4) != ""
+    """Text -> timestamp_ntz, or null when the text is not a valid time.
 
-    def num(i: int) -> Column:
-        return _part(c, i).cast("int")
-
-    hh = F.when(has_time, num(4)).otherwise(F.lit(0))
-    mi = F.when(has_time, num(5)).otherwise(F.lit(0))
-    ss = F.when(has_time, num(6)).otherwise(F.lit(0))
-    ts = F.try_make_timestamp_ntz(num(1), num(2), num(3), hh, mi, ss.cast("decimal(16,6)"))
-    return F.when(ok, ts)
+    One regular expression checks the layout; ``try_cast`` to
+    ``timestamp_ntz`` then rejects impossible dates and times (day 32,
+    hour 25, 30 February) without consulting the session time zone."""
+    c = _col(c)
+    return F.when(c.rlike(TS_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def parse_strict_date_text(c) -> Column:
@@ -42,4 +31,4 @@ def parse_strict_date_text(c) -> Column:
 
     Accepts ``yyyy-MM-dd`` optionally followed by `` HH:mm:ss``.
     """
-    return F.date_format(parse_strict_ts(c), "yyyy-MM-dd")
+    return F.to_date(parse_strict_ts(c)).cast("string")

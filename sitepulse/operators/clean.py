@@ -114,8 +114,10 @@ def clip_range(df: DataFrame, column: str, lo: float, hi: float) -> DataFrame:
 
 def derive_date_parts(df: DataFrame, ts: str, date_col: str = "event_date", hour_col: str = "event_hour") -> DataFrame:
     """Add the calendar date as yyyy-MM-dd text and the hour of day (0-23)."""
+    # to_date and hour read the wall clock of a timestamp_ntz directly, so
+    # neither depends on the session time zone.
     return df.withColumns({
-        date_col: F.date_format(F.col(ts), "yyyy-MM-dd"),
+        date_col: F.to_date(F.col(ts)).cast("string"),
         hour_col: F.hour(F.col(ts)).cast("int"),
     })
 

@@ -97,12 +97,12 @@ def _mean2(x: str) -> str:
     s = f"sum(CAST(round(({x}) * 1000) AS BIGINT))"
     n = f"count({x})"
     d = f"({n} * 10)"
-    return f"CASE WHEN {n} > 0 THEN CAST(sign({s}) AS BIGINT) * ((abs({s}) * 2 + {d}) div (2 * {d})) / 100.0 END"
+    return f"CASE WHEN {n} > 0 THEN CAST(sign({s}) AS BIGINT) * ((abs({s}) * 2 + {d}) div (2 * {d})) / CAST(100 AS DOUBLE) END"
 
 
 def _ratio1(num: str, den: str) -> str:
     return (f"CASE WHEN ({den}) > 0 THEN CAST(sign({num}) AS BIGINT) * "
-            f"((abs({num}) * 20 + ({den})) div (2 * ({den}))) / 10.0 END")
+            f"((abs({num}) * 20 + ({den})) div (2 * ({den}))) / CAST(10 AS DOUBLE) END")
 
 
 def gold_view_sql(db: str) -> dict[str, str]:
