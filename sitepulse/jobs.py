@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sitepulse.operators import approx, perturb
-from sitepulse.plans import dashboard, fleet, gold, pipeline, quality, silver
+from sitepulse.plans import dashboard, fleet, gold, incremental, pipeline, quality, silver
 from sitepulse.schemas import RAW_SCHEMAS
 from sitepulse.sources import landing, new_run_root, read_raw_tables, sinks
 
@@ -358,3 +358,38 @@ def catalog_publish(spark: SparkSession, source_dir: str, out_root: str | None =
 def daily_batch_run(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     out_root = out_root or new_run_root(spark, "daily")
     return pipeline.daily_batch_run(read_raw_tables(spark, source_dir), out_root)
+
+
+# -- incremental upkeep -----------------------------------------------------
+
+def silver_devices_upsert(spark: SparkSession, source_dir: str, out_root: str | None = None,
+                          lines_per_batch: int = 50) -> DataFrame:
+    """Apply the device register in src_line batches as upserts."""
+    ledger = incremental.BatchLedger(spark, out_root or new_run_root(spark, "devices_upsert"))
+    incremental.run_device_batches(ledger, read_raw_tables(spark, source_dir).devices, lines_per_batch)
+    result = incremental.upserted_devices(ledger)
+    incremental.store_table(result, ledger.path("silver_devices"))
+    return spark.read.parquet(ledger.path("silver_devices"))
+
+
+def silver_events_merge(spark: SparkSession, source_dir: str, out_root: str | None = None,
+                        batch_days: int = 4) -> DataFrame:
+    """Merge the event feed batch by batch into the silver events table."""
+    raw = read_raw_tables(spark, source_dir)
+    ledger = incremental.BatchLedger(spark, out_root or new_run_root(spark, "events_merge"))
+    incremental.run_event_batches(ledger, raw.events, batch_days)
+    return incremental.merged_silver_events(ledger, silver.silver_devices(raw.devices))
+
+
+def site_daily_kpis_incremental(spark: SparkSession, source_dir: str, out_root: str | None = None,
+                                batch_days: int = 4) -> DataFrame:
+    """Keep the daily KPI table current as event batches land."""
+    raw = read_raw_tables(spark, source_dir)
+    ledger = incremental.BatchLedger(spark, out_root or new_run_root(spark, "daily_incremental"))
+    sites = silver.silver_sites(raw.sites)
+    tagged = incremental.event_batches(raw.events, batch_days)
+    ids = sorted(r._batch for r in tagged.select("_batch").distinct().collect())
+    for b in ids:
+        incremental.fold_event_batch(ledger, tagged.where(F.col("_batch") == b).drop("_batch"), b)
+        incremental.store_table(incremental.incremental_daily_kpis(ledger, sites), ledger.path("site_daily_kpis"))
+    return spark.read.parquet(ledger.path("site_daily_kpis"))

@@ -140,6 +140,30 @@ def _exact_median_of_histogram(value: str, weight: str) -> Column:
     return F.percentile(F.col(value), F.lit(0.5), F.col(weight))
 
 
+def median_fills(hist: DataFrame, by: str, column: str, weight: str):
+    """Exact fill values from a ``(by, column, weight)`` histogram.
+
+    Returns ``(group_median, fallback)``: a DataFrame (by, _group_median)
+    with the median of each non-null group's non-null values, and a scalar
+    subquery column with the median of the group-filled column (measured
+    values plus, per group, its nulls at the group median).  Both use
+    ``percentile(value, 0.5, weight)``, which is exact and takes the mean of
+    the middle two values for an even count."""
+    c = F.col(column)
+    keyed = hist.where(F.col(by).isNotNull())
+    group_median = (
+        keyed.where(c.isNotNull())
+        .groupBy(by)
+        .agg(_exact_median_of_histogram(column, weight).alias("_group_median"))
+    )
+    group_nulls = keyed.where(c.isNull()).groupBy(by).agg(F.sum(weight).alias(weight))
+    filled_hist = hist.where(c.isNotNull()).select(c.alias("_v"), weight).unionByName(
+        group_median.join(group_nulls, by).select(F.col("_group_median").alias("_v"), weight)
+    )
+    fallback = filled_hist.agg(_exact_median_of_histogram("_v", weight)).scalar()
+    return group_median, fallback
+
+
 def impute_group_median(df: DataFrame, column: str, by: str, flag: str) -> DataFrame:
     """Fill nulls with the exact median of the row's group, then the rest with
     the median of the group-filled column.
@@ -149,22 +173,11 @@ def impute_group_median(df: DataFrame, column: str, by: str, flag: str) -> DataF
 
     Plan: one ``(group, value, count)`` histogram (a partial aggregate, so a
     hot group costs no more than its number of distinct values), exact
-    medians from it with ``percentile(value, 0.5, count)``, the overall
-    fallback as a scalar subquery over the histogram plus each group's
-    filled nulls, and a join of the per-group medians back onto the rows.
+    medians from it (``median_fills``), and a join of the per-group medians
+    back onto the rows; the per-group table has one row per group.
     """
     c = F.col(column)
     hist = df.groupBy(by, column).agg(F.count(F.lit(1)).alias("_n"))
-    keyed = hist.where(F.col(by).isNotNull())
-    group_median = (
-        keyed.where(c.isNotNull())
-        .groupBy(by)
-        .agg(_exact_median_of_histogram(column, "_n").alias("_group_median"))
-    )
-    group_nulls = keyed.where(c.isNull()).groupBy(by).agg(F.sum("_n").alias("_n"))
-    filled_hist = hist.where(c.isNotNull()).select(c.alias("_v"), "_n").unionByName(
-        group_median.join(group_nulls, by).select(F.col("_group_median").alias("_v"), "_n")
-    )
-    fallback = filled_hist.agg(_exact_median_of_histogram("_v", "_n")).scalar()
+    group_median, fallback = median_fills(hist, by, column, "_n")
     out = df.withColumn(flag, c.isNull()).join(group_median, by, "left")
     return out.withColumn(column, F.coalesce(c, F.col("_group_median"), fallback)).drop("_group_median")
