@@ -17,6 +17,7 @@ from sitepulse.operators import approx, perturb
 from sitepulse.plans import dashboard, fleet, gold, incremental, pipeline, quality, silver
 from sitepulse.schemas import RAW_SCHEMAS
 from sitepulse.sources import landing, new_run_root, read_raw_tables, sinks
+from sitepulse.streaming import events as stream_events
 
 
 @dataclass(frozen=True)
@@ -393,3 +394,37 @@ def site_daily_kpis_incremental(spark: SparkSession, source_dir: str, out_root:
         incremental.fold_event_batch(ledger, tagged.where(F.col("_batch") == b).drop("_batch"), b)
         incremental.store_table(incremental.incremental_daily_kpis(ledger, sites), ledger.path("site_daily_kpis"))
     return spark.read.parquet(ledger.path("site_daily_kpis"))
+
+
+# -- streaming --------------------------------------------------------------
+
+def _streamed(spark: SparkSession, source_dir: str, out_root: str | None):
+    """Land the feed in arrival order, then stream it through the cleaning
+    state; returns the state ledger after all landed files are processed."""
+    root = out_root or new_run_root(spark, "stream")
+    landing.land_event_feed(read_raw_tables(spark, source_dir).events, f"{root}/landing/sensor_events")
+    ledger = stream_events.run_event_stream(spark, f"{root}/landing/sensor_events", f"{root}/state")
+    stream_events.close_hours(ledger)
+    return ledger
+
+
+def stream_silver_events(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    ledger = _streamed(spark, source_dir, out_root)
+    return stream_events.stream_silver_events(ledger, silver.silver_devices(read_raw_tables(spark, source_dir).devices))
+
+
+def stream_site_hourly_health(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    return stream_events.stream_site_hourly_health(_streamed(spark, source_dir, out_root))
+
+
+def stream_late_rows(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    return stream_events.stream_late_rows(_streamed(spark, source_dir, out_root))
+
+
+def stream_device_alert_counts(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    return stream_events.stream_device_alert_counts(_streamed(spark, source_dir, out_root))
+
+
+def stream_alert_feed(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    ledger = _streamed(spark, source_dir, out_root)
+    return stream_events.stream_alert_feed(ledger, silver.silver_sites(read_raw_tables(spark, source_dir).sites))
