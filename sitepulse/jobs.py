@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sitepulse.operators import approx, perturb
-from sitepulse.plans import dashboard, fleet, gold, incremental, pipeline, quality, silver
+from sitepulse.plans import dashboard, fleet, gold, incremental, models, pipeline, quality, silver
 from sitepulse.schemas import RAW_SCHEMAS
 from sitepulse.sources import landing, new_run_root, read_raw_tables, sinks
 from sitepulse.streaming import events as stream_events
@@ -428,3 +428,23 @@ def stream_device_alert_counts(spark: SparkSession, source_dir: str, out_root: s
 def stream_alert_feed(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     ledger = _streamed(spark, source_dir, out_root)
     return stream_events.stream_alert_feed(ledger, silver.silver_sites(read_raw_tables(spark, source_dir).sites))
+
+
+# -- models -----------------------------------------------------------------
+
+def device_behaviour_clusters(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return models.device_behaviour_clusters(s.events, s.devices, k)
+
+
+def alert_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = silver_tables(spark, source_dir)
+    return models.alert_type_classifier(s.events, s.devices)
+
+
+def battery_depletion_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.battery_depletion_forecast(silver_tables(spark, source_dir).events)
+
+
+def reading_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.reading_anomaly_scores(silver_tables(spark, source_dir).events)
