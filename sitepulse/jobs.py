@@ -39,6 +39,17 @@ def silver_tables(spark: SparkSession, source_dir: str, at: str | None = None) -
     )
 
 
+def checkpointed_silver(spark: SparkSession, source_dir: str) -> SilverTables:
+    """Silver tables for jobs that compute several results from them: the
+    events are cleaned once and written as Parquet under the session's
+    workspace (shared storage on a cluster), then read back.  This cuts the
+    lineage and keeps columnar scans with pruning for every result."""
+    s = silver_tables(spark, source_dir)
+    path = f"{new_run_root(spark, 'silver_events')}/silver_sensor_events"
+    sinks.replace_parquet(s.events, path)
+    return SilverTables(sites=s.sites, devices=s.devices, events=spark.read.parquet(path))
+
+
 # -- silver -----------------------------------------------------------------
 
 def silver_sites(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,12 +152,12 @@ def top_sites_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
+    s = checkpointed_silver(spark, source_dir)
     return dashboard.all_datasets(s.events, s.sites, s.devices)
 
 
 def bi_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
+    s = checkpointed_silver(spark, source_dir)
     return dashboard.bi_rollups(gold.site_daily_kpis(s.events, s.sites), gold.device_alert_summary(s.events, s.devices))
 
 
