@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from sitepulse.functions import mean_half_even, ratio_half_even, scaled_long
 from sitepulse.functions.numeric import _round_div
-from sitepulse.operators import joins
+from sitepulse.operators import joins, topk
 from sitepulse.plans.gold import GOLD_TABLES_SQL, sql_mean_half_even, sql_ratio
 
 
@@ -43,9 +43,7 @@ def top_alert_devices(events: DataFrame, devices: DataFrame, k: int = 5) -> Data
         .groupBy("device_id")
         .agg(F.count(F.lit(1)).alias("alert_count"))
     )
-    order = [F.col("alert_count").desc(), F.col("device_id").asc()]
-    top = counts.orderBy(*order).limit(k)
-    ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*")
+    ranked = topk.top_k(counts, "alert_count", "device_id", k)
     out = joins.enrich_with_devices(ranked, devices, ["device_type", "site_id"])
     label = F.concat(F.col("device_id"), F.lit(" ("), F.coalesce(F.col("device_type"), F.lit("?")), F.lit(")"))
     return out.select("rank", "device_id", "alert_count", "device_type", "site_id", label.alias("label"))
@@ -110,9 +108,7 @@ def top_sites(trend: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("site_name")
         .agg(F.sum("event_count").alias("event_count"))
     )
-    order = [F.col("event_count").desc(), F.col("site_name").asc()]
-    top = sums.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "site_name", "event_count")
+    return topk.top_k(sums, "event_count", "site_name", k).select("rank", "site_name", "event_count")
 
 
 def top_sites_trend(trend: DataFrame, top: DataFrame) -> DataFrame:

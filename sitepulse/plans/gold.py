@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from sitepulse import rules
 from sitepulse.functions import mean_half_up, ratio_half_up
-from sitepulse.operators import joins
+from sitepulse.operators import joins, topk
 from sitepulse.plans.silver import SILVER_TABLES_SQL
 
 
@@ -162,14 +162,9 @@ def abnormal_activity_24h(daily: DataFrame) -> DataFrame:
 
 def hourly_health_preview(hourly: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` hourly rows in presentation order (hour desc, events
-    desc, site_id asc with null last), numbered from 1.
-
-    The sort and limit plan as one top-k (TakeOrderedAndProject); the
-    numbering runs over the n rows only."""
+    desc, site_id asc with null last), numbered from 1."""
     order = [F.col("hour").desc(), F.col("event_count").desc(), F.col("site_id").asc_nulls_last()]
-    top = hourly.orderBy(*order).limit(n)
-    w = Window.orderBy(*order)
-    return top.select(F.row_number().over(w).cast("int").alias("position"), *hourly.columns)
+    return topk.view_preview(hourly, order, n)
 
 
 def region_daily_kpis(events: DataFrame, sites: DataFrame) -> DataFrame:

@@ -162,21 +162,33 @@ def gold_view_sql(db: str) -> dict[str, str]:
     }
 
 
-def catalog_publish(spark: SparkSession, db: str, silver_root: str) -> DataFrame:
-    """Register the silver tables (without the load stamp) as external
-    Parquet tables of ``db`` and publish the four gold views.
-
-    Idempotent: the database and tables are created only if missing, the
-    views are replaced.  Returns (object_name, object_kind, row_count)."""
+def external_tables(spark: SparkSession, db: str, silver_root: str) -> None:
+    """Create ``db`` and the three silver tables as external Parquet tables
+    over ``silver_root``, without the load stamp, if they do not exist."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     for name in SILVER_NAMES:
         cols = schemas.ddl(schemas.without_stamp(schemas.SILVER_SCHEMAS[name]))
         location = table_path(silver_root, name)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} ({cols}) USING parquet LOCATION '{location}'")
-    for view, sql in gold_view_sql(db).items():
+
+
+def gold_view_catalog(spark: SparkSession, db: str) -> list[str]:
+    """Create or replace the four gold views of ``db`` for ad-hoc SQL."""
+    views = gold_view_sql(db)
+    for view, sql in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {db}.{view} AS {sql}")
+    return list(views)
+
+
+def catalog_publish(spark: SparkSession, db: str, silver_root: str) -> DataFrame:
+    """Register the silver tables and publish the four gold views.
+
+    Idempotent: the database and tables are created only if missing, the
+    views are replaced.  Returns (object_name, object_kind, row_count)."""
+    external_tables(spark, db, silver_root)
+    views = gold_view_catalog(spark, db)
     rows = [(n, "table", spark.table(f"{db}.{n}").count()) for n in SILVER_NAMES]
-    rows += [(v, "view", spark.table(f"{db}.{v}").count()) for v in gold_view_sql(db)]
+    rows += [(v, "view", spark.table(f"{db}.{v}").count()) for v in views]
     return spark.createDataFrame(rows, "object_name string, object_kind string, row_count bigint")
 
 

@@ -21,6 +21,17 @@ def replace_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.parquet(path)
 
 
+def replace_parquet_mirrored(df: DataFrame, *paths: str) -> None:
+    """Replace the table at the first path, then copy what was written to
+    the other paths (e.g. object store and a local mirror), so every copy
+    holds the same rows even if ``df`` is not deterministic."""
+    first, *rest = paths
+    replace_parquet(df, first)
+    written = df.sparkSession.read.parquet(first)
+    for p in rest:
+        replace_parquet(written, p)
+
+
 def replace_csv(df: DataFrame, path: str) -> None:
     """Replace the headed CSV folder at ``path``; values are written as they
     are (no trimming), null as an empty field."""
