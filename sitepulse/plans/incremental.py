@@ -40,16 +40,35 @@ from sitepulse.schemas import LOAD_STAMP, READING_COLUMNS, SILVER_EVENT_COLUMNS
 from sitepulse.sources import sinks
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Replace batch ``batch_id``'s partitions of the table at ``path``
+    (further partitioned by ``by``), leaving other batches untouched."""
     (
         df.withColumn("batch", F.lit(int(batch_id)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
+        .partitionBy("batch", *by)
         .parquet(path)
     )
 
 
+def reading_day(ts: str = "event_ts"):
+    """Partition column of accepted readings: the reading's date as text."""
+    return F.to_date(F.col(ts)).cast("string")
+
+
+def anti_join_seen(new: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows of ``new`` whose nine reading columns match no row of ``seen``
+    (nulls equal).  Both carry the ``_day`` partition column: ``seen`` is
+    first cut to the days present in ``new`` (a short list of dates, read
+    from the new rows), so partition pruning limits each batch to the
+    history of its own days instead of everything accepted so far."""
+    days = [r._day for r in new.select("_day").distinct().collect()]
+    seen = seen.where(F.col("_day").isin(days))
+    cond = [new["_day"] == seen["_day"]] + [new[c].eqNullSafe(seen[c]) for c in READING_COLUMNS]
+    return new.join(seen, cond, "left_anti")
+
+
 class BatchLedger:
     """Commit records of a batched job under ``<root>/_commits``."""
 
@@ -93,14 +112,12 @@ def fold_event_batch(ledger: BatchLedger, raw_batch: DataFrame, batch_id: int) -
     """Fold one batch of raw events into the state tables and commit it."""
     if batch_id in ledger.committed():
         return
-    new = _accepted_rows(raw_batch)
+    new = _accepted_rows(raw_batch).withColumn("_day", reading_day())
     if ledger.committed():
-        seen = ledger.read("accepted").select(*READING_COLUMNS)
-        # Null-safe anti join on the nine reading columns.
-        cond = [new[c].eqNullSafe(seen[c]) for c in READING_COLUMNS]
-        new = new.join(seen, cond, "left_anti")
-    _write_batch(new, ledger.path("accepted"), batch_id)
-    delta = ledger.spark.read.parquet(ledger.path("accepted")).where(F.col("batch") == batch_id).drop("batch")
+        new = anti_join_seen(new, ledger.read("accepted").select("_day", *READING_COLUMNS))
+    _write_batch(new, ledger.path("accepted"), batch_id, by=("_day",))
+    delta = (ledger.spark.read.parquet(ledger.path("accepted")).where(F.col("batch") == batch_id)
+             .drop("batch", "_day"))
     _write_batch(delta.groupBy("site_id", "battery_pct").agg(F.count(F.lit(1)).alias("_n")),
                  ledger.path("battery_hist"), batch_id)
     _write_batch(_daily_parts(delta), ledger.path("daily_parts"), batch_id)
@@ -141,7 +158,7 @@ def merged_silver_events(ledger: BatchLedger, silver_devices_df: DataFrame) -> D
     """The silver events table over all committed batches: accepted rows
     with batteries filled from the current medians, then finished as in
     ``silver.silver_events`` (no load stamp)."""
-    rows = ledger.read("accepted")
+    rows = ledger.read("accepted").drop("_day")
     group_median, fallback = battery_fills(ledger)
     filled = rows.join(group_median, "site_id", "left").withColumn(
         "battery_pct", F.coalesce(F.col("battery_pct"), F.col("_group_median"), fallback)

@@ -140,12 +140,20 @@ def manifest(spark: SparkSession, root: str, expected: Sequence[str] = rules.RAW
 def land_event_feed(events: DataFrame, path: str, window_hours: int = 48) -> int:
     """Land the event feed as Parquet files in arrival order, one append per
     ``window_hours`` window of ``received_at``, so a file-source stream over
-    ``path`` sees the windows in the order they arrived.  Returns the
-    number of windows landed."""
-    hours = F.floor(F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                                     F.col("received_at")) / F.lit(window_hours)).cast("long")
-    tagged = events.withColumn("_window", hours)
-    windows = sorted(r._window for r in tagged.select("_window").distinct().collect())
-    for w in windows:
-        tagged.where(F.col("_window") == w).drop("_window").write.mode("append").parquet(path)
-    return len(windows)
+    ``path`` sees the windows in the order they arrived.  Each window is a
+    range filter on ``received_at``, which Parquet row-group statistics can
+    skip.  Returns the number of windows landed."""
+    lo, hi = events.agg(F.min("received_at"), F.max("received_at")).first()
+    if lo is None:
+        return 0
+    import datetime as dt
+    step = dt.timedelta(hours=window_hours)
+    start = dt.datetime(lo.year, lo.month, lo.day)
+    n = 0
+    while start <= hi:
+        end = start + step
+        window = events.where((F.col("received_at") >= F.lit(start).cast("timestamp_ntz"))
+                              & (F.col("received_at") < F.lit(end).cast("timestamp_ntz")))
+        window.write.mode("append").parquet(path)
+        start, n = end, n + 1
+    return n

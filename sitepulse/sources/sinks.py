@@ -34,7 +34,10 @@ def replace_parquet_mirrored(df: DataFrame, *paths: str) -> None:
 
 def replace_csv(df: DataFrame, path: str) -> None:
     """Replace the headed CSV folder at ``path``; values are written as they
-    are (no trimming), null as an empty field."""
+    are (no trimming), null as an empty field.  Files hold at most two
+    million rows each, so readers that cannot split a file (multi-line
+    values) still get parallelism; within a task, file names follow row
+    order."""
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -43,5 +46,6 @@ def replace_csv(df: DataFrame, path: str) -> None:
         .option("nullValue", "")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("escapeQuotes", True)
+        .option("maxRecordsPerFile", 2_000_000)
         .csv(path)
     )

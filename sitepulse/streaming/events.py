@@ -30,7 +30,7 @@ from sitepulse.functions import parse_strict_ts, scaled_long
 from sitepulse.operators import clean, joins
 from sitepulse.plans import silver
 from sitepulse.plans.gold import hour_of
-from sitepulse.plans.incremental import BatchLedger, _mean_from_sums, _write_batch
+from sitepulse.plans.incremental import BatchLedger, _mean_from_sums, _write_batch, anti_join_seen, reading_day
 from sitepulse.sources import sinks
 from sitepulse.schemas import LOAD_STAMP, RAW_SENSOR_EVENTS, READING_COLUMNS, READING_DOUBLES, SILVER_EVENT_COLUMNS
 
@@ -73,13 +73,12 @@ def fold_stream_batch(ledger: BatchLedger, batch: DataFrame, epoch: int) -> None
     hours that became final, then commit the epoch."""
     if epoch in ledger.committed():
         return
-    new = first_arrivals(batch)
-    committed = ledger.committed()
-    if committed:
-        seen = ledger.read("accepted").select(*READING_COLUMNS)
-        new = new.join(seen, [new[c].eqNullSafe(seen[c]) for c in READING_COLUMNS], "left_anti")
-    _write_batch(new, ledger.path("accepted"), epoch)
-    delta = ledger.spark.read.parquet(ledger.path("accepted")).where(F.col("batch") == epoch).drop("batch")
+    new = first_arrivals(batch).withColumn("_day", reading_day("_ts"))
+    if ledger.committed():
+        new = anti_join_seen(new, ledger.read("accepted").select("_day", *READING_COLUMNS))
+    _write_batch(new, ledger.path("accepted"), epoch, by=("_day",))
+    delta = (ledger.spark.read.parquet(ledger.path("accepted")).where(F.col("batch") == epoch)
+             .drop("batch", "_day"))
     in_time = _cleaned(delta.where(~_late(delta)))
     _write_batch(
         in_time.groupBy(hour_of("_ts").alias("hour"), "site_id").agg(
@@ -179,7 +178,7 @@ def run_event_stream(spark: SparkSession, landing_path: str, state_root: str, ma
 
 def stream_silver_events(ledger: BatchLedger, silver_devices_df: DataFrame) -> DataFrame:
     """Accepted rows cleaned as silver events, battery as received."""
-    rows = _cleaned(ledger.read("accepted")).withColumn("event_ts", F.col("_ts")).withColumn(
+    rows = _cleaned(ledger.read("accepted").drop("_day")).withColumn("event_ts", F.col("_ts")).withColumn(
         "battery_pct_is_null", F.col("battery_pct").isNull())
     out = rows.transform(clean.derive_date_parts, "event_ts").transform(joins.flag_inactive_devices, silver_devices_df)
     return out.select(*[c for c in SILVER_EVENT_COLUMNS if c != LOAD_STAMP])
@@ -187,7 +186,7 @@ def stream_silver_events(ledger: BatchLedger, silver_devices_df: DataFrame) -> D
 
 def stream_late_rows(ledger: BatchLedger) -> DataFrame:
     """Accepted rows that landed too late for their hour, as received."""
-    rows = ledger.read("accepted")
+    rows = ledger.read("accepted").drop("_day")
     return rows.where(_late(rows)).select(*RAW_SENSOR_EVENTS.fieldNames())
 
 
@@ -202,7 +201,7 @@ def stream_device_alert_counts(ledger: BatchLedger) -> DataFrame:
 
 def stream_alert_feed(ledger: BatchLedger, sites: DataFrame) -> DataFrame:
     """Each accepted alert reading, cleaned and labelled with its site."""
-    rows = ledger.read("accepted").where(F.col("alert_flag")).transform(silver.normalize_alerts)
+    rows = ledger.read("accepted").drop("_day").where(F.col("alert_flag")).transform(silver.normalize_alerts)
     out = rows.join(sites.select("site_id", "site_name"), "site_id", "left")
     return out.select(F.col("event_id"), F.col("_ts").alias("event_ts"), "device_id", "site_id", "site_name",
                       "alert_type", "received_at")

@@ -40,8 +40,9 @@ def test_merge_replay_and_restart(spark, odd, scratch_dir):
     # A batch whose files were written but never committed is invisible and
     # is redone in full.
     second = tagged.where(F.col("_batch") == ids[1]).drop("_batch")
-    incremental._write_batch(silver.valid_readings(second).limit(5).withColumn(
-        "battery_pct_is_null", F.lit(True)), ledger.path("accepted"), ids[1])
+    partial = silver.valid_readings(second).limit(5).withColumn("battery_pct_is_null", F.lit(True))
+    incremental._write_batch(partial.withColumn("_day", incremental.reading_day()), ledger.path("accepted"),
+                             ids[1], by=("_day",))
     assert ledger.read("accepted").count() == before
     incremental.run_event_batches(ledger, raw.events, 5)
     devices = silver.silver_devices(raw.devices)
