@@ -28,15 +28,16 @@ def scaled_long(c, scale: int = READING_SCALE) -> Column:
     return F.round(_col(c) * F.lit(10 ** scale)).cast("long")
 
 
-def _round_div(num: Column, den: Column, half_even: bool) -> Column:
+def round_div(num: Column, den: Column, half_even: bool) -> Column:
     """num / den rounded to an integer, for integral columns with den > 0.
 
     Ties go away from zero, or to the even neighbour when ``half_even``.
     """
     a = F.abs(num)
-    r = F.pmod(a, den)
-    # a - r is an exact multiple of den, so this division is exact.
-    q = ((a - r) / den).cast("long")
+    # Integral division stays exact for any long, where a double would not
+    # above 2^53.
+    q = F.call_function("div", a, den)
+    r = a - q * den
     up = (r * 2) > den
     tie = (r * 2) == den
     if half_even:
@@ -52,14 +53,14 @@ def ratio_half_up(num, den, digits: int) -> Column:
     ``num`` and ``den`` are integral columns; null when ``den`` is 0 or null.
     """
     num, den = _col(num).cast("long"), _col(den).cast("long")
-    n = _round_div(num * F.lit(10 ** digits), den, half_even=False)
+    n = round_div(num * F.lit(10 ** digits), den, half_even=False)
     return F.when(den > 0, n / F.lit(float(10 ** digits)))
 
 
 def ratio_half_even(num, den, digits: int) -> Column:
     """num / den rounded to ``digits`` decimals half to even, as double."""
     num, den = _col(num).cast("long"), _col(den).cast("long")
-    n = _round_div(num * F.lit(10 ** digits), den, half_even=True)
+    n = round_div(num * F.lit(10 ** digits), den, half_even=True)
     return F.when(den > 0, n / F.lit(float(10 ** digits)))
 
 
@@ -69,7 +70,7 @@ def _scaled_mean(c, digits: int, scale: int, half_even: bool) -> Column:
     # The mean in units of 10^-scale is s / n; rounding it to `digits`
     # decimals divides s by n * 10^(scale - digits).
     den = n * F.lit(10 ** (scale - digits))
-    return F.when(n > 0, _round_div(s, den, half_even) / F.lit(float(10 ** digits)))
+    return F.when(n > 0, round_div(s, den, half_even) / F.lit(float(10 ** digits)))
 
 
 def mean_half_up(c, digits: int = 2, scale: int = READING_SCALE) -> Column:

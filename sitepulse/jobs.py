@@ -413,8 +413,10 @@ def _streamed(spark: SparkSession, source_dir: str, out_root: str | None):
     """Land the feed in arrival order, then stream it through the cleaning
     state; returns the state ledger after all landed files are processed."""
     root = out_root or new_run_root(spark, "stream")
-    landing.land_event_feed(read_raw_tables(spark, source_dir).events, f"{root}/landing/sensor_events")
-    ledger = stream_events.run_event_stream(spark, f"{root}/landing/sensor_events", f"{root}/state")
+    landing.land_event_feed(read_raw_tables(spark, source_dir).events, f"{root}/landing/sensor_events",
+                            window_hours=96)
+    ledger = stream_events.run_event_stream(spark, f"{root}/landing/sensor_events", f"{root}/state",
+                                            max_files_per_trigger=4)
     stream_events.close_hours(ledger)
     return ledger
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from sitepulse.functions import mean_half_even, ratio_half_even, scaled_long
-from sitepulse.functions.numeric import _round_div
+from sitepulse.functions.numeric import round_div
 from sitepulse.operators import joins, topk
 from sitepulse.plans.gold import GOLD_TABLES_SQL, sql_mean_half_even, sql_ratio
 
@@ -78,7 +78,7 @@ def battery_by_type(events: DataFrame, devices: DataFrame) -> DataFrame:
 
 def _half_even_from_sums(s: str, n: str, digits: int = 1, scale: int = 3):
     den = F.col(n) * F.lit(10 ** (scale - digits))
-    return F.when(F.col(n) > 0, _round_div(F.col(s), den, half_even=True) / F.lit(float(10 ** digits)))
+    return F.when(F.col(n) > 0, round_div(F.col(s), den, half_even=True) / F.lit(float(10 ** digits)))
 
 
 def battery_by_site(events: DataFrame, sites: DataFrame) -> DataFrame:

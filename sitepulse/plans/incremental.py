@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sitepulse import rules
 from sitepulse.functions import scaled_long
-from sitepulse.functions.numeric import _round_div
+from sitepulse.functions.numeric import round_div
 from sitepulse.operators import clean
 from sitepulse.plans import silver
 from sitepulse.plans.gold import DAILY_COLUMNS
@@ -40,7 +40,7 @@ from sitepulse.schemas import LOAD_STAMP, READING_COLUMNS, SILVER_EVENT_COLUMNS
 from sitepulse.sources import sinks
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
     """Replace batch ``batch_id``'s partitions of the table at ``path``
     (further partitioned by ``by``), leaving other batches untouched."""
     (
@@ -89,7 +89,7 @@ class BatchLedger:
     def commit(self, batch_id: int, files: Sequence[str], rows: int) -> None:
         rec = self.spark.createDataFrame([(int(batch_id), list(files), int(rows))],
                                          "batch_id long, files array<string>, rows long")
-        _write_batch(rec, self.path("_commits"), batch_id)
+        write_batch(rec, self.path("_commits"), batch_id)
 
     def read(self, name: str) -> DataFrame:
         """A state table restricted to committed batches."""
@@ -115,13 +115,13 @@ def fold_event_batch(ledger: BatchLedger, raw_batch: DataFrame, batch_id: int) -
     new = _accepted_rows(raw_batch).withColumn("_day", reading_day())
     if ledger.committed():
         new = anti_join_seen(new, ledger.read("accepted").select("_day", *READING_COLUMNS))
-    _write_batch(new, ledger.path("accepted"), batch_id, by=("_day",))
+    write_batch(new, ledger.path("accepted"), batch_id, by=("_day",))
     delta = (ledger.spark.read.parquet(ledger.path("accepted")).where(F.col("batch") == batch_id)
              .drop("batch", "_day"))
-    _write_batch(delta.groupBy("site_id", "battery_pct").agg(F.count(F.lit(1)).alias("_n")),
+    write_batch(delta.groupBy("site_id", "battery_pct").agg(F.count(F.lit(1)).alias("_n")),
                  ledger.path("battery_hist"), batch_id)
-    _write_batch(_daily_parts(delta), ledger.path("daily_parts"), batch_id)
-    _write_batch(
+    write_batch(_daily_parts(delta), ledger.path("daily_parts"), batch_id)
+    write_batch(
         delta.select(F.to_date("event_ts").alias("date"), "site_id", "device_id").distinct(),
         ledger.path("daily_devices"), batch_id,
     )
@@ -167,9 +167,9 @@ def merged_silver_events(ledger: BatchLedger, silver_devices_df: DataFrame) -> D
     return out.select(*[c for c in SILVER_EVENT_COLUMNS if c != LOAD_STAMP])
 
 
-def _mean_from_sums(s, n, digits: int = 2, scale: int = rules.READING_SCALE):
+def mean_from_sums(s, n, digits: int = 2, scale: int = rules.READING_SCALE):
     den = n * F.lit(10 ** (scale - digits))
-    return F.when(n > 0, _round_div(s, den, half_even=False) / F.lit(float(10 ** digits)))
+    return F.when(n > 0, round_div(s, den, half_even=False) / F.lit(float(10 ** digits)))
 
 
 def incremental_daily_kpis(ledger: BatchLedger, sites: DataFrame) -> DataFrame:
@@ -194,9 +194,9 @@ def incremental_daily_kpis(ledger: BatchLedger, sites: DataFrame) -> DataFrame:
         with_fill["date"], with_fill["site_id"], "total_events",
         F.coalesce(F.col("unique_devices_reporting"), F.lit(0)).alias("unique_devices_reporting"),
         "total_alerts", "critical_alerts",
-        _mean_from_sums(F.col("sig_s"), F.col("sig_n")).alias("avg_signal_strength_dbm"),
-        _mean_from_sums(F.col("tmp_s"), F.col("tmp_n")).alias("avg_temperature_c"),
-        _mean_from_sums(filled_s, filled_n).alias("avg_battery_pct"),
+        mean_from_sums(F.col("sig_s"), F.col("sig_n")).alias("avg_signal_strength_dbm"),
+        mean_from_sums(F.col("tmp_s"), F.col("tmp_n")).alias("avg_temperature_c"),
+        mean_from_sums(filled_s, filled_n).alias("avg_battery_pct"),
     )
     out = kpi.join(sites.select("site_id", "site_name", "region", "site_category"), "site_id", "left")
     return out.select(*DAILY_COLUMNS)
@@ -227,7 +227,7 @@ def fold_device_batch(ledger: BatchLedger, raw_lines: DataFrame, batch_id: int)
     cleaned = silver.silver_devices(raw_lines, at="").drop(LOAD_STAMP).join(
         raw_lines.groupBy("device_id").agg(F.max("src_line").alias("src_line")), "device_id"
     )
-    _write_batch(cleaned, ledger.path("device_lines"), batch_id)
+    write_batch(cleaned, ledger.path("device_lines"), batch_id)
     ledger.commit(batch_id, [], ledger.spark.read.parquet(ledger.path("device_lines"))
                   .where(F.col("batch") == batch_id).count())
 

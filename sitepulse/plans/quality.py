@@ -14,7 +14,7 @@ from sitepulse import rules
 from sitepulse.functions import parse_strict_ts
 from sitepulse.operators import clean, joins
 from sitepulse.plans.gold import GOLD_TABLES_SQL
-from sitepulse.plans.silver import SILVER_TABLES_SQL, _sql_ts
+from sitepulse.plans.silver import SILVER_TABLES_SQL, sql_ts
 from sitepulse.schemas import READING_COLUMNS, READING_DOUBLES, SILVER_EVENT_COLUMNS, LOAD_STAMP
 
 
@@ -218,7 +218,7 @@ FROM (SELECT *, unnest(range(k - 1)) AS i FROM g WHERE k > 1)
 UNION ALL
 SELECT event_id, event_ts, device_id, site_id, temperature_c, battery_pct, signal_strength, alert_flag,
        alert_type, 'bad_timestamp'
-FROM g WHERE ({_sql_ts('event_ts')}) IS NULL
+FROM g WHERE ({sql_ts('event_ts')}) IS NULL
 """
 
 ORPHAN_REFERENCES_SQL = GOLD_TABLES_SQL + """
@@ -252,14 +252,14 @@ FROM devices GROUP BY device_id HAVING count(*) > 1
 """
 
 LANDING_FILE_AUDIT_SQL = f"""
-SELECT src_file, count(*) AS row_count, count(*) FILTER (WHERE ({_sql_ts('event_ts')}) IS NULL) AS bad_timestamps,
+SELECT src_file, count(*) AS row_count, count(*) FILTER (WHERE ({sql_ts('event_ts')}) IS NULL) AS bad_timestamps,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at,
        count(DISTINCT device_id) AS devices
 FROM sensor_events GROUP BY src_file
 """
 
 LATE_ARRIVALS_SQL = f"""
-WITH t AS (SELECT site_id, received_at, {_sql_ts('event_ts')} AS ts FROM sensor_events)
+WITH t AS (SELECT site_id, received_at, {sql_ts('event_ts')} AS ts FROM sensor_events)
 SELECT CAST(ts AS DATE) AS event_date, site_id, count(*) AS row_count,
        count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(ts)) / 1000000.0 > 3600) AS late_rows,
        max((epoch_us(received_at) - epoch_us(ts)) / 1000000.0) AS max_delay_seconds

@@ -208,7 +208,7 @@ def _sql_title(x: str) -> str:
     )
 
 
-def _sql_ts(x: str) -> str:
+def sql_ts(x: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{2}}-\\d{{2}}( \\d{{2}}:\\d{{2}}:\\d{{2}})?') "
         f"THEN coalesce(try_strptime({x}, '%Y-%m-%d %H:%M:%S'), try_strptime({x}, '%Y-%m-%d')) END"
@@ -237,7 +237,7 @@ WITH silver_sites AS (
 silver_devices AS (
     SELECT device_id, site_id,
            {_sql_domain('device_type', rules.DEVICE_TYPES, "'unknown'")} AS device_type,
-           strftime({_sql_ts('install_date')}, '%Y-%m-%d') AS install_date,
+           strftime({sql_ts('install_date')}, '%Y-%m-%d') AS install_date,
            {_sql_strip('firmware_version')} AS firmware_version,
            {_sql_domain('status', rules.DEVICE_STATUSES, "'unknown'")} AS status
     FROM devices
@@ -252,10 +252,10 @@ ev_distinct AS (
     FROM sensor_events
 ),
 ev_valid AS (
-    SELECT * REPLACE ({_sql_ts('event_ts')} AS event_ts,
+    SELECT * REPLACE ({sql_ts('event_ts')} AS event_ts,
                       {_sql_domain('alert_type', rules.ALERT_TYPES, 'NULL')} AS alert_type)
     FROM ev_distinct
-    WHERE ({_sql_ts('event_ts')}) IS NOT NULL
+    WHERE ({sql_ts('event_ts')}) IS NOT NULL
 ),
 ev_site_median AS (
     SELECT site_id, median(battery_pct) AS m

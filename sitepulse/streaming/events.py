@@ -30,7 +30,7 @@ from sitepulse.functions import parse_strict_ts, scaled_long
 from sitepulse.operators import clean, joins
 from sitepulse.plans import silver
 from sitepulse.plans.gold import hour_of
-from sitepulse.plans.incremental import BatchLedger, _mean_from_sums, _write_batch, anti_join_seen, reading_day
+from sitepulse.plans.incremental import BatchLedger, mean_from_sums, write_batch, anti_join_seen, reading_day
 from sitepulse.sources import sinks
 from sitepulse.schemas import LOAD_STAMP, RAW_SENSOR_EVENTS, READING_COLUMNS, READING_DOUBLES, SILVER_EVENT_COLUMNS
 
@@ -76,11 +76,11 @@ def fold_stream_batch(ledger: BatchLedger, batch: DataFrame, epoch: int) -> None
     new = first_arrivals(batch).withColumn("_day", reading_day("_ts"))
     if ledger.committed():
         new = anti_join_seen(new, ledger.read("accepted").select("_day", *READING_COLUMNS))
-    _write_batch(new, ledger.path("accepted"), epoch, by=("_day",))
+    write_batch(new, ledger.path("accepted"), epoch, by=("_day",))
     delta = (ledger.spark.read.parquet(ledger.path("accepted")).where(F.col("batch") == epoch)
              .drop("batch", "_day"))
     in_time = _cleaned(delta.where(~_late(delta)))
-    _write_batch(
+    write_batch(
         in_time.groupBy(hour_of("_ts").alias("hour"), "site_id").agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.coalesce(F.col("alert_flag"), F.lit(False))).alias("alerts"),
@@ -90,7 +90,7 @@ def fold_stream_batch(ledger: BatchLedger, batch: DataFrame, epoch: int) -> None
         ),
         ledger.path("hourly_parts"), epoch,
     )
-    _write_batch(
+    write_batch(
         delta.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.coalesce(F.col("alert_flag"), F.lit(False))).alias("alerts"),
@@ -99,7 +99,7 @@ def fold_stream_batch(ledger: BatchLedger, batch: DataFrame, epoch: int) -> None
         ),
         ledger.path("device_parts"), epoch,
     )
-    _write_batch(batch.agg(F.max("received_at").alias("clock")), ledger.path("clock"), epoch)
+    write_batch(batch.agg(F.max("received_at").alias("clock")), ledger.path("clock"), epoch)
     clock = ledger.read("clock").union(
         ledger.spark.read.parquet(ledger.path("clock")).where(F.col("batch") == epoch).drop("batch")
     ).agg(F.max("clock")).scalar()
@@ -128,11 +128,11 @@ def _emit_hours(ledger: BatchLedger, epoch: int, final) -> None:
     out = ready.select(
         "hour", "site_id",
         F.col("events").alias("event_count"), F.col("alerts").alias("alert_count"),
-        _mean_from_sums(F.col("tmp_s"), F.col("tmp_n")).alias("avg_temperature_c"),
-        _mean_from_sums(F.col("bat_s"), F.col("bat_n")).alias("avg_battery_pct"),
-        _mean_from_sums(F.col("sig_s"), F.col("sig_n")).alias("avg_signal_strength_dbm"),
+        mean_from_sums(F.col("tmp_s"), F.col("tmp_n")).alias("avg_temperature_c"),
+        mean_from_sums(F.col("bat_s"), F.col("bat_n")).alias("avg_battery_pct"),
+        mean_from_sums(F.col("sig_s"), F.col("sig_n")).alias("avg_signal_strength_dbm"),
     )
-    _write_batch(out, ledger.path("hourly_health"), epoch)
+    write_batch(out, ledger.path("hourly_health"), epoch)
 
 
 def close_hours(ledger: BatchLedger) -> None:

@@ -41,7 +41,7 @@ def test_merge_replay_and_restart(spark, odd, scratch_dir):
     # is redone in full.
     second = tagged.where(F.col("_batch") == ids[1]).drop("_batch")
     partial = silver.valid_readings(second).limit(5).withColumn("battery_pct_is_null", F.lit(True))
-    incremental._write_batch(partial.withColumn("_day", incremental.reading_day()), ledger.path("accepted"),
+    incremental.write_batch(partial.withColumn("_day", incremental.reading_day()), ledger.path("accepted"),
                              ids[1], by=("_day",))
     assert ledger.read("accepted").count() == before
     incremental.run_event_batches(ledger, raw.events, 5)
