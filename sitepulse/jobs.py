@@ -112,6 +112,10 @@ def anomaly_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.anomaly_history(site_daily_kpis(spark, source_dir))
 
 
+def site_signal_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold.site_signal_coverage(silver_tables(spark, source_dir).events)
+
+
 # -- dashboard --------------------------------------------------------------
 
 def kpi_cards(spark: SparkSession, source_dir: str) -> DataFrame:

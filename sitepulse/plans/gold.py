@@ -219,6 +219,24 @@ def anomaly_history(daily: DataFrame, window_days: int = 7) -> DataFrame:
     )
 
 
+def site_signal_coverage(events: DataFrame) -> DataFrame:
+    """Per (site_id, hour of day): readings, readings with a valid signal,
+    their share in percent (unrounded) and the 2-decimal mean valid signal,
+    to find radio dead zones by site and time of day.  A null site_id is
+    its own group."""
+    valid = ~F.col("signal_strength_is_invalid")
+    agg = events.groupBy("site_id", "event_hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(valid).alias("valid_signal_readings"),
+        mean_half_up(F.when(valid, F.col("signal_strength"))).alias("avg_valid_signal_dbm"),
+    )
+    return agg.select(
+        "site_id", "event_hour", "readings", "valid_signal_readings",
+        (F.col("valid_signal_readings") / F.col("readings") * F.lit(100.0)).alias("coverage_pct"),
+        "avg_valid_signal_dbm",
+    )
+
+
 # -- reference SQL ------------------------------------------------------------
 # DuckDB SQL for the same summaries, over the silver CTEs.  Means and ratios
 # use the same exact integer rounding as the DataFrame code.
@@ -366,3 +384,12 @@ SELECT site_id, date, total_alerts, critical_alerts, prior_days,
             ELSE 'NORMAL' END AS anomaly_level
 FROM w
 """
+
+SITE_SIGNAL_COVERAGE_SQL = GOLD_TABLES_SQL + f"""
+SELECT site_id, event_hour, count(*) AS readings,
+       count(*) FILTER (WHERE NOT signal_strength_is_invalid) AS valid_signal_readings,
+       count(*) FILTER (WHERE NOT signal_strength_is_invalid) / count(*) * 100.0 AS coverage_pct,
+       {sql_mean_half_up('CASE WHEN NOT signal_strength_is_invalid THEN signal_strength END')}
+           AS avg_valid_signal_dbm
+FROM silver_sensor_events GROUP BY site_id, event_hour
+"""

@@ -22,6 +22,7 @@ CASES = [
     ("hourly_health_preview", gold.HOURLY_HEALTH_PREVIEW_SQL),
     ("region_daily_kpis", gold.REGION_DAILY_KPIS_SQL),
     ("anomaly_history", gold.ANOMALY_HISTORY_SQL),
+    ("site_signal_coverage", gold.SITE_SIGNAL_COVERAGE_SQL),
 ]
 
 
