@@ -20,9 +20,12 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One raw table, columns bound by name in schema order."""
+    """One raw table, columns bound by name in schema order.
+
+    The declared schema is handed to the reader, so no job is spent
+    inferring it from file footers; Parquet columns are matched by name."""
     schema = RAW_SCHEMAS[name]
-    df = spark.read.parquet(table_path(source_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(source_dir, name))
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
