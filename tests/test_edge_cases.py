@@ -5,7 +5,6 @@ Rows are made up for the tests; expected values are worked out by hand."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from sitepulse.plans import dashboard, gold, silver
 from sitepulse.schemas import RAW_DEVICES, RAW_SENSOR_EVENTS, RAW_SITE_MASTER
