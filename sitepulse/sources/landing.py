@@ -21,18 +21,24 @@ from sitepulse import rules
 from sitepulse.schemas import RAW_SCHEMAS
 from sitepulse.sources import sinks
 
-# Column that fixes file order when a table is landed.
-LANDING_ORDER = {"site_master": "src_line", "devices": "src_line", "sensor_events": "received_at"}
+# Columns that fix file order when a table is landed.  The event feed is
+# ordered by arrival; the further columns only break ties, so that a burst of
+# rows with one arrival time can still be split across sort partitions.
+LANDING_ORDER = {
+    "site_master": ("src_line",),
+    "devices": ("src_line",),
+    "sensor_events": ("received_at", "src_file", "event_id"),
+}
 
 
 def raw_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/raw/{table}"
 
 
-def land_table(df: DataFrame, root: str, table: str, order: str | None = None) -> str:
+def land_table(df: DataFrame, root: str, table: str, order: Sequence[str] | None = None) -> str:
     """Write one table as headed CSV under ``<root>/raw/<table>/``."""
     order = order or LANDING_ORDER.get(table)
-    out = df.orderBy(order) if order else df
+    out = df.orderBy(*order) if order else df
     path = raw_path(root, table)
     sinks.replace_csv(out, path)
     return path
