@@ -61,6 +61,7 @@ def silver_devices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_sensor_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the raw event feed into the silver events table (see plans.silver)."""
     return silver_tables(spark, source_dir).events
 
 
@@ -249,24 +250,29 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- sampling and test data ------------------------------------------------
 
 def sample_events(spark: SparkSession, source_dir: str, n: int = 200, seed: int = 42) -> DataFrame:
+    """Exactly min(n, rows) raw events, chosen by a seeded hash of their content."""
     return perturb.sample_n(read_raw_tables(spark, source_dir).events, n, seed)
 
 
 def inject_duplicate_events(spark: SparkSession, source_dir: str, n: int = 200, seed: int = 42) -> DataFrame:
+    """The raw events plus the rows sample_events picks, once more (test data with repeats)."""
     return perturb.inject_duplicates(read_raw_tables(spark, source_dir).events, n, seed)
 
 
 def shuffle_events(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """The raw events with a reproducible random sort key, ``shuffle_key``."""
     return perturb.shuffle_rows(read_raw_tables(spark, source_dir).events, seed)
 
 
 def inject_reading_defects(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """The raw events with 8% of rows newly missing a battery and 5% given a signal sentinel."""
     return perturb.inject_defects(read_raw_tables(spark, source_dir).events, seed)
 
 
 # -- approximate variants ---------------------------------------------------
 
 def approx_unique_devices_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct devices per (date, site), within about 1%."""
     events = silver_tables(spark, source_dir).events
     return events.groupBy(F.to_date("event_ts").alias("date"), "site_id").agg(
         approx.approx_distinct("device_id").alias("approx_unique_devices")
@@ -274,6 +280,7 @@ def approx_unique_devices_daily(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def approx_battery_impute(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event cleaning with approximate (rank within 1/10,000) medians for the battery fill."""
     raw = read_raw_tables(spark, source_dir)
     at = silver.utc_stamp()
     devices = silver.silver_devices(raw.devices, at)
@@ -284,6 +291,7 @@ def approx_battery_impute(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reading_quantiles_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of temperature and signal per site."""
     events = silver_tables(spark, source_dir).events
     probs = (0.05, 0.5, 0.95)
     agg = events.groupBy("site_id").agg(
@@ -300,6 +308,7 @@ def reading_quantiles_by_site(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def approx_top_alert_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to 20 devices with the most alerts from mergeable Misra-Gries summaries."""
     events = silver_tables(spark, source_dir).events
     alerts = events.where(F.coalesce(F.col("alert_flag"), F.lit(False)))
     top = approx.heavy_hitters(alerts, "device_id", k=2000, top=20)
@@ -431,6 +440,7 @@ def stream_silver_events(spark: SparkSession, source_dir: str, out_root: str | N
 
 
 def stream_site_hourly_health(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Hourly site health from the event stream, each hour emitted once when final."""
     return stream_events.stream_site_hourly_health(_streamed(spark, source_dir, out_root))
 
 
@@ -465,3 +475,20 @@ def battery_depletion_forecast(spark: SparkSession, source_dir: str) -> DataFram
 
 def reading_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.reading_anomaly_scores(silver_tables(spark, source_dir).events)
+
+
+def _inherit_docs() -> None:
+    """Give each entry point without a docstring the one of the plan
+    function of the same name, so help() describes what the job does."""
+    sources = (silver, gold, dashboard, fleet, quality, models, pipeline, incremental, stream_events)
+    for name, fn in list(globals().items()):
+        if not callable(fn) or getattr(fn, "__module__", None) != __name__ or fn.__doc__:
+            continue
+        for mod in sources:
+            src = getattr(mod, name, None)
+            if callable(src) and src.__doc__:
+                fn.__doc__ = src.__doc__
+                break
+
+
+_inherit_docs()
