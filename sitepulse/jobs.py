@@ -44,10 +44,14 @@ def checkpointed_silver(spark: SparkSession, source_dir: str) -> SilverTables:
     events are cleaned once and written as Parquet under the session's
     workspace (shared storage on a cluster), then read back.  This cuts the
     lineage and keeps columnar scans with pruning for every result."""
-    s = silver_tables(spark, source_dir)
-    path = f"{new_run_root(spark, 'silver_events')}/silver_sensor_events"
-    sinks.replace_parquet(s.events, path)
-    return SilverTables(sites=s.sites, devices=s.devices, events=spark.read.parquet(path))
+    raw = read_raw_tables(spark, source_dir)
+    at = silver.utc_stamp()
+    devices = silver.silver_devices(raw.devices, at)
+    root = new_run_root(spark, "silver_events")
+    events = silver.silver_events_staged(raw.events, devices, f"{root}/valid_readings", at)
+    sinks.replace_parquet(events, f"{root}/silver_sensor_events")
+    return SilverTables(sites=silver.silver_sites(raw.sites, at), devices=devices,
+                        events=spark.read.parquet(f"{root}/silver_sensor_events"))
 
 
 # -- silver -----------------------------------------------------------------

@@ -44,7 +44,8 @@ def silver_refresh(raw: RawTables, silver_root: str, at: str | None = None) -> D
     sinks.replace_parquet(silver.silver_sites(raw.sites, at), table_path(silver_root, "silver_sites"))
     sinks.replace_parquet(silver.silver_devices(raw.devices, at), table_path(silver_root, "silver_devices"))
     devices = read_silver_table(spark, silver_root, "silver_devices")
-    sinks.replace_parquet(silver.silver_events(raw.events, devices, at), table_path(silver_root, "silver_sensor_events"))
+    events = silver.silver_events_staged(raw.events, devices, table_path(silver_root, "_staging/valid_readings"), at)
+    sinks.replace_parquet(events, table_path(silver_root, "silver_sensor_events"))
     return written_counts(spark, silver_root, SILVER_NAMES)
 
 
