@@ -144,23 +144,24 @@ def median_fills(hist: DataFrame, by: str, column: str, weight: str):
     """Exact fill values from a ``(by, column, weight)`` histogram.
 
     Returns ``(group_median, fallback)``: a DataFrame (by, _group_median)
-    with the median of each non-null group's non-null values, and a scalar
-    subquery column with the median of the group-filled column (measured
-    values plus, per group, its nulls at the group median).  Both use
-    ``percentile(value, 0.5, weight)``, which is exact and takes the mean of
-    the middle two values for an even count."""
-    c = F.col(column)
-    keyed = hist.where(F.col(by).isNotNull())
-    group_median = (
-        keyed.where(c.isNotNull())
-        .groupBy(by)
-        .agg(_exact_median_of_histogram(column, weight).alias("_group_median"))
+    with the median of each group's non-null values (null for the null
+    group, which skips the group stage), and a scalar subquery column with
+    the median of the group-filled column (measured values plus, per group,
+    its nulls at the group median).  Both use ``percentile(value, 0.5,
+    weight)``, exact, with the mean of the middle two for an even count.
+
+    No branch filters the histogram: nulls are excluded inside the
+    aggregates and joins are null-safe, so the optimizer pushes no
+    branch-specific predicate below the histogram and every branch shares
+    the same upstream shuffle."""
+    key, c = F.col(by), F.col(column)
+    group_median = hist.groupBy(by).agg(
+        F.percentile(F.when(key.isNotNull(), c), F.lit(0.5), F.col(weight)).alias("_group_median")
     )
-    group_nulls = keyed.where(c.isNull()).groupBy(by).agg(F.sum(weight).alias(weight))
-    filled_hist = hist.where(c.isNotNull()).select(c.alias("_v"), weight).unionByName(
-        group_median.join(group_nulls, by).select(F.col("_group_median").alias("_v"), weight)
+    filled = hist.join(group_median, hist[by].eqNullSafe(group_median[by]), "left").select(
+        F.coalesce(hist[column], F.col("_group_median")).alias("_v"), hist[weight].alias(weight)
     )
-    fallback = filled_hist.agg(_exact_median_of_histogram("_v", weight)).scalar()
+    fallback = filled.agg(_exact_median_of_histogram("_v", weight)).scalar()
     return group_median, fallback
 
 
@@ -173,11 +174,12 @@ def impute_group_median(df: DataFrame, column: str, by: str, flag: str) -> DataF
 
     Plan: one ``(group, value, count)`` histogram (a partial aggregate, so a
     hot group costs no more than its number of distinct values), exact
-    medians from it (``median_fills``), and a join of the per-group medians
-    back onto the rows; the per-group table has one row per group.
+    medians from it (``median_fills``), and a null-safe join of the
+    per-group medians (one row per group) back onto the rows.
     """
     c = F.col(column)
     hist = df.groupBy(by, column).agg(F.count(F.lit(1)).alias("_n"))
     group_median, fallback = median_fills(hist, by, column, "_n")
-    out = df.withColumn(flag, c.isNull()).join(group_median, by, "left")
+    marked = df.withColumn(flag, c.isNull())
+    out = marked.join(group_median, marked[by].eqNullSafe(group_median[by]), "left").drop(group_median[by])
     return out.withColumn(column, F.coalesce(c, F.col("_group_median"), fallback)).drop("_group_median")
