@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 
 def enrich_with_sites(df: DataFrame, sites: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -57,8 +57,14 @@ def events_from_non_active(events: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def latest_day(daily: DataFrame, date_col: str = "date") -> DataFrame:
-    """Rows dated on the greatest date present (a scalar subquery)."""
-    return daily.where(F.col(date_col) == daily.agg(F.max(date_col)).scalar())
+    """Rows dated on the greatest date present.
+
+    ``daily`` is a per-day summary (days x sites rows), so the greatest date
+    is taken with a window over it rather than a separate subquery: the
+    filter then applies to a window output and is not pushed below the
+    summary's aggregate, and the events are aggregated once."""
+    latest = F.max(F.col(date_col)).over(Window.partitionBy())
+    return daily.withColumn("_latest", latest).where(F.col(date_col) == F.col("_latest")).drop("_latest")
 
 
 def densify_daily(keys: DataFrame, series: DataFrame, dates: DataFrame, key: str, date_col: str, value: str) -> DataFrame:

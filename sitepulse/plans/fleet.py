@@ -48,13 +48,22 @@ def device_last_seen(events: DataFrame, devices: DataFrame) -> DataFrame:
 
 def silent_devices(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Registered active devices with no reading on the latest event date,
-    with the time they were last heard (null if never)."""
-    latest = events.agg(F.max("event_date")).scalar()
-    heard_latest = events.where(F.col("event_date") == latest).select("device_id")
-    last = events.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.max("event_ts").alias("last_seen"))
+    with the time they were last heard (null if never).
+
+    One aggregate gives each device's last reading and last date; the latest
+    date overall is the greatest of those, so the events are aggregated once
+    and a device was heard on the latest date exactly when its last date is
+    that date."""
+    # The null device keeps its own group (it still counts for the latest
+    # date) and the join is null-safe, so no filter on device_id is pushed
+    # below the aggregate into the event cleaning.
+    last = events.groupBy("device_id").agg(
+        F.max("event_ts").alias("last_seen"), F.max("event_date").alias("_last_date"))
+    latest = last.agg(F.max("_last_date")).scalar()
     active = devices.where(F.col("status") == "active").select("device_id", "site_id")
-    silent = active.join(heard_latest, "device_id", "left_anti")
-    return silent.join(last, "device_id", "left").select("device_id", "site_id", "last_seen")
+    out = active.join(last, active["device_id"].eqNullSafe(last["device_id"]), "left")
+    silent = F.col("_last_date").isNull() | (F.col("_last_date") < latest) | latest.isNull()
+    return out.where(silent).select(active["device_id"], "site_id", "last_seen")
 
 
 def inactive_device_activity(events: DataFrame, devices: DataFrame) -> DataFrame:
@@ -70,16 +79,27 @@ def inactive_device_activity(events: DataFrame, devices: DataFrame) -> DataFrame
 
 def device_anomalies_24h(events: DataFrame) -> DataFrame:
     """Rate each device reporting on the latest date against its own mean
-    daily alerts over its reported days (that date included)."""
-    latest = events.agg(F.max(F.to_date("event_ts"))).scalar()
-    daily = events.where(F.col("device_id").isNotNull()).groupBy("device_id", F.to_date("event_ts").alias("date")).agg(
+    daily alerts over its reported days (that date included).
+
+    Per device, one aggregate over its daily rows gives the sums, the last
+    reported date and that date's counts; the latest date of all events is
+    the greatest event date, and devices whose last date equals it are the
+    ones reporting then.  No filter reaches below the daily aggregate."""
+    daily = events.groupBy("device_id", F.to_date("event_ts").alias("date")).agg(
         F.count_if(_alert()).alias("alerts"),
         F.count_if(_critical()).alias("critical"),
     )
     base = daily.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("_days"), F.sum("alerts").alias("_al"), F.sum("critical").alias("_cr")
+        F.count(F.lit(1)).alias("_days"), F.sum("alerts").alias("_al"), F.sum("critical").alias("_cr"),
+        F.max("date").alias("_last_date"),
+        F.max_by("alerts", "date").alias("alerts"), F.max_by("critical", "date").alias("critical"),
+        # Marks the null-device group through an aggregate output, which the
+        # optimizer does not push below the aggregate (a filter on
+        # device_id itself would fork the event cleaning).
+        F.max(F.col("device_id").isNotNull()).alias("_keyed"),
     )
-    recent = daily.where(F.col("date") == latest).join(base, "device_id")
+    latest = base.agg(F.max("_last_date")).scalar()
+    recent = base.where(F.col("_keyed") & (F.col("_last_date") == latest))
     days, al, cr = F.col("_days"), F.col("_al"), F.col("_cr")
     alerts, crit = F.col("alerts"), F.col("critical")
     hp, hq = rules.HIGH_RATIO

@@ -130,14 +130,21 @@ def abnormal_activity_24h(daily: DataFrame) -> DataFrame:
     HIGH when critical alerts exceed 1.5x their mean, else MEDIUM when alerts
     exceed 1.3x their mean, else NORMAL; comparisons use unrounded means, done
     exactly in integers.  A null site_id gets null means, spike 0, NORMAL.
+
+    The per-site sums are windows over the daily summary (one partition per
+    site, one row per reported day), so the events behind it are aggregated
+    once and no filter is pushed below that aggregate.
     """
-    base = daily.where(F.col("site_id").isNotNull()).groupBy("site_id").agg(
-        F.count(F.lit(1)).alias("_days"),
-        F.sum("total_events").alias("_ev"),
-        F.sum("total_alerts").alias("_al"),
-        F.sum("critical_alerts").alias("_cr"),
+    site = Window.partitionBy("site_id")
+    keyed = F.col("site_id").isNotNull()
+    with_base = daily.select(
+        "*",
+        F.when(keyed, F.count(F.lit(1)).over(site)).alias("_days"),
+        F.when(keyed, F.sum("total_events").over(site)).alias("_ev"),
+        F.when(keyed, F.sum("total_alerts").over(site)).alias("_al"),
+        F.when(keyed, F.sum("critical_alerts").over(site)).alias("_cr"),
     )
-    recent = joins.latest_day(daily, "date").join(base, "site_id", "left")
+    recent = joins.latest_day(with_base, "date")
     days, al, cr = F.col("_days"), F.col("_al"), F.col("_cr")
     alerts, crit = F.col("total_alerts"), F.col("critical_alerts")
     level = (
