@@ -148,3 +148,28 @@ def test_unfilled_events_keep_received_battery(spark, sf001):
     unfilled = silver.silver_events_unfilled(raw.events, devices)
     assert unfilled.where("battery_pct_is_null and battery_pct is not null").count() == 0
     assert unfilled.count() == jobs.silver_sensor_events(spark, sf001).count()
+
+
+def test_view_preview_and_top_k(spark):
+    from sitepulse.operators import topk
+    df = spark.createDataFrame([("b", 3), ("a", 3), ("c", 5), ("d", 1)], "k string, v long")
+    top = [(r["rank"], r.k) for r in topk.top_k(df, "v", "k", 3).collect()]
+    assert top == [(1, "c"), (2, "a"), (3, "b")]
+    every = topk.view_preview(df, [F.col("v").asc(), F.col("k").asc()], None).collect()
+    assert [r.position for r in every] == [1, 2, 3, 4] and every[0].k == "d"
+
+
+def test_session_settings():
+    from sitepulse import session
+
+    class Builder:
+        def __init__(self):
+            self.conf = {}
+
+        def config(self, k, v):
+            self.conf[k] = v
+            return self
+
+    b = session.apply(Builder())
+    assert b.conf["spark.sql.adaptive.enabled"] == "true"
+    assert b.conf["spark.sql.session.timeZone"] == "UTC"
