@@ -243,7 +243,7 @@ def _sql_in(values) -> str:
     return ", ".join(f"'{v}'" for v in values)
 
 
-def _sql_domain(x: str, allowed, other: str) -> str:
+def sql_domain(x: str, allowed, other: str) -> str:
     low = f"lower({_sql_strip(x)})"
     return f"CASE WHEN {low} IN ({_sql_in(allowed)}) THEN {low} ELSE {other} END"
 
@@ -254,16 +254,16 @@ WITH silver_sites AS (
            {_sql_strip('site_name')} AS site_name,
            {_sql_title(_sql_strip('city'))} AS city,
            {_sql_title(_sql_strip('region'))} AS region,
-           {_sql_domain('site_category', rules.SITE_CATEGORIES, "'unknown'")} AS site_category
+           {sql_domain('site_category', rules.SITE_CATEGORIES, "'unknown'")} AS site_category
     FROM site_master
     QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY src_line) = 1
 ),
 silver_devices AS (
     SELECT device_id, site_id,
-           {_sql_domain('device_type', rules.DEVICE_TYPES, "'unknown'")} AS device_type,
+           {sql_domain('device_type', rules.DEVICE_TYPES, "'unknown'")} AS device_type,
            strftime({sql_ts('install_date')}, '%Y-%m-%d') AS install_date,
            {_sql_strip('firmware_version')} AS firmware_version,
-           {_sql_domain('status', rules.DEVICE_STATUSES, "'unknown'")} AS status
+           {sql_domain('status', rules.DEVICE_STATUSES, "'unknown'")} AS status
     FROM devices
     QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY src_line DESC) = 1
 ),
@@ -277,7 +277,7 @@ ev_distinct AS (
 ),
 ev_valid AS (
     SELECT * REPLACE ({sql_ts('event_ts')} AS event_ts,
-                      {_sql_domain('alert_type', rules.ALERT_TYPES, 'NULL')} AS alert_type)
+                      {sql_domain('alert_type', rules.ALERT_TYPES, 'NULL')} AS alert_type)
     FROM ev_distinct
     WHERE ({sql_ts('event_ts')}) IS NOT NULL
 ),

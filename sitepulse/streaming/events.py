@@ -29,7 +29,8 @@ from sitepulse import rules
 from sitepulse.functions import parse_strict_ts, scaled_long
 from sitepulse.operators import clean, joins
 from sitepulse.plans import silver
-from sitepulse.plans.gold import hour_of
+from sitepulse.plans.gold import hour_of, sql_mean_half_up
+from sitepulse.plans.silver import SILVER_TABLES_SQL, sql_domain, sql_ts
 from sitepulse.plans.incremental import BatchLedger, mean_from_sums, write_batch, anti_join_seen, reading_day
 from sitepulse.sources import sinks
 from sitepulse.schemas import LOAD_STAMP, RAW_SENSOR_EVENTS, READING_COLUMNS, READING_DOUBLES, SILVER_EVENT_COLUMNS
@@ -205,3 +206,81 @@ def stream_alert_feed(ledger: BatchLedger, sites: DataFrame) -> DataFrame:
     out = rows.join(sites.select("site_id", "site_name"), "site_id", "left")
     return out.select(F.col("event_id"), F.col("_ts").alias("event_ts"), "device_id", "site_id", "site_name",
                       "alert_type", "received_at")
+
+
+# -- reference SQL ------------------------------------------------------------
+# The streamed results over a whole feed, as DuckDB SQL over the raw tables:
+# the first arrival of each distinct reading with a valid time, then the same
+# cleaning, lateness rule and aggregates.
+
+def _sql_clean_type(x: str) -> str:
+    return sql_domain(x, rules.ALERT_TYPES, "NULL")
+
+
+STREAM_TABLES_SQL = SILVER_TABLES_SQL + f""",
+stream_first AS (
+    SELECT event_id, event_ts, device_id, site_id, temperature_c, battery_pct, signal_strength, alert_flag,
+           alert_type, min(received_at) AS received_at, arg_min(src_file, received_at) AS src_file
+    FROM (SELECT event_id, event_ts, device_id, site_id,
+                 CASE WHEN isnan(temperature_c) THEN NULL ELSE temperature_c END AS temperature_c,
+                 CASE WHEN isnan(battery_pct) THEN NULL ELSE battery_pct END AS battery_pct,
+                 CASE WHEN isnan(signal_strength) THEN NULL ELSE signal_strength END AS signal_strength,
+                 alert_flag, alert_type, received_at, src_file
+          FROM sensor_events)
+    GROUP BY event_id, event_ts, device_id, site_id, temperature_c, battery_pct, signal_strength, alert_flag,
+             alert_type
+),
+stream_accepted AS (
+    SELECT *, {sql_ts('event_ts')} AS ts,
+           received_at > date_trunc('hour', {sql_ts('event_ts')}) + INTERVAL 3 HOUR AS late
+    FROM stream_first WHERE ({sql_ts('event_ts')}) IS NOT NULL
+),
+stream_clean AS (
+    SELECT event_id, ts AS event_ts, device_id, site_id,
+           CASE WHEN temperature_c < -50 THEN -50.0 WHEN temperature_c > 100 THEN 100.0
+                ELSE temperature_c END AS temperature_c,
+           battery_pct,
+           CASE WHEN signal_strength BETWEEN -120 AND -20 THEN signal_strength END AS signal_strength,
+           alert_flag, {_sql_clean_type('alert_type')} AS alert_type,
+           battery_pct IS NULL AS battery_pct_is_null,
+           NOT coalesce(signal_strength BETWEEN -120 AND -20, false) AS signal_strength_is_invalid,
+           strftime(ts, '%Y-%m-%d') AS event_date,
+           CAST(hour(ts) AS INTEGER) AS event_hour,
+           coalesce(device_id IN (SELECT device_id FROM silver_devices WHERE status <> 'active'), false)
+               AS device_is_inactive,
+           received_at, late
+    FROM stream_accepted
+)
+"""
+
+STREAM_SILVER_EVENTS_SQL = STREAM_TABLES_SQL + """
+SELECT * EXCLUDE (received_at, late) FROM stream_clean
+"""
+
+STREAM_LATE_ROWS_SQL = STREAM_TABLES_SQL + """
+SELECT event_id, event_ts, device_id, site_id, temperature_c, battery_pct, signal_strength, alert_flag,
+       alert_type, received_at, src_file
+FROM stream_accepted WHERE late
+"""
+
+STREAM_SITE_HOURLY_HEALTH_SQL = STREAM_TABLES_SQL + f"""
+SELECT date_trunc('hour', event_ts) AS hour, site_id, count(*) AS event_count,
+       count(*) FILTER (WHERE coalesce(alert_flag, false)) AS alert_count,
+       {sql_mean_half_up('temperature_c')} AS avg_temperature_c,
+       {sql_mean_half_up('battery_pct')} AS avg_battery_pct,
+       {sql_mean_half_up('signal_strength')} AS avg_signal_strength_dbm
+FROM stream_clean WHERE NOT late
+GROUP BY ALL
+"""
+
+STREAM_DEVICE_ALERT_COUNTS_SQL = STREAM_TABLES_SQL + """
+SELECT device_id, count(*) AS total_events, count(*) FILTER (WHERE coalesce(alert_flag, false)) AS total_alerts,
+       max(event_ts) AS last_event_ts, max(received_at) AS last_received_at
+FROM stream_clean WHERE device_id IS NOT NULL GROUP BY device_id
+"""
+
+STREAM_ALERT_FEED_SQL = STREAM_TABLES_SQL + """
+SELECT c.event_id, c.event_ts, c.device_id, c.site_id, s.site_name, c.alert_type, c.received_at
+FROM stream_clean c LEFT JOIN silver_sites s ON c.site_id = s.site_id
+WHERE c.alert_flag
+"""
