@@ -269,3 +269,64 @@ def daily_batch_run(raw: RawTables, root: str, resume: bool = True, at: str | No
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+# -- reference SQL ------------------------------------------------------------
+# Row counts the writing jobs report, stated over the raw tables.
+
+SILVER_REFRESH_SQL = gold.GOLD_TABLES_SQL + """
+SELECT 'silver_sites' AS table_name, count(*) AS rows_written FROM silver_sites
+UNION ALL SELECT 'silver_devices', count(*) FROM silver_devices
+UNION ALL SELECT 'silver_sensor_events', count(*) FROM silver_sensor_events
+"""
+
+SILVER_EVENTS_PARTITIONED_SQL = gold.GOLD_TABLES_SQL + """
+SELECT event_date, count(*) AS row_count FROM silver_sensor_events GROUP BY event_date
+"""
+
+GOLD_MATERIALIZE_SQL = gold.GOLD_TABLES_SQL + """
+SELECT 'gold_site_hourly_health' AS table_name, count(*) AS rows_written FROM site_hourly_health
+UNION ALL SELECT 'gold_device_alert_summary', count(*) FROM device_alert_summary
+UNION ALL SELECT 'gold_site_daily_kpis', count(*) FROM site_daily_kpis
+UNION ALL SELECT 'gold_abnormal_activity_24h', count(*) FROM site_daily_kpis
+    WHERE date = (SELECT max(date) FROM site_daily_kpis)
+"""
+
+CATALOG_PUBLISH_SQL = gold.GOLD_TABLES_SQL + """
+SELECT 'silver_sites' AS object_name, 'table' AS object_kind, count(*) AS row_count FROM silver_sites
+UNION ALL SELECT 'silver_devices', 'table', count(*) FROM silver_devices
+UNION ALL SELECT 'silver_sensor_events', 'table', count(*) FROM silver_sensor_events
+UNION ALL SELECT 'vw_site_hourly_health', 'view', count(*) FROM site_hourly_health
+UNION ALL SELECT 'vw_device_alert_summary', 'view', count(*) FROM device_alert_summary
+UNION ALL SELECT 'vw_site_daily_kpis', 'view', count(*) FROM site_daily_kpis
+UNION ALL SELECT 'vw_abnormal_activity_24h', 'view', count(*) FROM site_daily_kpis
+    WHERE date = (SELECT max(date) FROM site_daily_kpis)
+"""
+
+BRONZE_LANDING_SQL = """
+SELECT 'site_master' AS table_name, count(*) AS rows_landed FROM site_master
+UNION ALL SELECT 'devices', count(*) FROM devices
+UNION ALL SELECT 'sensor_events', count(*) FROM sensor_events
+"""
+
+
+def daily_batch_run_sql() -> str:
+    """Reference SQL for the rows the daily run reports."""
+    from sitepulse.plans.dashboard import DASHBOARD_DATASETS_SQL, DASHBOARD_TABLES_SQL
+
+    dashboard_body = DASHBOARD_DATASETS_SQL[len(DASHBOARD_TABLES_SQL):]
+    return DASHBOARD_TABLES_SQL + f""",
+dashboard_rows AS ({dashboard_body})
+SELECT 'bronze' AS stage, 'raw/site_master' AS output_name, count(*) AS rows_written FROM site_master
+UNION ALL SELECT 'bronze', 'raw/devices', count(*) FROM devices
+UNION ALL SELECT 'bronze', 'raw/sensor_events', count(*) FROM sensor_events
+UNION ALL SELECT 'silver', 'silver_sites', count(*) FROM silver_sites
+UNION ALL SELECT 'silver', 'silver_devices', count(*) FROM silver_devices
+UNION ALL SELECT 'silver', 'silver_sensor_events', count(*) FROM silver_sensor_events
+UNION ALL SELECT 'gold', 'gold_site_hourly_health', count(*) FROM site_hourly_health
+UNION ALL SELECT 'gold', 'gold_device_alert_summary', count(*) FROM device_alert_summary
+UNION ALL SELECT 'gold', 'gold_site_daily_kpis', count(*) FROM site_daily_kpis
+UNION ALL SELECT 'gold', 'gold_abnormal_activity_24h', count(*) FROM site_daily_kpis
+    WHERE date = (SELECT max(date) FROM site_daily_kpis)
+UNION ALL SELECT 'dashboard', 'dashboard_datasets', count(*) FROM dashboard_rows
+"""

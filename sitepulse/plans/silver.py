@@ -312,3 +312,26 @@ silver_sensor_events AS (
 SILVER_SITES_SQL = SILVER_TABLES_SQL + "SELECT * FROM silver_sites"
 SILVER_DEVICES_SQL = SILVER_TABLES_SQL + "SELECT * FROM silver_devices"
 SILVER_SENSOR_EVENTS_SQL = SILVER_TABLES_SQL + "SELECT * FROM silver_sensor_events"
+
+SILVER_AUDIT_SQL = SILVER_TABLES_SQL + f""",
+ev_all AS (SELECT DISTINCT event_id, event_ts, device_id, site_id,
+                  CASE WHEN isnan(temperature_c) THEN NULL ELSE temperature_c END,
+                  CASE WHEN isnan(battery_pct) THEN NULL ELSE battery_pct END,
+                  CASE WHEN isnan(signal_strength) THEN NULL ELSE signal_strength END,
+                  alert_flag, alert_type FROM sensor_events)
+SELECT 'site_master' AS table_name, (SELECT count(*) FROM site_master) AS rows_in,
+       (SELECT count(*) FROM site_master) - (SELECT count(*) FROM silver_sites) AS duplicates_removed,
+       (SELECT count(*) FROM silver_sites) AS rows_out, CAST(NULL AS BIGINT) AS bad_timestamps,
+       CAST(NULL AS BIGINT) AS imputed_batteries, CAST(NULL AS BIGINT) AS invalid_signals
+UNION ALL
+SELECT 'devices', (SELECT count(*) FROM devices),
+       (SELECT count(*) FROM devices) - (SELECT count(*) FROM silver_devices),
+       (SELECT count(*) FROM silver_devices), NULL, NULL, NULL
+UNION ALL
+SELECT 'sensor_events', (SELECT count(*) FROM sensor_events),
+       (SELECT count(*) FROM sensor_events) - (SELECT count(*) FROM ev_all),
+       (SELECT count(*) FROM silver_sensor_events),
+       (SELECT count(*) FROM ev_all) - (SELECT count(*) FROM silver_sensor_events),
+       (SELECT count(*) FROM silver_sensor_events WHERE battery_pct_is_null),
+       (SELECT count(*) FROM silver_sensor_events WHERE signal_strength_is_invalid)
+"""
