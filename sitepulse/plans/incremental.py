@@ -79,21 +79,26 @@ class BatchLedger:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    COMMITS_SCHEMA = "batch_id long, files array<string>, rows long, batch long"
+
     def committed(self) -> list[int]:
+        """Ids of committed batches (read with a declared schema, so no job
+        is spent inferring it)."""
         try:
-            df = self.spark.read.parquet(self.path("_commits"))
+            df = self.spark.read.schema(self.COMMITS_SCHEMA).parquet(self.path("_commits"))
+            return sorted(r.batch_id for r in df.select("batch_id").distinct().collect())
         except Exception:
             return []
-        return sorted(r.batch_id for r in df.select("batch_id").distinct().collect())
 
     def commit(self, batch_id: int, files: Sequence[str], rows: int) -> None:
         rec = self.spark.createDataFrame([(int(batch_id), list(files), int(rows))],
                                          "batch_id long, files array<string>, rows long")
         write_batch(rec, self.path("_commits"), batch_id)
 
-    def read(self, name: str) -> DataFrame:
-        """A state table restricted to committed batches."""
-        ids = self.committed()
+    def read(self, name: str, ids: list[int] | None = None) -> DataFrame:
+        """A state table restricted to committed batches (``ids`` when the
+        caller already has them)."""
+        ids = self.committed() if ids is None else ids
         df = self.spark.read.parquet(self.path(name))
         return df.where(F.col("batch").isin(ids)).drop("batch")
 
@@ -110,11 +115,12 @@ def _accepted_rows(raw_batch: DataFrame) -> DataFrame:
 
 def fold_event_batch(ledger: BatchLedger, raw_batch: DataFrame, batch_id: int) -> None:
     """Fold one batch of raw events into the state tables and commit it."""
-    if batch_id in ledger.committed():
+    ids = ledger.committed()
+    if batch_id in ids:
         return
     new = _accepted_rows(raw_batch).withColumn("_day", reading_day())
-    if ledger.committed():
-        new = anti_join_seen(new, ledger.read("accepted").select("_day", *READING_COLUMNS))
+    if ids:
+        new = anti_join_seen(new, ledger.read("accepted", ids).select("_day", *READING_COLUMNS))
     write_batch(new, ledger.path("accepted"), batch_id, by=("_day",))
     delta = (ledger.spark.read.parquet(ledger.path("accepted")).where(F.col("batch") == batch_id)
              .drop("batch", "_day"))

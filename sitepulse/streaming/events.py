@@ -72,11 +72,12 @@ def _cleaned(rows: DataFrame) -> DataFrame:
 def fold_stream_batch(ledger: BatchLedger, batch: DataFrame, epoch: int) -> None:
     """Fold one micro-batch of raw rows into the state tables, emit the
     hours that became final, then commit the epoch."""
-    if epoch in ledger.committed():
+    ids = ledger.committed()
+    if epoch in ids:
         return
     new = first_arrivals(batch).withColumn("_day", reading_day("_ts"))
-    if ledger.committed():
-        new = anti_join_seen(new, ledger.read("accepted").select("_day", *READING_COLUMNS))
+    if ids:
+        new = anti_join_seen(new, ledger.read("accepted", ids).select("_day", *READING_COLUMNS))
     write_batch(new, ledger.path("accepted"), epoch, by=("_day",))
     delta = (ledger.spark.read.parquet(ledger.path("accepted")).where(F.col("batch") == epoch)
              .drop("batch", "_day"))
@@ -101,27 +102,25 @@ def fold_stream_batch(ledger: BatchLedger, batch: DataFrame, epoch: int) -> None
         ledger.path("device_parts"), epoch,
     )
     write_batch(batch.agg(F.max("received_at").alias("clock")), ledger.path("clock"), epoch)
-    clock = ledger.read("clock").union(
-        ledger.spark.read.parquet(ledger.path("clock")).where(F.col("batch") == epoch).drop("batch")
-    ).agg(F.max("clock")).scalar()
-    _emit_hours(ledger, epoch, F.timestamp_add("SECOND", F.lit(3600 + LATENESS_SECONDS), F.col("hour")) < clock)
+    clock = _parts(ledger, "clock", ids, include=epoch).agg(F.max("clock")).scalar()
+    _emit_hours(ledger, epoch, F.timestamp_add("SECOND", F.lit(3600 + LATENESS_SECONDS), F.col("hour")) < clock, ids)
     ledger.commit(epoch, [r.src_file for r in batch.select("src_file").distinct().collect()], delta.count())
     # The keyed table of running totals, replaced after every epoch.
-    sinks.replace_parquet(device_alert_totals(ledger), ledger.path("device_alert_counts"))
+    sinks.replace_parquet(device_alert_totals(ledger, ids + [epoch]), ledger.path("device_alert_counts"))
 
 
-def _parts(ledger: BatchLedger, name: str, include: int | None = None) -> DataFrame:
-    ids = ledger.committed() + ([include] if include is not None else [])
-    return ledger.spark.read.parquet(ledger.path(name)).where(F.col("batch").isin(ids)).drop("batch")
+def _parts(ledger: BatchLedger, name: str, ids: list[int], include: int | None = None) -> DataFrame:
+    wanted = ids + ([include] if include is not None else [])
+    return ledger.spark.read.parquet(ledger.path(name)).where(F.col("batch").isin(wanted)).drop("batch")
 
 
-def _emit_hours(ledger: BatchLedger, epoch: int, final) -> None:
-    parts = _parts(ledger, "hourly_parts", include=epoch).groupBy("hour", "site_id").agg(
+def _emit_hours(ledger: BatchLedger, epoch: int, final, ids: list[int]) -> None:
+    parts = _parts(ledger, "hourly_parts", ids, include=epoch).groupBy("hour", "site_id").agg(
         *[F.sum(c).alias(c) for c in ("events", "alerts", "tmp_s", "tmp_n", "bat_s", "bat_n", "sig_s", "sig_n")])
     ready = parts.where(final)
-    if ledger.committed():
+    if ids:
         try:
-            done = ledger.read("hourly_health").select("hour", "site_id")
+            done = ledger.read("hourly_health", ids).select("hour", "site_id")
             on = (ready["hour"] == done["hour"]) & ready["site_id"].eqNullSafe(done["site_id"])
             ready = ready.join(done, on, "left_anti")
         except Exception:
@@ -139,15 +138,18 @@ def _emit_hours(ledger: BatchLedger, epoch: int, final) -> None:
 def close_hours(ledger: BatchLedger) -> None:
     """End of a bounded run: no more rows will come, so every open hour is
     final; emit them once."""
-    if CLOSE_EPOCH in ledger.committed():
+    ids = ledger.committed()
+    if CLOSE_EPOCH in ids:
         return
-    _emit_hours(ledger, CLOSE_EPOCH, F.lit(True))
+    _emit_hours(ledger, CLOSE_EPOCH, F.lit(True), ids)
     ledger.commit(CLOSE_EPOCH, [], 0)
 
 
-def device_alert_totals(ledger: BatchLedger, include: int | None = None) -> DataFrame:
-    """Running per-device totals over the committed epochs."""
-    return _parts(ledger, "device_parts", include).groupBy("device_id").agg(
+def device_alert_totals(ledger: BatchLedger, ids: list[int] | None = None) -> DataFrame:
+    """Running per-device totals over the given (by default the committed)
+    epochs."""
+    ids = ledger.committed() if ids is None else ids
+    return _parts(ledger, "device_parts", ids).groupBy("device_id").agg(
         F.sum("events").alias("total_events"),
         F.sum("alerts").alias("total_alerts"),
         F.max("last_event_ts").alias("last_event_ts"),
