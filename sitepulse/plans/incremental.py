@@ -153,10 +153,10 @@ def _daily_parts(rows: DataFrame) -> DataFrame:
     )
 
 
-def battery_fills(ledger: BatchLedger):
+def battery_fills(ledger: BatchLedger, ids: list[int] | None = None):
     """Per-site exact median fills and the overall fallback (a scalar
     subquery), from the committed battery histogram."""
-    hist = ledger.read("battery_hist").groupBy("site_id", "battery_pct").agg(F.sum("_n").alias("_n"))
+    hist = ledger.read("battery_hist", ids).groupBy("site_id", "battery_pct").agg(F.sum("_n").alias("_n"))
     return clean.median_fills(hist, "site_id", "battery_pct", "_n")
 
 
@@ -164,8 +164,9 @@ def merged_silver_events(ledger: BatchLedger, silver_devices_df: DataFrame) -> D
     """The silver events table over all committed batches: accepted rows
     with batteries filled from the current medians, then finished as in
     ``silver.silver_events`` (no load stamp)."""
-    rows = ledger.read("accepted").drop("_day")
-    group_median, fallback = battery_fills(ledger)
+    ids = ledger.committed()
+    rows = ledger.read("accepted", ids).drop("_day")
+    group_median, fallback = battery_fills(ledger, ids)
     filled = rows.join(group_median, "site_id", "left").withColumn(
         "battery_pct", F.coalesce(F.col("battery_pct"), F.col("_group_median"), fallback)
     ).drop("_group_median")
@@ -183,13 +184,14 @@ def incremental_daily_kpis(ledger: BatchLedger, sites: DataFrame) -> DataFrame:
 
     Missing batteries count at their site's current fill value, so a moved
     median updates every affected day without re-reading events."""
-    parts = ledger.read("daily_parts").groupBy("date", "site_id").agg(
+    ids = ledger.committed()
+    parts = ledger.read("daily_parts", ids).groupBy("date", "site_id").agg(
         *[F.sum(c).alias(c) for c in ("total_events", "total_alerts", "critical_alerts", "sig_s", "sig_n",
                                       "tmp_s", "tmp_n", "bat_s", "bat_n", "bat_null")]
     )
-    devices = ledger.read("daily_devices").groupBy("date", "site_id").agg(
+    devices = ledger.read("daily_devices", ids).groupBy("date", "site_id").agg(
         F.countDistinct("device_id").alias("unique_devices_reporting"))
-    group_median, fallback = battery_fills(ledger)
+    group_median, fallback = battery_fills(ledger, ids)
     fill = F.coalesce(F.col("_group_median"), fallback)
     with_fill = parts.join(group_median, "site_id", "left").withColumn("_fill", fill)
     filled_n = F.col("bat_n") + F.when(F.col("_fill").isNotNull(), F.col("bat_null")).otherwise(F.lit(0))
