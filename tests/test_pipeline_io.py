@@ -107,3 +107,17 @@ def test_daily_run_resumes(spark, sf0001, scratch_dir):
     again = _rows(pipeline.daily_batch_run(raw, part))
     assert full == again
     assert {k[0] for k in full} == {"bronze", "silver", "gold", "dashboard"}
+
+
+def test_mirrored_sink_and_catalog_steps(spark, sf0001, scratch_dir):
+    from sitepulse.sources import sinks
+    raw = read_raw_tables(spark, sf0001)
+    sinks.replace_parquet_mirrored(raw.sites, f"{scratch_dir}/a", f"{scratch_dir}/b")
+    assert _rows(spark.read.parquet(f"{scratch_dir}/a")) == _rows(spark.read.parquet(f"{scratch_dir}/b")) == _rows(raw.sites)
+    pipeline.silver_refresh(raw, f"{scratch_dir}/silver")
+    pipeline.external_tables(spark, "sp_steps", f"{scratch_dir}/silver")
+    pipeline.external_tables(spark, "sp_steps", f"{scratch_dir}/silver")
+    views = pipeline.gold_view_catalog(spark, "sp_steps")
+    assert len(views) == 4
+    assert spark.table("sp_steps.silver_sites").count() == pipeline.read_silver(spark, f"{scratch_dir}/silver")[
+        "silver_sites"].count()
