@@ -163,3 +163,24 @@ def land_event_feed(events: DataFrame, path: str, window_hours: int = 48) -> int
         window.write.mode("append").parquet(path)
         start, n = end, n + 1
     return n
+
+
+# -- reference SQL ------------------------------------------------------------
+# What reading the landed event files back gives, stated over the source
+# table: text that is empty or a missing-value token becomes null, NaN null.
+
+def _sql_text(c: str) -> str:
+    tokens = ", ".join(f"'{t}'" for t in rules.MISSING_TOKENS)
+    return f"CASE WHEN {c} = '' OR {c} IN ({tokens}) THEN NULL ELSE {c} END AS {c}"
+
+
+def _sql_double(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+
+
+LANDED_EVENTS_SCAN_SQL = f"""
+SELECT {_sql_text('event_id')}, {_sql_text('event_ts')}, {_sql_text('device_id')}, {_sql_text('site_id')},
+       {_sql_double('temperature_c')}, {_sql_double('battery_pct')}, {_sql_double('signal_strength')},
+       alert_flag, {_sql_text('alert_type')}, received_at, {_sql_text('src_file')}
+FROM sensor_events
+"""

@@ -4,6 +4,7 @@ import pytest
 
 from sitepulse import jobs
 from sitepulse.plans import pipeline, silver
+from sitepulse.sources import landing
 
 from compare import assert_same_rows
 
@@ -15,6 +16,7 @@ CASES = [
     ("catalog_publish", pipeline.CATALOG_PUBLISH_SQL),
     ("bronze_landing", pipeline.BRONZE_LANDING_SQL),
     ("daily_batch_run", pipeline.daily_batch_run_sql()),
+    ("landed_events_scan", landing.LANDED_EVENTS_SCAN_SQL),
 ]
 
 
