@@ -67,29 +67,35 @@ def event_rejects(raw_events: DataFrame) -> DataFrame:
 
     In each group of k rows equal in the nine reading columns one row goes
     on and k-1 are 'duplicate'; the one that goes on is 'bad_timestamp' when
-    its time fails the time rule."""
+    its time fails the time rule.  The time check is an aggregate output, so
+    both kinds of reject come from one grouping of the feed."""
     groups = (
         raw_events.transform(clean.nan_as_null, READING_DOUBLES)
         .groupBy(*READING_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_k"))
-    )
-    dups = replicate(groups.withColumn("_k", F.col("_k") - 1), "_k").withColumn("reject_reason", F.lit("duplicate"))
-    bad = groups.where(parse_strict_ts("event_ts").isNull()).drop("_k").withColumn(
-        "reject_reason", F.lit("bad_timestamp")
+        .agg(F.count(F.lit(1)).alias("_k"), F.max(parse_strict_ts("event_ts").isNull()).alias("_bad"))
     )
+    dups = replicate(groups.drop("_bad").withColumn("_k", F.col("_k") - 1), "_k").withColumn(
+        "reject_reason", F.lit("duplicate"))
+    bad = groups.where(F.col("_bad")).drop("_k", "_bad").withColumn("reject_reason", F.lit("bad_timestamp"))
     return dups.unionByName(bad).select(*READING_COLUMNS, "reject_reason")
 
 
 def orphan_references(events: DataFrame, sites: DataFrame, devices: DataFrame) -> DataFrame:
     """Site and device ids used by clean events but missing from the silver
-    site and device tables, with the number of events carrying each."""
-    site_counts = events.where(F.col("site_id").isNotNull()).groupBy("site_id").agg(
-        F.count(F.lit(1)).alias("event_count"))
-    dev_counts = events.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("event_count"))
-    s = site_counts.join(sites.select("site_id"), "site_id", "left_anti").select(
+    site and device tables, with the number of events carrying each.
+
+    Both counts roll up one (site_id, device_id) pre-aggregate; null ids are
+    dropped through aggregate outputs rather than filters on the grouping
+    keys, which the optimizer would push into the cleaning of each branch."""
+    pre = events.groupBy("site_id", "device_id").agg(F.count(F.lit(1)).alias("_n"))
+
+    def counts(key: str) -> DataFrame:
+        return pre.groupBy(key).agg(F.sum("_n").alias("event_count"),
+                                    F.max(F.col(key).isNotNull()).alias("_keyed"))
+
+    s = counts("site_id").join(sites.select("site_id"), "site_id", "left_anti").where(F.col("_keyed")).select(
         F.lit("site").alias("ref_kind"), F.col("site_id").alias("ref_value"), "event_count")
-    d = dev_counts.join(devices.select("device_id"), "device_id", "left_anti").select(
+    d = counts("device_id").join(devices.select("device_id"), "device_id", "left_anti").where(F.col("_keyed")).select(
         F.lit("device").alias("ref_kind"), F.col("device_id").alias("ref_value"), "event_count")
     return s.unionByName(d)
 
