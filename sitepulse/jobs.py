@@ -71,8 +71,7 @@ def silver_sensor_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, source_dir)
-    s = silver_tables(spark, source_dir)
-    return silver.silver_audit(raw.sites, raw.devices, raw.events, s.events)
+    return silver.silver_audit(raw.sites, raw.devices, raw.events)
 
 
 # -- gold -------------------------------------------------------------------

@@ -160,57 +160,50 @@ def silver_events_unfilled(raw_events: DataFrame, silver_devices_df: DataFrame)
     return out.select(*[c for c in SILVER_EVENT_COLUMNS if c != LOAD_STAMP])
 
 
-def silver_audit(raw_sites: DataFrame, raw_devices: DataFrame, raw_events: DataFrame, events: DataFrame) -> DataFrame:
+def silver_audit(raw_sites: DataFrame, raw_devices: DataFrame, raw_events: DataFrame) -> DataFrame:
     """Rows in, duplicates removed and rows out per cleaned table.
 
     For events also the rows dropped for bad times and the values repaired
     (imputed batteries, nulled signals), so that
-    rows_in = duplicates_removed + bad_timestamps + rows_out.
-    ``events`` is the silver event table of the same run.
-    """
+    rows_in = duplicates_removed + bad_timestamps + rows_out.  The event
+    figures all come from one grouping of the feed on the nine reading
+    columns: each group is one deduplicated reading, its size the copies,
+    and the time, battery and signal checks are conditional counts over the
+    groups, exactly as the cleaning applies them."""
     def dim_row(name: str, raw: DataFrame, key: str) -> DataFrame:
-        return raw.agg(
-            F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("rows_in"),
-            (F.count(F.lit(1)) - F.countDistinct(F.col(key)) - F.max(F.col(key).isNull().cast("int")).cast("long"))
-            .alias("_dup"),
-        )
-
-    def finish_dim(df: DataFrame) -> DataFrame:
         # countDistinct skips null keys; a null key is one group of its own.
-        return df.select(
-            "table_name", "rows_in",
-            F.col("_dup").alias("duplicates_removed"),
-            (F.col("rows_in") - F.col("_dup")).alias("rows_out"),
+        groups = F.countDistinct(F.col(key)) + F.coalesce(F.max(F.col(key).isNull().cast("int")), F.lit(0))
+        return raw.agg(F.count(F.lit(1)).alias("rows_in"), groups.alias("_out")).select(
+            F.lit(name).alias("table_name"), "rows_in",
+            (F.col("rows_in") - F.col("_out")).alias("duplicates_removed"),
+            F.col("_out").alias("rows_out"),
             F.lit(None).cast("long").alias("bad_timestamps"),
             F.lit(None).cast("long").alias("imputed_batteries"),
             F.lit(None).cast("long").alias("invalid_signals"),
         )
 
-    sites = finish_dim(dim_row("site_master", raw_sites, "site_id"))
-    devices = finish_dim(dim_row("devices", raw_devices, "device_id"))
-
-    deduped = deduplicated_readings(raw_events)
-    dedup_stats = deduped.agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(parse_strict_ts("event_ts").isNull()).alias("bad_timestamps"),
-    )
-    raw_count = raw_events.agg(F.count(F.lit(1)).alias("rows_in"))
-    out_stats = events.agg(
-        F.count(F.lit(1)).alias("rows_out"),
-        F.count_if("battery_pct_is_null").alias("imputed_batteries"),
-        F.count_if("signal_strength_is_invalid").alias("invalid_signals"),
+    lo, hi = rules.SIGNAL_RANGE
+    groups = (
+        raw_events.transform(clean.nan_as_null, READING_DOUBLES)
+        .groupBy(*READING_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_k"))
     )
-    ev = raw_count.select(
-        F.lit("sensor_events").alias("table_name"),
-        "rows_in",
-        (F.col("rows_in") - dedup_stats.select("distinct_rows").scalar()).alias("duplicates_removed"),
-        out_stats.select("rows_out").scalar().alias("rows_out"),
-        dedup_stats.select("bad_timestamps").scalar().alias("bad_timestamps"),
-        out_stats.select("imputed_batteries").scalar().alias("imputed_batteries"),
-        out_stats.select("invalid_signals").scalar().alias("invalid_signals"),
+    valid = parse_strict_ts("event_ts").isNotNull()
+    signal_ok = F.coalesce(F.col("signal_strength").between(lo, hi), F.lit(False))
+    ev = groups.agg(
+        F.coalesce(F.sum("_k"), F.lit(0)).cast("long").alias("rows_in"),
+        F.count(F.lit(1)).alias("_distinct"),
+        F.count_if(~valid).alias("bad_timestamps"),
+        F.count_if(valid & F.col("battery_pct").isNull()).alias("imputed_batteries"),
+        F.count_if(valid & ~signal_ok).alias("invalid_signals"),
+    ).select(
+        F.lit("sensor_events").alias("table_name"), "rows_in",
+        (F.col("rows_in") - F.col("_distinct")).alias("duplicates_removed"),
+        (F.col("_distinct") - F.col("bad_timestamps")).alias("rows_out"),
+        "bad_timestamps", "imputed_batteries", "invalid_signals",
     )
-    return sites.unionByName(devices).unionByName(ev)
+    return dim_row("site_master", raw_sites, "site_id").unionByName(
+        dim_row("devices", raw_devices, "device_id")).unionByName(ev)
 
 
 # -- reference SQL ------------------------------------------------------------

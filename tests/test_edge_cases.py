@@ -73,7 +73,8 @@ def test_audit_counts(spark, cleaned):
     raw, _, events = cleaned
     sites = spark.createDataFrame([], RAW_SITE_MASTER)
     dev = spark.createDataFrame([], RAW_DEVICES)
-    audit = {r["table_name"]: r for r in silver.silver_audit(sites, dev, raw, events).collect()}
+    audit = {r["table_name"]: r for r in silver.silver_audit(sites, dev, raw).collect()}
+    assert audit["sensor_events"]["rows_out"] == events.count()
     ev = audit["sensor_events"]
     assert (ev["rows_in"], ev["duplicates_removed"], ev["bad_timestamps"], ev["imputed_batteries"],
             ev["invalid_signals"], ev["rows_out"]) == (9, 1, 1, 3, 3, 7)
