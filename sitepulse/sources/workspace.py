@@ -2,8 +2,8 @@
 
 Output goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor and a restarted driver see the same
-files.  A session without that setting (a laptop or a test) gets a fresh
-temporary folder, set once on the session.
+files.  Only a session on one machine may go without that setting (a laptop or
+a test); it then gets a fresh temporary folder, set once on the session.
 """
 
 from __future__ import annotations
@@ -18,11 +18,15 @@ _CONF = "spark.checkpoint.dir"
 
 def workspace_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, creating a local one if unset."""
-    root = spark.conf.get(_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(_CONF, None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="sitepulse-")
         spark.conf.set(_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
