@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.llm import decontamination, language, licences, mixing, quality, toxicity, url_filter
+from sitepulse.llm.near_duplicates import near_duplicate_groups
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -46,3 +47,8 @@ def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality counts of each document and whether to keep it."""
     return quality.document_quality(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-duplicate documents that each document belongs to."""
+    return near_duplicate_groups(_table(spark, source_dir, "documents"))
