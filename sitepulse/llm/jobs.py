@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitepulse.llm import decontamination, language, licences, mixing, quality, toxicity, url_filter
+from sitepulse.llm import decontamination, language, licences, line_dedup, mixing, quality, toxicity, url_filter
 from sitepulse.llm.near_duplicates import near_duplicate_groups
 
 
@@ -52,3 +52,8 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near-duplicate documents that each document belongs to."""
     return near_duplicate_groups(_table(spark, source_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of each document that repeat an earlier line, but for one word at most."""
+    return line_dedup.line_report(_table(spark, source_dir, "documents"))
