@@ -239,3 +239,9 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(listed, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "items",
     )
+
+
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents that share no span with the benchmark, columns unchanged."""
+    found = benchmark_overlap(documents, benchmark).where("n_hit > 0").select("doc_id").distinct()
+    return documents.join(found, "doc_id", "left_anti").select(documents.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.llm import decontamination, language, licences, line_dedup, mixing, quality, toxicity, url_filter
 from sitepulse.llm.near_duplicates import near_duplicate_groups
+from sitepulse.llm.repeated_text import without_repeated_text
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -57,3 +58,8 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines of each document that repeat an earlier line, but for one word at most."""
     return line_dedup.line_report(_table(spark, source_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier."""
+    return without_repeated_text(_table(spark, source_dir, "documents"), digest=True)
