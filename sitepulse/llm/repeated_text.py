@@ -26,8 +26,9 @@ from sitepulse.llm.text_blocks import Block, PrefixHash, blocks, mix
 LENGTH = 100
 GRAM = 32
 
-#: Anchors with more different surroundings than this are compared string by string.
-CROWD = 1000
+#: Surroundings of one anchor that a task sorts at once, in some 100 MB of memory.
+#: Of anchors with more, the strings are compared one by one.
+CROWD = 50_000
 
 _LONG, _INT = T.LongType(), T.IntegerType()
 
