@@ -222,7 +222,7 @@ def _rest_pairs(shared: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFra
         crowded = rows.where(F.col("crowd") > CROWD)
         if splits == 3 or crowded.isEmpty():
             break
-        more = crowded.join(sets.select("doc_id", F.explode("pieces").alias("other")), "doc_id").where("other <> piece")
+        more = crowded.join(shared.select("doc_id", F.col("piece").alias("other")), "doc_id").where("other <> piece")
         rows = more.select(F.xxhash64("piece", "other").alias("piece"), "doc_id")
     return found
 
