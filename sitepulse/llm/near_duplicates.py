@@ -66,13 +66,13 @@ def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _band(size: np.ndarray) -> np.ndarray:
-    """Sizes that can link lie in the same band or in neighbouring ones."""
-    return np.floor(np.log(np.maximum(size, 1)) / np.log(100 / PERCENT) + 1e-9).astype(np.int64)
+    """Bands double in size, so sizes that can link lie in the same or in neighbouring ones."""
+    return np.floor(np.log2(np.maximum(size, 1))).astype(np.int64)
 
 
 def _pieces(grams: np.ndarray, owner: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(key, text) of the pieces of every text, when cut as the sets of its ``band`` are."""
-    largest = np.ceil((100 / PERCENT) ** (band + 1))
+    largest = 2.0 ** (band + 1)
     apart = np.floor(2 * largest * (100 - PERCENT) / (100 + PERCENT)).astype(np.uint64)
     whole = largest <= PIECES
     piece = np.where(whole[owner], grams, grams % (apart + np.uint64(1))[owner])
@@ -120,7 +120,10 @@ def _sketched(documents: DataFrame) -> DataFrame:
                 owner = np.repeat(np.arange(texts), size)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams ^ np.uint64(77)))])
                 same = mix(sums[bounds[1:]] - sums[bounds[:-1]] + size.astype(np.uint64))
-                own, next_up = (_pieces(grams, owner, _band(size) + up) for up in (0, 1))
+                band = _band(size)
+                reaches = (_band(100 * size // PERCENT) > band)[owner]
+                own = _pieces(grams, owner, band)
+                next_up = _pieces(grams[reaches], owner[reaches], band + 1)
                 keys, of = (np.concatenate(x) for x in zip(own, next_up, strict=True))
                 order = np.argsort(of, kind="stable")
                 ends = np.searchsorted(of[order], np.arange(texts + 1))
