@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from sitepulse.llm.components import connected_components
 from sitepulse.llm.staging import staged
@@ -29,8 +30,9 @@ PERCENT = 75
 
 #: Pieces used of each document.  Sets up to this size have a piece for every
 #: shingle.  Of larger ones, two that just link agree in each piece with a
-#: chance of over a third, so that they miss each other once in 10**8 times.
-PIECES = 40
+#: chance of over a third, so once in 10**6 times in fewer than ``AGREED``.
+PIECES = 64
+AGREED = 6
 
 #: 64-bit words of the bit sketch.
 SKETCH = 8
@@ -75,7 +77,8 @@ def _pieces(grams: np.ndarray, owner: np.ndarray, band: np.ndarray) -> tuple[np.
     largest = 2.0 ** (band + 1)
     apart = np.floor(2 * largest * (100 - PERCENT) / (100 + PERCENT)).astype(np.uint64)
     whole = largest <= PIECES
-    piece = np.where(whole[owner], grams, grams % (apart + np.uint64(1))[owner])
+    pieces = np.maximum(apart + np.uint64(1), np.uint64(PIECES))
+    piece = np.where(whole[owner], grams, grams % pieces[owner])
     used = whole[owner] | (piece < PIECES)
     piece, own, gram = piece[used], owner[used], grams[used]
     order = np.lexsort((piece, own))
@@ -100,6 +103,7 @@ _SET = T.StructType(
         T.StructField("same", T.LongType()),
         T.StructField("sketch", T.ArrayType(T.LongType())),
         T.StructField("pieces", T.ArrayType(T.LongType())),
+        T.StructField("larger", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -108,8 +112,12 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def _by_text(keys: np.ndarray, owner: np.ndarray, texts: int) -> pa.Array:
+    return _lists(keys, np.searchsorted(owner, np.arange(texts + 1)))
+
+
 def _sketched(documents: DataFrame) -> DataFrame:
-    """Per document: set size, a hash of the whole set, bit sketch and pieces."""
+    """Per document: set size, a hash of the whole set, bit sketch, pieces, and those in the next band."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,11 +130,8 @@ def _sketched(documents: DataFrame) -> DataFrame:
                 same = mix(sums[bounds[1:]] - sums[bounds[:-1]] + size.astype(np.uint64))
                 band = _band(size)
                 reaches = (_band(100 * size // PERCENT) > band)[owner]
-                own = _pieces(grams, owner, band)
-                next_up = _pieces(grams[reaches], owner[reaches], band + 1)
-                keys, of = (np.concatenate(x) for x in zip(own, next_up, strict=True))
-                order = np.argsort(of, kind="stable")
-                ends = np.searchsorted(of[order], np.arange(texts + 1))
+                pieces = _by_text(*_pieces(grams, owner, band), texts)
+                larger = _by_text(*_pieces(grams[reaches], owner[reaches], band + 1), texts)
                 bits = _sketch(grams, owner, texts)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -134,7 +139,8 @@ def _sketched(documents: DataFrame) -> DataFrame:
                         pa.array(size),
                         pa.array(same.view(np.int64)),
                         _lists(bits.ravel(), np.arange(texts + 1) * SKETCH),
-                        _lists(keys[order], ends),
+                        pieces,
+                        larger,
                     ],
                     names=["doc_id", *_SET.names],
                 )
@@ -179,9 +185,29 @@ def _links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def _shared_pieces(sets: DataFrame) -> DataFrame:
+    """(piece, doc_id, leader, size, needed) of all pieces that several documents have.
+
+    Documents that link agree in several pieces.  So a document that shares
+    fewer needs no comparison, and the others can do without their most common
+    pieces, as many as leave every linked pair one in common.
+    """
+
+    def rows(pieces: str, whole_below: int) -> DataFrame:
+        agreed = F.when(F.col("n") < whole_below, F.ceil(F.col("n") * PERCENT / 100)).otherwise(AGREED)
+        return sets.select("doc_id", agreed.alias("agreed"), F.explode(pieces).alias("piece"), F.lit(pieces).alias("band"))
+
+    dealt = rows("pieces", PIECES).unionByName(rows("larger", PIECES // 2))
+    met = dealt.groupBy("piece").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size")).where("size > 1")
+    common_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("size"), "piece")
+    shared = staged(dealt.join(met, "piece"), "met-pieces")
+    needed = F.row_number().over(common_first) >= F.col("agreed")
+    return shared.select("piece", "doc_id", "leader", "size", needed.alias("needed"))
+
+
 def _led_pairs(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """Each document with the first document of every piece it shares."""
-    met = shared.where("doc_id <> leader").select(F.col("doc_id").alias("b"), F.col("leader").alias("a")).distinct()
+    met = shared.where("needed and doc_id <> leader").select(F.col("doc_id").alias("b"), F.col("leader").alias("a")).distinct()
     return (
         met.join(sets.alias("x"), F.col("a") == F.col("x.doc_id"))
         .join(sets.alias("y"), F.col("b") == F.col("y.doc_id"))
@@ -207,14 +233,16 @@ def _rest_pairs(shared: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFra
     """Pairs that share a piece, may link, and are not yet in one component.
 
     A piece shared by more than ``CROWD`` documents, such as one inside a common
-    passage, is split by the other pieces of its documents: alike documents
-    share many.  What stays crowded after three splits is paired in full.
+    passage, is split by the more common pieces of its documents, since alike
+    ones share at least three.  What stays crowded is paired in full.
     """
     found = None
-    rows = shared.select("piece", "doc_id")
-    for splits in range(4):
+    rows = shared.where("needed").select("piece", "doc_id", "size", F.col("piece").alias("last"))
+    other = shared.select("doc_id", F.col("piece").alias("other"), F.col("size").alias("other_size"))
+    commoner = (F.col("other_size") > F.col("size")) | ((F.col("other_size") == F.col("size")) & (F.col("other") < F.col("last")))
+    for splits in range(3):
         rows = staged(_mixed(rows, parts), "crowds")
-        ready = rows if splits == 3 else rows.where(F.col("crowd") <= CROWD)
+        ready = rows if splits == 2 else rows.where(F.col("crowd") <= CROWD)
         known = staged(ready.join(sets.select("doc_id", "n", "sketch"), "doc_id"), "crowds")
         x, y = known.alias("x"), known.alias("y")
         meets = (F.col("x.piece") == F.col("y.piece")) & (F.col("x.doc_id") < F.col("y.doc_id"))
@@ -223,10 +251,11 @@ def _rest_pairs(shared: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFra
         )
         found = pairs if found is None else found.unionByName(pairs)
         crowded = rows.where(F.col("crowd") > CROWD)
-        if splits == 3 or crowded.isEmpty():
+        if splits == 2 or crowded.isEmpty():
             break
-        more = crowded.join(shared.select("doc_id", F.col("piece").alias("other")), "doc_id").where("other <> piece")
-        rows = more.select(F.xxhash64("piece", "other").alias("piece"), "doc_id")
+        rows = crowded.join(other, "doc_id").where(commoner).select(
+            F.xxhash64("piece", "other").alias("piece"), "doc_id", F.col("other_size").alias("size"), F.col("other").alias("last")
+        )
     return found
 
 
@@ -241,9 +270,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     first = sets.where("n > 0").groupBy("same", "n").agg(F.min("doc_id").alias("first"))
     same = staged(sets.select("doc_id", "n", "same").join(first, ["same", "n"], "left"), "same-sets")
     single = staged(sets.join(first, [sets.same == first.same, sets.doc_id == first["first"]], "left_semi").drop("same").dropDuplicates(["doc_id"]), "single-sets")
-    rows = single.select(F.explode("pieces").alias("piece"), "doc_id")
-    leaders = rows.groupBy("piece").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    shared = staged(rows.join(leaders.select("piece", "leader"), "piece"), "shared-pieces")
+    shared = staged(_shared_pieces(single), "shared-pieces")
     links = staged(_links(_led_pairs(shared, single), documents), "links")
     parts = staged(connected_components(links), "components")
     more = staged(_links(_rest_pairs(shared, single, parts), documents), "links")
