@@ -37,8 +37,9 @@ AGREED = 6
 #: 64-bit words of the bit sketch.
 SKETCH = 8
 
-#: Documents that may share a piece before it is split by a second piece.
-CROWD = 100
+#: Documents of other components that a document may meet in a piece, on average,
+#: before the piece is split by a second one.
+CROWD = 200
 
 
 def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -217,23 +218,21 @@ def _led_pairs(shared: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _mixed(rows: DataFrame, parts: DataFrame) -> DataFrame:
-    """Rows (piece, doc_id) of the pieces that hold several components, with how many documents."""
+    """Rows of the pieces that hold several components, with how many others a document meets."""
     named = rows.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
-    crowds = (
-        named.groupBy("piece")
-        .agg(F.count("*").alias("crowd"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low <> high")
-    )
-    return named.join(crowds.select("piece", "crowd"), "piece")
+    own = named.groupBy("piece", "component").agg(F.count("*").alias("own"))
+    all_own = F.sum("own")
+    others = own.groupBy("piece").agg((all_own - F.sum(F.col("own") * F.col("own")) / all_own).alias("crowd"))
+    return named.join(others.where("crowd > 0"), "piece")
 
 
 def _rest_pairs(shared: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFrame:
     """Pairs that share a piece, may link, and are not yet in one component.
 
-    A piece shared by more than ``CROWD`` documents, such as one inside a common
-    passage, is split by the more common pieces of its documents, since alike
+    A piece in which many components meet, such as one inside a common passage,
+    is split by the more common pieces of its documents, since alike
     ones share at least three.  What stays crowded is paired in full.
     """
     found = None
