@@ -132,10 +132,10 @@ def find_items(block: Block, items: Items, window: int = 10) -> Hits:
         found.append(item[j[inside]])
     start, end, item = np.concatenate(starts), np.concatenate(ends), np.concatenate(found)
     depth = np.cumsum(np.bincount(start, minlength=len(hashes) + 1) - np.bincount(end, minlength=len(hashes) + 1))
-    inside = np.zeros(len(hashes) + 2, dtype=np.int8)
-    inside[1:] = depth > 0
-    turns = np.diff(inside)
-    first, last = np.flatnonzero(turns > 0), np.flatnonzero(turns < 0)
+    inside = depth[:-1] > 0
+    goes_on = np.zeros(len(hashes) + 1, dtype=bool)
+    goes_on[1:-1] = inside[1:] & inside[:-1] & (owner[1:] == owner[:-1])
+    first, last = np.flatnonzero(inside & ~goes_on[:-1]), np.flatnonzero(inside & ~goes_on[1:]) + 1
     listed: list[list[str]] = [[] for _ in range(texts)]
     for pair in np.unique(owner[start] * len(items.ids) + item) if len(start) else ():
         name = items.ids[int(pair) % len(items.ids)]

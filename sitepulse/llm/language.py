@@ -216,7 +216,9 @@ def keep_identified(documents: DataFrame, min_score: float = 0.0) -> DataFrame:
     samples = fit_language_samples(documents)
     if not samples:
         return documents
-    judged = identify_language(documents.withColumnsRenamed({c: f"in_{c}" for c in documents.columns}), samples, "in_text")
+    names = {c: f"column_{i}" for i, c in enumerate(documents.columns)}
+    plain = documents.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()])
+    judged = identify_language(plain, samples, names["text"])
     return judged.where((F.col("lang_pred") != "und") & (F.col("score") >= min_score)).select(
-        *[F.col(f"`in_{c}`").alias(c) for c in documents.columns]
+        *[F.col(n).alias(c) for c, n in names.items()]
     )

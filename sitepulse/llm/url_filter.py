@@ -76,29 +76,23 @@ def template_verdicts(
     Labels are ``block``, ``allow`` or null.  A branch that differs from the
     rest of its host by less than ``min_difference`` standard errors merges
     into the host's general branch.  The share of blocked urls is smoothed
-    towards the host's and the host's towards the share of all urls.  A host
-    without any label follows the same template on the other hosts.
+    towards the host's and the host's towards a half.  A host without any label
+    follows the same template on the other hosts.
     """
     blocked = F.count(F.when(F.col("label") == "block", 1))
     branches = staged(
         urls.groupBy("host", "template").agg(F.count("label").alias("known"), blocked.alias("blocked")), "url-branches"
     )
-    overall = branches.agg(F.sum("known").alias("all_known"), F.sum("blocked").alias("all_blocked"))
-    base = (F.col("all_blocked") + 1) / (F.col("all_known") + 2)
+    even = smoothing / 2
     hosts = (
         branches.groupBy("host")
         .agg(F.sum("known").alias("host_known"), F.sum("blocked").alias("host_blocked"))
-        .join(overall)
-        .select(
-            "host", "host_known", "host_blocked",
-            ((F.col("host_blocked") + smoothing * base) / (F.col("host_known") + smoothing)).alias("host_share"),
-        )
+        .withColumn("host_share", (F.col("host_blocked") + even) / (F.col("host_known") + smoothing))
     )
     elsewhere = (
         branches.groupBy("template")
         .agg(F.sum("known").alias("like_known"), F.sum("blocked").alias("like_blocked"))
-        .join(overall)
-        .select("template", ((F.col("like_blocked") + smoothing * base) / (F.col("like_known") + smoothing)).alias("like_share"))
+        .select("template", ((F.col("like_blocked") + even) / (F.col("like_known") + smoothing)).alias("like_share"))
     )
     other = F.col("host_known") - F.col("known")
     gap = F.col("blocked") / F.col("known") - (F.col("host_blocked") - F.col("blocked")) / other
