@@ -37,10 +37,6 @@ AGREED = 6
 #: 64-bit words of the bit sketch.
 SKETCH = 8
 
-#: Documents of other components that a document may meet in a piece, on average,
-#: before the piece is split by a second one.
-CROWD = 200
-
 
 def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, and their bounds per text.
@@ -187,7 +183,7 @@ def _links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _shared_pieces(sets: DataFrame) -> DataFrame:
-    """(piece, doc_id, leader, size, needed) of all pieces that several documents have.
+    """(piece, doc_id, leader, needed) of all pieces that several documents have.
 
     Documents that link agree in several pieces.  So a document that shares
     fewer needs no comparison, and the others can do without their most common
@@ -203,7 +199,7 @@ def _shared_pieces(sets: DataFrame) -> DataFrame:
     common_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("size"), "piece")
     shared = staged(dealt.join(met, "piece"), "met-pieces")
     needed = F.row_number().over(common_first) >= F.col("agreed")
-    return shared.select("piece", "doc_id", "leader", "size", needed.alias("needed"))
+    return shared.select("piece", "doc_id", "leader", needed.alias("needed"))
 
 
 def _led_pairs(shared: DataFrame, sets: DataFrame) -> DataFrame:
@@ -217,45 +213,22 @@ def _led_pairs(shared: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _mixed(rows: DataFrame, parts: DataFrame) -> DataFrame:
-    """Rows of the pieces that hold several components, with how many others a document meets."""
-    named = rows.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    own = named.groupBy("piece", "component").agg(F.count("*").alias("own"))
-    all_own = F.sum("own")
-    others = own.groupBy("piece").agg((all_own - F.sum(F.col("own") * F.col("own")) / all_own).alias("crowd"))
-    return named.join(others.where("crowd > 0"), "piece")
-
-
 def _rest_pairs(shared: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFrame:
-    """Pairs that share a piece, may link, and are not yet in one component.
+    """Pairs that share a needed piece, may link, and are not yet in one component.
 
-    A piece in which many components meet, such as one inside a common passage,
-    is split by the more common pieces of its documents, since alike
-    ones share at least three.  What stays crowded is paired in full.
+    Only pieces in which several components meet are left, so a large group of
+    copies costs nothing here, and the bit sketches part most other documents.
     """
-    found = None
-    rows = shared.where("needed").select("piece", "doc_id", "size", F.col("piece").alias("last"))
-    other = shared.select("doc_id", F.col("piece").alias("other"), F.col("size").alias("other_size"))
-    commoner = (F.col("other_size") > F.col("size")) | ((F.col("other_size") == F.col("size")) & (F.col("other") < F.col("last")))
-    for splits in range(3):
-        rows = staged(_mixed(rows, parts), "crowds")
-        ready = rows if splits == 2 else rows.where(F.col("crowd") <= CROWD)
-        known = staged(ready.join(sets.select("doc_id", "n", "sketch"), "doc_id"), "crowds")
-        x, y = known.alias("x"), known.alias("y")
-        meets = (F.col("x.piece") == F.col("y.piece")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-        pairs = x.join(y, meets & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y")).select(
-            F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
-        )
-        found = pairs if found is None else found.unionByName(pairs)
-        crowded = rows.where(F.col("crowd") > CROWD)
-        if splits == 2 or crowded.isEmpty():
-            break
-        rows = crowded.join(other, "doc_id").where(commoner).select(
-            F.xxhash64("piece", "other").alias("piece"), "doc_id", F.col("other_size").alias("size"), F.col("other").alias("last")
-        )
-    return found
+    named = shared.where("needed").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    named = staged(named.select("piece", "doc_id", F.coalesce("component", "doc_id").alias("component")), "named-pieces")
+    met = named.groupBy("piece").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    known = named.join(met.select("piece"), "piece").join(sets.select("doc_id", "n", "sketch"), "doc_id")
+    known = staged(known, "mixed-pieces")
+    x, y = known.alias("x"), known.alias("y")
+    meets = (F.col("x.piece") == F.col("y.piece")) & (F.col("x.doc_id") < F.col("y.doc_id"))
+    return x.join(y, meets & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y")).select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
+    )
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:

@@ -91,9 +91,7 @@ def test_crowded_anchors_are_compared_string_by_string(docs, monkeypatch):
     assert sorted(map(tuple, repeated_text.without_repeated_text(docs, digest=True).collect())) == want
 
 
-@pytest.mark.parametrize("crowd", [200, 0])
-def test_near_duplicates_are_all_linked(docs, monkeypatch, crowd):
-    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+def test_near_duplicates_are_all_linked(docs):
     sets = []
     for text in TEXTS:
         w = re.findall(r"[^\x20\x09-\x0D]+", _lower(text))
