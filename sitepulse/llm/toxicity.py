@@ -65,11 +65,12 @@ def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         own = [np.repeat(rows, np.diff(b)) << BUCKET_BITS | g for g, b in _ngrams(block)]
         key, count = np.unique(np.concatenate(own), return_counts=True)
         keys.append(key)
-        size.append(count)
+        size.append(count.astype(np.float32))
         done += len(rows)
-    key, count = np.concatenate(keys), np.concatenate(size).astype(float)
-    row = key >> BUCKET_BITS
-    return row, key & ((1 << BUCKET_BITS) - 1), count / np.bincount(row, weights=count)[row]
+    key, count = np.concatenate(keys), np.concatenate(size)
+    row = (key >> BUCKET_BITS).astype(np.int32)
+    whole = np.bincount(row, weights=count).astype(np.float32)
+    return row, (key & ((1 << BUCKET_BITS) - 1)).astype(np.int32), count / whole[row]
 
 
 def train_toxicity(
@@ -87,12 +88,13 @@ def train_toxicity(
     if len(set(labels)) < 2 or not any(any(c.isalpha() for c in t) for t in texts):
         return ToxicityModel(np.zeros(size, np.float32), start)
     row, bucket, share = _bags(texts)
-    used, column = np.unique(bucket, return_inverse=True)
-    in_texts = np.bincount(column)
-    common = in_texts >= min_texts
-    row, column, share = row[common[column]], column[common[column]], share[common[column]]
+    common = (np.bincount(bucket, minlength=size) >= min_texts)[bucket]
+    row, share = row[common], share[common]
+    used, column = np.unique(bucket[common], return_inverse=True)
+    column = column.astype(np.int32)
+    in_texts = np.bincount(column, minlength=len(used))
     rarity = np.sqrt(np.log(1 + len(y) / np.maximum(in_texts, 1)))
-    share = share * rarity[column] * 100
+    share = share * (rarity * 100).astype(np.float32)[column]
     random = np.random.default_rng(seed)
     params = [random.normal(0, 0.01, (len(used), dims)), random.normal(0, 1, dims), np.array([start])]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
@@ -110,7 +112,7 @@ def train_toxicity(
             p -= rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
     embedding, soft, offset = params
     weights = np.zeros(size, dtype=np.float32)
-    weights[used] = embedding @ soft * rarity * 100 * common
+    weights[used] = embedding @ soft * rarity * 100
     return ToxicityModel(weights, float(offset[0]))
 
 
@@ -141,7 +143,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return rows.mapInArrow(score, T.StructType([rows.schema["doc_id"], T.StructField("score", T.DoubleType())]))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_docs: int = 6000, max_chars: int = 20_000) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_docs: int = 4000, max_chars: int = 4000) -> ToxicityModel:
     """Train on at most ``max_docs`` labelled documents of at most ``max_chars`` characters.
 
     The sample is chosen by a hash of the document id.  Labels other than 0 and
