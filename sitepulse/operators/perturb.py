@@ -73,8 +73,8 @@ def inject_defects(
     counts = df.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(b_ok).alias("nb"), F.count_if(s_ok).alias("ns")
     )
-    p_b = F.least(F.lit(1.0), F.lit(battery_rate) * counts.select(F.col("n") / F.col("nb")).scalar())
-    p_s = F.least(F.lit(1.0), F.lit(signal_rate) * counts.select(F.col("n") / F.col("ns")).scalar())
+    p_b = F.least(F.lit(1.0), F.lit(battery_rate) * counts.select(F.coalesce(F.try_divide(F.col("n"), F.col("nb")), F.lit(0.0))).scalar())
+    p_s = F.least(F.lit(1.0), F.lit(signal_rate) * counts.select(F.coalesce(F.try_divide(F.col("n"), F.col("ns")), F.lit(0.0))).scalar())
     u_b = uniform(df, seed, "battery")
     u_s = uniform(df, seed, "signal")
     pick = F.pmod(row_hash(df, seed, "sentinel"), F.lit(len(sentinels)))

@@ -165,12 +165,15 @@ def gold_view_sql(db: str) -> dict[str, str]:
 
 def external_tables(spark: SparkSession, db: str, silver_root: str) -> None:
     """Create ``db`` and the three silver tables as external Parquet tables
-    over ``silver_root``, without the load stamp, if they do not exist."""
+    over ``silver_root``, without the load stamp.  Tables that exist are moved
+    to this folder, so the latest refresh shows."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     for name in SILVER_NAMES:
         cols = schemas.ddl(schemas.without_stamp(schemas.SILVER_SCHEMAS[name]))
         location = table_path(silver_root, name)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} ({cols}) USING parquet LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {db}.{name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(f"{db}.{name}")
 
 
 def gold_view_catalog(spark: SparkSession, db: str) -> list[str]:
