@@ -39,6 +39,19 @@ def silver_tables(spark: SparkSession, source_dir: str, at: str | None = None) -
     )
 
 
+def unfilled_tables(spark: SparkSession, source_dir: str) -> SilverTables:
+    """The silver tables for jobs that use no battery levels: without the
+    median fill, the event feed is read and deduplicated only once."""
+    raw = read_raw_tables(spark, source_dir)
+    at = silver.utc_stamp()
+    devices = silver.silver_devices(raw.devices, at)
+    return SilverTables(
+        sites=silver.silver_sites(raw.sites, at),
+        devices=devices,
+        events=silver.silver_events_unfilled(raw.events, devices),
+    )
+
+
 def checkpointed_silver(spark: SparkSession, source_dir: str) -> SilverTables:
     """Silver tables for jobs that compute several results from them: the
     events are cleaned once and written as Parquet under the session's
@@ -92,7 +105,8 @@ def site_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def site_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.site_baseline(site_daily_kpis(spark, source_dir))
+    s = unfilled_tables(spark, source_dir)
+    return gold.site_baseline(gold.site_daily_kpis(s.events, s.sites))
 
 
 def latest_day_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,31 +122,32 @@ def hourly_health_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def region_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
+    s = unfilled_tables(spark, source_dir)
     return gold.region_daily_kpis(s.events, s.sites)
 
 
 def anomaly_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.anomaly_history(site_daily_kpis(spark, source_dir))
+    s = unfilled_tables(spark, source_dir)
+    return gold.anomaly_history(gold.site_daily_kpis(s.events, s.sites))
 
 
 def site_signal_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.site_signal_coverage(silver_tables(spark, source_dir).events)
+    return gold.site_signal_coverage(unfilled_tables(spark, source_dir).events)
 
 
 # -- dashboard --------------------------------------------------------------
 
 def kpi_cards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_cards(silver_tables(spark, source_dir).events)
+    return dashboard.kpi_cards(unfilled_tables(spark, source_dir).events)
 
 
 def top_alert_devices(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
+    s = unfilled_tables(spark, source_dir)
     return dashboard.top_alert_devices(s.events, s.devices)
 
 
 def daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
+    s = unfilled_tables(spark, source_dir)
     return dashboard.daily_trend(s.events, s.sites)
 
 
@@ -147,7 +162,7 @@ def battery_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def alert_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.alert_breakdown(silver_tables(spark, source_dir).events)
+    return dashboard.alert_breakdown(unfilled_tables(spark, source_dir).events)
 
 
 def top_sites(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,22 +187,22 @@ def bi_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- fleet ------------------------------------------------------------------
 
 def device_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
+    s = unfilled_tables(spark, source_dir)
     return fleet.device_last_seen(s.events, s.devices)
 
 
 def silent_devices(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
+    s = unfilled_tables(spark, source_dir)
     return fleet.silent_devices(s.events, s.devices)
 
 
 def inactive_device_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
+    s = unfilled_tables(spark, source_dir)
     return fleet.inactive_device_activity(s.events, s.devices)
 
 
 def device_anomalies_24h(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fleet.device_anomalies_24h(silver_tables(spark, source_dir).events)
+    return fleet.device_anomalies_24h(unfilled_tables(spark, source_dir).events)
 
 
 def device_battery_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,12 +214,12 @@ def device_reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def firmware_alert_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
+    s = unfilled_tables(spark, source_dir)
     return fleet.firmware_alert_rates(s.events, s.devices)
 
 
 def hourly_alert_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fleet.hourly_alert_profile(silver_tables(spark, source_dir).events)
+    return fleet.hourly_alert_profile(unfilled_tables(spark, source_dir).events)
 
 
 # -- quality ----------------------------------------------------------------
@@ -220,17 +235,17 @@ def raw_events_from_non_active(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
+    s = unfilled_tables(spark, source_dir)
     return quality.orphan_references(s.events, s.sites, s.devices)
 
 
 def device_site_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
+    s = unfilled_tables(spark, source_dir)
     return quality.device_site_mismatch(s.events, s.devices)
 
 
 def conflicting_event_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.conflicting_event_ids(silver_tables(spark, source_dir).events)
+    return quality.conflicting_event_ids(unfilled_tables(spark, source_dir).events)
 
 
 def silver_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -276,7 +291,7 @@ def inject_reading_defects(spark: SparkSession, source_dir: str, seed: int = 42)
 
 def approx_unique_devices_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct devices per (date, site), within about 1%."""
-    events = silver_tables(spark, source_dir).events
+    events = unfilled_tables(spark, source_dir).events
     return events.groupBy(F.to_date("event_ts").alias("date"), "site_id").agg(
         approx.approx_distinct("device_id").alias("approx_unique_devices")
     )
@@ -295,7 +310,7 @@ def approx_battery_impute(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reading_quantiles_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of temperature and signal per site."""
-    events = silver_tables(spark, source_dir).events
+    events = unfilled_tables(spark, source_dir).events
     probs = (0.05, 0.5, 0.95)
     agg = events.groupBy("site_id").agg(
         F.count("temperature_c").alias("n_temperature"),
@@ -312,7 +327,7 @@ def reading_quantiles_by_site(spark: SparkSession, source_dir: str) -> DataFrame
 
 def approx_top_alert_devices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to 20 devices with the most alerts from mergeable Misra-Gries summaries."""
-    events = silver_tables(spark, source_dir).events
+    events = unfilled_tables(spark, source_dir).events
     alerts = events.where(F.coalesce(F.col("alert_flag"), F.lit(False)))
     top = approx.heavy_hitters(alerts, "device_id", k=2000, top=20)
     return top.withColumnRenamed("approx_count", "approx_alert_count")
