@@ -406,7 +406,7 @@ def daily_batch_run(spark: SparkSession, source_dir: str, out_root: str | None =
 # -- incremental upkeep -----------------------------------------------------
 
 def silver_devices_upsert(spark: SparkSession, source_dir: str, out_root: str | None = None,
-                          lines_per_batch: int = 50) -> DataFrame:
+                          lines_per_batch: int = 1_000_000) -> DataFrame:
     """Apply the device register in src_line batches as upserts."""
     ledger = incremental.BatchLedger(spark, out_root or new_run_root(spark, "devices_upsert"))
     incremental.run_device_batches(ledger, read_raw_tables(spark, source_dir).devices, lines_per_batch)
@@ -421,7 +421,9 @@ def silver_events_merge(spark: SparkSession, source_dir: str, out_root: str | No
     raw = read_raw_tables(spark, source_dir)
     ledger = incremental.BatchLedger(spark, out_root or new_run_root(spark, "events_merge"))
     incremental.run_event_batches(ledger, raw.events, batch_days)
-    return incremental.merged_silver_events(ledger, silver.silver_devices(raw.devices))
+    merged = incremental.merged_silver_events(ledger, silver.silver_devices(raw.devices))
+    incremental.store_table(merged, ledger.path("silver_sensor_events"))
+    return spark.read.schema(merged.schema).parquet(ledger.path("silver_sensor_events"))
 
 
 def site_daily_kpis_incremental(spark: SparkSession, source_dir: str, out_root: str | None = None,
@@ -430,26 +432,23 @@ def site_daily_kpis_incremental(spark: SparkSession, source_dir: str, out_root:
     raw = read_raw_tables(spark, source_dir)
     ledger = incremental.BatchLedger(spark, out_root or new_run_root(spark, "daily_incremental"))
     sites = silver.silver_sites(raw.sites)
-    tagged = incremental.event_batches(raw.events, batch_days)
-    ids = sorted(r._batch for r in tagged.select("_batch").distinct().collect())
-    for b in ids:
-        incremental.fold_event_batch(ledger, tagged.where(F.col("_batch") == b).drop("_batch"), b)
+
+    def store() -> None:
         incremental.store_table(incremental.incremental_daily_kpis(ledger, sites), ledger.path("site_daily_kpis"))
+
+    incremental.run_event_batches(ledger, raw.events, batch_days, after_batch=store)
+    # Once more, in case the last run stopped between a batch and its table.
+    store()
     return spark.read.parquet(ledger.path("site_daily_kpis"))
 
 
 # -- streaming --------------------------------------------------------------
 
 def _streamed(spark: SparkSession, source_dir: str, out_root: str | None):
-    """Land the feed in arrival order, then stream it through the cleaning
-    state; returns the state ledger after all landed files are processed."""
-    root = out_root or new_run_root(spark, "stream")
-    landing.land_event_feed(read_raw_tables(spark, source_dir).events, f"{root}/landing/sensor_events",
-                            window_hours=96)
-    ledger = stream_events.run_event_stream(spark, f"{root}/landing/sensor_events", f"{root}/state",
-                                            max_files_per_trigger=4)
-    stream_events.close_hours(ledger)
-    return ledger
+    """Land the part of the feed that has not landed yet and stream it through
+    the cleaning state; returns the state ledger."""
+    return stream_events.stream_feed(read_raw_tables(spark, source_dir).events,
+                                     out_root or new_run_root(spark, "stream"))
 
 
 def stream_silver_events(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:

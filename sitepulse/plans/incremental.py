@@ -15,20 +15,22 @@ batch id:
   recomputed when the fill values move.
 - ``daily_devices``: distinct (date, site_id, device_id) triples.
 
-A batch writes its partitions with dynamic partition overwrite and then a
-commit record naming its batch id and landed files.  Readers only look at
-committed batch ids, so a stop between the two leaves nothing visible; the
-redo overwrites the unfinished partitions, and a committed batch is skipped
-when replayed.  The stored tables are rebuilt from the state tables, whose
+A batch writes its own folder of each state table and then a commit record
+with its batch id.  Readers only look at committed batch ids, so a stop between
+the two leaves nothing visible; the redo replaces the unfinished folders, and a
+committed batch is skipped when replayed.  A batch id is a hash of the batch's
+rows: a window that has gained rows since the last run is a new batch, of which
+only the readings not yet accepted count.  The stored tables are rebuilt from the state tables, whose
 size depends on sites, devices, days and distinct readings values, never on
 a scan of all events.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructType
 
 from sitepulse import rules
 from sitepulse.functions import scaled_long
@@ -36,20 +38,15 @@ from sitepulse.functions.numeric import round_div
 from sitepulse.operators import clean
 from sitepulse.plans import silver
 from sitepulse.plans.gold import DAILY_COLUMNS
-from sitepulse.schemas import LOAD_STAMP, READING_COLUMNS, SILVER_EVENT_COLUMNS
+from sitepulse.schemas import LOAD_STAMP, RAW_SENSOR_EVENTS, READING_COLUMNS, SILVER_EVENT_COLUMNS
 from sitepulse.sources import sinks
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
     """Replace batch ``batch_id``'s partitions of the table at ``path``
     (further partitioned by ``by``), leaving other batches untouched."""
-    (
-        df.withColumn("batch", F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch", *by)
-        .parquet(path)
-    )
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(
+        f"{path}/batch={int(batch_id)}")
 
 
 def reading_day(ts: str = "event_ts"):
@@ -79,28 +76,27 @@ class BatchLedger:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    COMMITS_SCHEMA = "batch_id long, files array<string>, rows long, batch long"
+    COMMITS_SCHEMA = "batch_id long, rows long, batch long"
 
     def committed(self) -> list[int]:
         """Ids of committed batches (read with a declared schema, so no job
         is spent inferring it)."""
-        try:
-            df = self.spark.read.schema(self.COMMITS_SCHEMA).parquet(self.path("_commits"))
-            return sorted(r.batch_id for r in df.select("batch_id").distinct().collect())
-        except Exception:
-            return []
-
-    def commit(self, batch_id: int, files: Sequence[str], rows: int) -> None:
-        rec = self.spark.createDataFrame([(int(batch_id), list(files), int(rows))],
-                                         "batch_id long, files array<string>, rows long")
-        write_batch(rec, self.path("_commits"), batch_id)
-
-    def read(self, name: str, ids: list[int] | None = None) -> DataFrame:
+        df = sinks.read_if_written(self.spark, self.path("_commits"), self.COMMITS_SCHEMA)
+        return [] if df is None else sorted(r.batch_id for r in df.select("batch_id").distinct().collect())
+
+    def commit(self, batch_id: int, rows: int) -> None:
+        write_batch(self.spark.createDataFrame([(int(batch_id), int(rows))], "batch_id long, rows long"),
+                    self.path("_commits"), batch_id)
+
+    def read(self, name: str, ids: list[int] | None = None, schema: StructType | None = None) -> DataFrame:
         """A state table restricted to committed batches (``ids`` when the
-        caller already has them)."""
+        caller already has them).  Tables that may hold no file yet, as all
+        batches were empty, need their ``schema``."""
         ids = self.committed() if ids is None else ids
-        df = self.spark.read.parquet(self.path(name))
-        return df.where(F.col("batch").isin(ids)).drop("batch")
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(StructType([*schema.fields]).add("batch", LongType()))
+        return reader.parquet(self.path(name)).where(F.col("batch").isin(ids)).drop("batch")
 
 
 # -- events -------------------------------------------------------------------
@@ -113,17 +109,26 @@ def _accepted_rows(raw_batch: DataFrame) -> DataFrame:
     )
 
 
+def _dated(raw: DataFrame) -> DataFrame:
+    return _accepted_rows(raw).withColumn("_day", reading_day())
+
+
+def _accepted(ledger: BatchLedger, ids: list[int]) -> DataFrame:
+    """Accepted readings of the given batches, with their day."""
+    nothing = ledger.spark.createDataFrame([], RAW_SENSOR_EVENTS)
+    return ledger.read("accepted", ids, _dated(nothing).schema)
+
+
 def fold_event_batch(ledger: BatchLedger, raw_batch: DataFrame, batch_id: int) -> None:
     """Fold one batch of raw events into the state tables and commit it."""
     ids = ledger.committed()
     if batch_id in ids:
         return
-    new = _accepted_rows(raw_batch).withColumn("_day", reading_day())
+    new = _dated(raw_batch)
     if ids:
-        new = anti_join_seen(new, ledger.read("accepted", ids).select("_day", *READING_COLUMNS))
+        new = anti_join_seen(new, _accepted(ledger, ids).select("_day", *READING_COLUMNS))
     write_batch(new, ledger.path("accepted"), batch_id, by=("_day",))
-    delta = (ledger.spark.read.parquet(ledger.path("accepted")).where(F.col("batch") == batch_id)
-             .drop("batch", "_day"))
+    delta = _accepted(ledger, [batch_id]).drop("_day")
     write_batch(delta.groupBy("site_id", "battery_pct").agg(F.count(F.lit(1)).alias("_n")),
                  ledger.path("battery_hist"), batch_id)
     write_batch(_daily_parts(delta), ledger.path("daily_parts"), batch_id)
@@ -131,8 +136,8 @@ def fold_event_batch(ledger: BatchLedger, raw_batch: DataFrame, batch_id: int) -
         delta.select(F.to_date("event_ts").alias("date"), "site_id", "device_id").distinct(),
         ledger.path("daily_devices"), batch_id,
     )
-    files = [r.src_file for r in raw_batch.select("src_file").distinct().collect()]
-    ledger.commit(batch_id, files, delta.count())
+    write_batch(raw_batch.select("src_file").distinct(), ledger.path("landed_files"), batch_id)
+    ledger.commit(batch_id, delta.count())
 
 
 def _daily_parts(rows: DataFrame) -> DataFrame:
@@ -165,7 +170,7 @@ def merged_silver_events(ledger: BatchLedger, silver_devices_df: DataFrame) -> D
     with batteries filled from the current medians, then finished as in
     ``silver.silver_events`` (no load stamp)."""
     ids = ledger.committed()
-    rows = ledger.read("accepted", ids).drop("_day")
+    rows = _accepted(ledger, ids).drop("_day")
     group_median, fallback = battery_fills(ledger, ids)
     filled = rows.join(group_median, "site_id", "left").withColumn(
         "battery_pct", F.coalesce(F.col("battery_pct"), F.col("_group_median"), fallback)
@@ -217,13 +222,26 @@ def event_batches(raw_events: DataFrame, batch_days: int = 4) -> DataFrame:
     return raw_events.withColumn("_batch", F.floor(day / F.lit(batch_days)).cast("long"))
 
 
-def run_event_batches(ledger: BatchLedger, raw_events: DataFrame, batch_days: int = 4) -> list[int]:
-    """Fold every batch of the raw feed into the ledger, in order."""
+def new_batches(ledger: BatchLedger, tagged: DataFrame) -> list[tuple[int, int]]:
+    """(window, batch id) of the windows whose rows were not folded yet as they are now."""
+    row = F.xxhash64(*[c for c in tagged.columns if c != "_batch"]).cast("decimal(38,0)")
+    marks = tagged.groupBy("_batch").agg(F.count(F.lit(1)).alias("rows"), F.sum(row).cast("string").alias("mark"))
+    found = marks.select("_batch", F.xxhash64("_batch", "rows", "mark").alias("id")).orderBy("_batch").collect()
+    done = set(ledger.committed())
+    return [(r._batch, r.id) for r in found if r.id not in done]
+
+
+def run_event_batches(ledger: BatchLedger, raw_events: DataFrame, batch_days: int = 4,
+                      after_batch: Callable[[], None] = lambda: None) -> None:
+    """Fold the new and the grown windows of the raw feed into the ledger, in
+    order, and call ``after_batch`` after each."""
+    if not ledger.committed():
+        # An empty batch lays down the state tables, so an empty feed has them too.
+        fold_event_batch(ledger, raw_events.where(F.lit(False)), 0)
     tagged = event_batches(raw_events, batch_days)
-    ids = sorted(r._batch for r in tagged.select("_batch").distinct().collect())
-    for b in ids:
-        fold_event_batch(ledger, tagged.where(F.col("_batch") == b).drop("_batch"), b)
-    return ids
+    for window, batch_id in new_batches(ledger, tagged):
+        fold_event_batch(ledger, tagged.where(F.col("_batch") == window).drop("_batch"), batch_id)
+        after_batch()
 
 
 # -- devices ------------------------------------------------------------------
@@ -236,8 +254,7 @@ def fold_device_batch(ledger: BatchLedger, raw_lines: DataFrame, batch_id: int)
         raw_lines.groupBy("device_id").agg(F.max("src_line").alias("src_line")), "device_id"
     )
     write_batch(cleaned, ledger.path("device_lines"), batch_id)
-    ledger.commit(batch_id, [], ledger.spark.read.parquet(ledger.path("device_lines"))
-                  .where(F.col("batch") == batch_id).count())
+    ledger.commit(batch_id, ledger.read("device_lines", [batch_id]).count())
 
 
 def upserted_devices(ledger: BatchLedger) -> DataFrame:
@@ -248,12 +265,13 @@ def upserted_devices(ledger: BatchLedger) -> DataFrame:
         "device_id", "site_id", "device_type", "install_date", "firmware_version", "status")
 
 
-def run_device_batches(ledger: BatchLedger, raw_devices: DataFrame, lines_per_batch: int = 1000) -> list[int]:
+def run_device_batches(ledger: BatchLedger, raw_devices: DataFrame, lines_per_batch: int = 1_000_000) -> None:
+    """Fold the new and the grown line ranges of the register into the ledger."""
+    if not ledger.committed():
+        fold_device_batch(ledger, raw_devices.where(F.lit(False)), 0)
     tagged = raw_devices.withColumn("_batch", F.floor(F.col("src_line") / F.lit(lines_per_batch)).cast("long"))
-    ids = sorted(r._batch for r in tagged.select("_batch").distinct().collect())
-    for b in ids:
-        fold_device_batch(ledger, tagged.where(F.col("_batch") == b).drop("_batch"), b)
-    return ids
+    for lines, batch_id in new_batches(ledger, tagged):
+        fold_device_batch(ledger, tagged.where(F.col("_batch") == lines).drop("_batch"), batch_id)
 
 
 def store_table(df: DataFrame, path: str) -> None:

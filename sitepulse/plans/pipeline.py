@@ -8,6 +8,8 @@ work of the current stage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sitepulse import schemas
@@ -206,21 +208,35 @@ def _state_path(root: str, stage: str) -> str:
     return f"{root.rstrip('/')}/_state/{stage}"
 
 
-def _done(spark: SparkSession, root: str, stage: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(_state_path(root, stage))
-    except Exception:
-        return None
+_REPORT = "stage string, output_name string, rows_written bigint"
+
+
+def _unfinished_run(spark: SparkSession, root: str) -> str | None:
+    """Id of the latest run over ``root`` if it was stopped before its end."""
+    latest = sinks.read_if_written(spark, _state_path(root, "latest_run"), "run string, finished boolean")
+    row = latest.first() if latest is not None else None
+    return row.run if row and not row.finished else None
+
+
+def _mark_run(spark: SparkSession, root: str, run: str, finished: bool) -> None:
+    record = spark.createDataFrame([(run, finished)], "run string, finished boolean")
+    sinks.replace_parquet(record.coalesce(1), _state_path(root, "latest_run"))
+
+
+def _done(spark: SparkSession, root: str, run: str, stage: str) -> DataFrame | None:
+    report = sinks.read_if_written(spark, _state_path(root, f"{run}/{stage}"), _REPORT)
+    return None if report is None or report.isEmpty() else report
 
 
 def daily_batch_run(raw: RawTables, root: str, resume: bool = True, at: str | None = None) -> DataFrame:
     """Land, refresh silver, materialise gold and write the dashboard data,
     in that order, each stage reading what the previous one wrote.
 
-    After a stage succeeds its report is written under ``<root>/_state``;
-    a rerun with ``resume`` skips stages already reported and redoes the
-    rest, each of which replaces its outputs completely, so a run stopped
-    at any point ends in the same state as an uninterrupted one.  A failing
+    After a stage succeeds its report is written under ``<root>/_state``.
+    If the latest run was stopped, the next one with ``resume`` skips the
+    stages it had reported and redoes the rest, each of which replaces its
+    outputs completely, so it ends in the same state as an uninterrupted one.
+    Once a run has finished, the next starts anew on the tables as they are.  A failing
     stage stops the run with ``StageFailed``.  Returns
     (stage, output_name, rows_written) for every output."""
     from sitepulse.plans import dashboard
@@ -256,18 +272,22 @@ def daily_batch_run(raw: RawTables, root: str, resume: bool = True, at: str | No
         n = spark.read.parquet(path).count()
         return spark.createDataFrame([("dashboard_datasets", n)], "output_name string, rows_written bigint")
 
+    run_id = (_unfinished_run(spark, root) if resume else None) or uuid.uuid4().hex
+    _mark_run(spark, root, run_id, finished=False)
     reports = []
     for stage, run in (("bronze", bronze), ("silver", silver_stage), ("gold", gold_stage),
                        ("dashboard", dashboard_stage)):
-        done = _done(spark, root, stage) if resume else None
+        done = _done(spark, root, run_id, stage)
         if done is None:
             try:
                 rep = run().select(F.lit(stage).alias("stage"), "output_name", "rows_written")
             except Exception as exc:
                 raise StageFailed(f"stage '{stage}' failed: {exc}") from exc
-            sinks.replace_parquet(rep.coalesce(1), _state_path(root, stage))
-            done = spark.read.parquet(_state_path(root, stage))
+            path = _state_path(root, f"{run_id}/{stage}")
+            sinks.replace_parquet(rep.coalesce(1), path)
+            done = spark.read.schema(_REPORT).parquet(path)
         reports.append(done)
+    _mark_run(spark, root, run_id, finished=True)
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

@@ -12,7 +12,7 @@ text that does not parse becomes null and is counted, not fatal.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.errors import AnalysisException
@@ -143,12 +143,14 @@ def manifest(spark: SparkSession, root: str, expected: Sequence[str] = rules.RAW
     )
 
 
-def land_event_feed(events: DataFrame, path: str, window_hours: int = 48) -> int:
+def land_event_feed(events: DataFrame, path: str, window_hours: int = 48,
+                    after_window: Callable[[], object] = lambda: None) -> int:
     """Land the event feed as Parquet files in arrival order, one append per
     ``window_hours`` window of ``received_at``, so a file-source stream over
     ``path`` sees the windows in the order they arrived.  Each window is a
     range filter on ``received_at``, which Parquet row-group statistics can
-    skip.  Returns the number of windows landed."""
+    skip.  ``after_window`` is called once a window has landed whole.  Returns
+    the number of windows landed."""
     lo, hi = events.agg(F.min("received_at"), F.max("received_at")).first()
     if lo is None:
         return 0
@@ -158,9 +160,11 @@ def land_event_feed(events: DataFrame, path: str, window_hours: int = 48) -> int
     n = 0
     while start <= hi:
         end = start + step
-        window = events.where((F.col("received_at") >= F.lit(start).cast("timestamp_ntz"))
-                              & (F.col("received_at") < F.lit(end).cast("timestamp_ntz")))
+        # Bounds are given as text, so the session's time zone does not move them.
+        window = events.where((F.col("received_at") >= F.lit(str(start)).cast("timestamp_ntz"))
+                              & (F.col("received_at") < F.lit(str(end)).cast("timestamp_ntz")))
         window.write.mode("append").parquet(path)
+        after_window()
         start, n = end, n + 1
     return n
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def replace_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -21,6 +22,19 @@ def replace_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever written there.
+
+    Any other failure to read is raised, so a storage error never looks like
+    a job that has not started."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def replace_parquet_mirrored(df: DataFrame, *paths: str) -> None:
     """Replace the table at the first path, then copy what was written to
     the other paths (e.g. object store and a local mirror), so every copy

@@ -1,8 +1,9 @@
 """Structured Streaming over the landed event feed.
 
-The feed is read with the file source (one or more landed files per
-micro-batch, in arrival order) and every micro-batch is folded in
-``foreachBatch`` into epoch-keyed state tables:
+The feed lands in windows of arrival time and is read with the file source.  A
+micro-batch takes all files that have landed since the last one, so it holds
+whole windows, and every row in it arrived after those of earlier ones.  Each is
+folded in ``foreachBatch`` into epoch-keyed state tables:
 
 - ``accepted``: first arrivals of readings not seen before (equal in the nine
   reading columns), with their ``received_at`` and landed file, valid time
@@ -32,14 +33,11 @@ from sitepulse.plans import silver
 from sitepulse.plans.gold import hour_of, sql_mean_half_up
 from sitepulse.plans.silver import SILVER_TABLES_SQL, sql_domain, sql_ts
 from sitepulse.plans.incremental import BatchLedger, mean_from_sums, write_batch, anti_join_seen, reading_day
-from sitepulse.sources import sinks
+from sitepulse.sources import landing, sinks
 from sitepulse.schemas import LOAD_STAMP, RAW_SENSOR_EVENTS, READING_COLUMNS, READING_DOUBLES, SILVER_EVENT_COLUMNS
 
 # Rows count for their hour when they land at most this long after it ends.
 LATENESS_SECONDS = 2 * 3600
-# Epoch id under which ``close_hours`` emits the hours still open at the end
-# of a bounded run.
-CLOSE_EPOCH = 2 ** 62
 
 
 def first_arrivals(raw: DataFrame) -> DataFrame:
@@ -69,18 +67,27 @@ def _cleaned(rows: DataFrame) -> DataFrame:
     )
 
 
+def _dated(raw: DataFrame) -> DataFrame:
+    return first_arrivals(raw).withColumn("_day", reading_day("_ts"))
+
+
+def _accepted(ledger: BatchLedger, ids: list[int] | None = None) -> DataFrame:
+    """Accepted readings of the given (by default all committed) epochs, with their day."""
+    nothing = ledger.spark.createDataFrame([], RAW_SENSOR_EVENTS)
+    return ledger.read("accepted", ids, _dated(nothing).schema)
+
+
 def fold_stream_batch(ledger: BatchLedger, batch: DataFrame, epoch: int) -> None:
     """Fold one micro-batch of raw rows into the state tables, emit the
     hours that became final, then commit the epoch."""
     ids = ledger.committed()
     if epoch in ids:
         return
-    new = first_arrivals(batch).withColumn("_day", reading_day("_ts"))
+    new = _dated(batch)
     if ids:
-        new = anti_join_seen(new, ledger.read("accepted", ids).select("_day", *READING_COLUMNS))
+        new = anti_join_seen(new, _accepted(ledger, ids).select("_day", *READING_COLUMNS))
     write_batch(new, ledger.path("accepted"), epoch, by=("_day",))
-    delta = (ledger.spark.read.parquet(ledger.path("accepted")).where(F.col("batch") == epoch)
-             .drop("batch", "_day"))
+    delta = _accepted(ledger, [epoch]).drop("_day")
     in_time = _cleaned(delta.where(~_late(delta)))
     write_batch(
         in_time.groupBy(hour_of("_ts").alias("hour"), "site_id").agg(
@@ -102,11 +109,18 @@ def fold_stream_batch(ledger: BatchLedger, batch: DataFrame, epoch: int) -> None
         ledger.path("device_parts"), epoch,
     )
     write_batch(batch.agg(F.max("received_at").alias("clock")), ledger.path("clock"), epoch)
-    clock = _parts(ledger, "clock", ids, include=epoch).agg(F.max("clock")).scalar()
-    _emit_hours(ledger, epoch, F.timestamp_add("SECOND", F.lit(3600 + LATENESS_SECONDS), F.col("hour")) < clock, ids)
-    ledger.commit(epoch, [r.src_file for r in batch.select("src_file").distinct().collect()], delta.count())
-    # The keyed table of running totals, replaced after every epoch.
+    clock = arrival_clock(ledger, ids + [epoch])
+    final = F.timestamp_add("SECOND", F.lit(3600 + LATENESS_SECONDS), F.col("hour")) < F.lit(clock).cast("timestamp_ntz")
+    write_batch(_open_hours(ledger, ids, include=epoch).where(final), ledger.path("hourly_health"), epoch)
+    # The keyed table of running totals is replaced before the commit: after a
+    # stop in between, the epoch is replayed and gives the same totals.
     sinks.replace_parquet(device_alert_totals(ledger, ids + [epoch]), ledger.path("device_alert_counts"))
+    ledger.commit(epoch, delta.count())
+
+
+def arrival_clock(ledger: BatchLedger, ids: list[int]) -> str | None:
+    """The greatest ``received_at`` of the given epochs, as text free of time zones."""
+    return _parts(ledger, "clock", ids).agg(F.max("clock").cast("string")).first()[0] if ids else None
 
 
 def _parts(ledger: BatchLedger, name: str, ids: list[int], include: int | None = None) -> DataFrame:
@@ -114,35 +128,21 @@ def _parts(ledger: BatchLedger, name: str, ids: list[int], include: int | None =
     return ledger.spark.read.parquet(ledger.path(name)).where(F.col("batch").isin(wanted)).drop("batch")
 
 
-def _emit_hours(ledger: BatchLedger, epoch: int, final, ids: list[int]) -> None:
-    parts = _parts(ledger, "hourly_parts", ids, include=epoch).groupBy("hour", "site_id").agg(
+def _open_hours(ledger: BatchLedger, ids: list[int], include: int | None = None) -> DataFrame:
+    """Health of the hours not emitted in the epochs ``ids``."""
+    hours = _parts(ledger, "hourly_parts", ids, include).groupBy("hour", "site_id").agg(
         *[F.sum(c).alias(c) for c in ("events", "alerts", "tmp_s", "tmp_n", "bat_s", "bat_n", "sig_s", "sig_n")])
-    ready = parts.where(final)
     if ids:
-        try:
-            done = ledger.read("hourly_health", ids).select("hour", "site_id")
-            on = (ready["hour"] == done["hour"]) & ready["site_id"].eqNullSafe(done["site_id"])
-            ready = ready.join(done, on, "left_anti")
-        except Exception:
-            pass
-    out = ready.select(
+        done = ledger.read("hourly_health", ids).select("hour", "site_id")
+        on = (hours["hour"] == done["hour"]) & hours["site_id"].eqNullSafe(done["site_id"])
+        hours = hours.join(done, on, "left_anti")
+    return hours.select(
         "hour", "site_id",
         F.col("events").alias("event_count"), F.col("alerts").alias("alert_count"),
         mean_from_sums(F.col("tmp_s"), F.col("tmp_n")).alias("avg_temperature_c"),
         mean_from_sums(F.col("bat_s"), F.col("bat_n")).alias("avg_battery_pct"),
         mean_from_sums(F.col("sig_s"), F.col("sig_n")).alias("avg_signal_strength_dbm"),
     )
-    write_batch(out, ledger.path("hourly_health"), epoch)
-
-
-def close_hours(ledger: BatchLedger) -> None:
-    """End of a bounded run: no more rows will come, so every open hour is
-    final; emit them once."""
-    ids = ledger.committed()
-    if CLOSE_EPOCH in ids:
-        return
-    _emit_hours(ledger, CLOSE_EPOCH, F.lit(True), ids)
-    ledger.commit(CLOSE_EPOCH, [], 0)
 
 
 def device_alert_totals(ledger: BatchLedger, ids: list[int] | None = None) -> DataFrame:
@@ -157,16 +157,27 @@ def device_alert_totals(ledger: BatchLedger, ids: list[int] | None = None) -> Da
     )
 
 
-def run_event_stream(spark: SparkSession, landing_path: str, state_root: str, max_files_per_trigger: int = 1):
-    """Process every landed file not yet processed, micro-batch by
-    micro-batch, and stop (``availableNow``).  Restartable: the checkpoint
-    under ``state_root`` records progress."""
+def stream_feed(events: DataFrame, root: str, window_hours: int = 96) -> BatchLedger:
+    """Land the feed window by window and stream each as soon as it is whole.
+
+    A later call with a feed that has grown goes on from the last arrival seen;
+    rows of that very moment land again and count once."""
+    spark = events.sparkSession
+    landed, state = f"{root}/landing/sensor_events", f"{root}/state"
+    ledger = BatchLedger(spark, state)
+    clock = arrival_clock(ledger, ledger.committed())
+    if clock:
+        events = events.where(F.col("received_at") >= F.lit(clock).cast("timestamp_ntz"))
+    landing.land_event_feed(events, landed, window_hours, after_window=lambda: run_event_stream(spark, landed, state))
+    return ledger
+
+
+def run_event_stream(spark: SparkSession, landing_path: str, state_root: str) -> BatchLedger:
+    """Process every landed file not yet processed in one micro-batch, and stop
+    (``availableNow``).  Restartable: the checkpoint under ``state_root``
+    records progress."""
     ledger = BatchLedger(spark, state_root)
-    stream = (
-        spark.readStream.schema(RAW_SENSOR_EVENTS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_path)
-    )
+    stream = spark.readStream.schema(RAW_SENSOR_EVENTS).parquet(landing_path)
     query = (
         stream.writeStream.foreachBatch(lambda df, epoch: fold_stream_batch(ledger, df, epoch))
         .option("checkpointLocation", ledger.path("_checkpoint"))
@@ -181,7 +192,7 @@ def run_event_stream(spark: SparkSession, landing_path: str, state_root: str, ma
 
 def stream_silver_events(ledger: BatchLedger, silver_devices_df: DataFrame) -> DataFrame:
     """Accepted rows cleaned as silver events, battery as received."""
-    rows = _cleaned(ledger.read("accepted").drop("_day")).withColumn("event_ts", F.col("_ts")).withColumn(
+    rows = _cleaned(_accepted(ledger).drop("_day")).withColumn("event_ts", F.col("_ts")).withColumn(
         "battery_pct_is_null", F.col("battery_pct").isNull())
     out = rows.transform(clean.derive_date_parts, "event_ts").transform(joins.flag_inactive_devices, silver_devices_df)
     return out.select(*[c for c in SILVER_EVENT_COLUMNS if c != LOAD_STAMP])
@@ -189,12 +200,16 @@ def stream_silver_events(ledger: BatchLedger, silver_devices_df: DataFrame) -> D
 
 def stream_late_rows(ledger: BatchLedger) -> DataFrame:
     """Accepted rows that landed too late for their hour, as received."""
-    rows = ledger.read("accepted").drop("_day")
+    rows = _accepted(ledger).drop("_day")
     return rows.where(_late(rows)).select(*RAW_SENSOR_EVENTS.fieldNames())
 
 
 def stream_site_hourly_health(ledger: BatchLedger) -> DataFrame:
-    return ledger.read("hourly_health")
+    """Hours emitted so far, and those still open as they stand.
+
+    Open hours are not marked as emitted, so a later run goes on counting them."""
+    ids = ledger.committed()
+    return ledger.read("hourly_health", ids).unionByName(_open_hours(ledger, ids))
 
 
 def stream_device_alert_counts(ledger: BatchLedger) -> DataFrame:
@@ -204,7 +219,7 @@ def stream_device_alert_counts(ledger: BatchLedger) -> DataFrame:
 
 def stream_alert_feed(ledger: BatchLedger, sites: DataFrame) -> DataFrame:
     """Each accepted alert reading, cleaned and labelled with its site."""
-    rows = ledger.read("accepted").drop("_day").where(F.col("alert_flag")).transform(silver.normalize_alerts)
+    rows = _accepted(ledger).drop("_day").where(F.col("alert_flag")).transform(silver.normalize_alerts)
     out = rows.join(sites.select("site_id", "site_name"), "site_id", "left")
     return out.select(F.col("event_id"), F.col("_ts").alias("event_ts"), "device_id", "site_id", "site_name",
                       "alert_type", "received_at")

@@ -59,3 +59,33 @@ def test_daily_kpis_incremental(spark, sf001, scratch_dir):
 def test_devices_upsert(spark, odd, scratch_dir):
     up = jobs.silver_devices_upsert(spark, odd, scratch_dir, lines_per_batch=40)
     assert _rows(up) == _rows(jobs.silver_devices(spark, odd).drop(LOAD_STAMP))
+
+
+def test_grown_feed_gives_the_one_shot_result(spark, odd, scratch_dir):
+    """Half of the rows first, then all of them over the same state: windows
+    that have grown are merged again, and none of their rows is lost."""
+    raw = read_raw_tables(spark, odd)
+    ledger = incremental.BatchLedger(spark, f"{scratch_dir}/events")
+    half = raw.events.where(F.pmod(F.xxhash64("event_id", "received_at"), F.lit(2)) == 0)
+    incremental.run_event_batches(ledger, half, 5)
+    incremental.run_event_batches(ledger, raw.events, 5)
+    assert not incremental.new_batches(ledger, incremental.event_batches(raw.events, 5))
+    merged = incremental.merged_silver_events(ledger, silver.silver_devices(raw.devices))
+    assert _rows(merged) == _rows(jobs.silver_sensor_events(spark, odd).drop(LOAD_STAMP))
+    kpis = incremental.incremental_daily_kpis(ledger, silver.silver_sites(raw.sites))
+    assert _rows(kpis) == _rows(jobs.site_daily_kpis(spark, odd))
+
+    register = incremental.BatchLedger(spark, f"{scratch_dir}/devices")
+    incremental.run_device_batches(register, raw.devices.where("src_line % 2 = 0"))
+    incremental.run_device_batches(register, raw.devices)
+    assert _rows(incremental.upserted_devices(register)) == _rows(jobs.silver_devices(spark, odd).drop(LOAD_STAMP))
+
+
+def test_feed_without_rows_or_valid_times(spark, odd, scratch_dir):
+    raw = read_raw_tables(spark, odd)
+    ledger = incremental.BatchLedger(spark, scratch_dir)
+    devices = silver.silver_devices(raw.devices)
+    incremental.run_event_batches(ledger, raw.events.where(F.lit(False)))
+    assert incremental.merged_silver_events(ledger, devices).count() == 0
+    incremental.run_event_batches(ledger, raw.events.withColumn("event_ts", F.lit("not-a-time")), batch_days=1000)
+    assert incremental.merged_silver_events(ledger, devices).count() == 0

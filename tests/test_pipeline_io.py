@@ -3,6 +3,7 @@ written to a fresh scratch folder and checked by reading back."""
 
 import collections
 
+import pytest
 from pyspark.sql import functions as F
 
 from sitepulse import jobs
@@ -97,17 +98,23 @@ def test_catalog_views_match_dataframes(spark, sf0001, scratch_dir):
     assert "_silver_loaded_at" not in spark.table("sp_test.silver_sensor_events").columns
 
 
-def test_daily_run_resumes(spark, sf0001, scratch_dir):
+def test_daily_run_resumes_a_stopped_run_and_starts_anew_after_a_finished_one(spark, sf0001, scratch_dir, monkeypatch):
     raw = read_raw_tables(spark, sf0001)
     full = _rows(pipeline.daily_batch_run(raw, f"{scratch_dir}/a"))
-    # A rerun over a root whose stages are all reported skips them and
-    # reports the same rows as a fresh run.
-    part = f"{scratch_dir}/b"
-    pipeline.daily_batch_run(raw, part)
-    again = _rows(pipeline.daily_batch_run(raw, part))
-    assert full == again
     assert {k[0] for k in full} == {"bronze", "silver", "gold", "dashboard"}
 
+    root = f"{scratch_dir}/b"
+    half = pipeline.RawTables(sites=raw.sites, devices=raw.devices, events=raw.events.where("received_at < '2025-03-09'"))
+    pipeline.daily_batch_run(half, root)
+    with monkeypatch.context() as broken:
+        broken.setattr(pipeline, "gold_materialize", lambda *args: 1 / 0)
+        with pytest.raises(pipeline.StageFailed, match="gold"):
+            pipeline.daily_batch_run(raw, root)
+    with monkeypatch.context() as watched:
+        # The stopped run had refreshed silver, so that is not done again.
+        watched.setattr(pipeline, "silver_refresh", lambda *args: 1 / 0)
+        assert _rows(pipeline.daily_batch_run(raw, root)) == full
+
 
 def test_mirrored_sink_and_catalog_steps(spark, sf0001, scratch_dir):
     from sitepulse.sources import sinks

@@ -27,10 +27,10 @@ def _rows(df, digits=6):
 def streamed(spark, odd):
     root = tempfile.mkdtemp(prefix="sitepulse-stream-")
     raw = read_raw_tables(spark, odd)
-    landing.land_event_feed(raw.events, f"{root}/landing", window_hours=96)
-    ledger = stream.run_event_stream(spark, f"{root}/landing", f"{root}/state", max_files_per_trigger=2)
-    stream.close_hours(ledger)
-    return raw, ledger, root
+    # Half of the feed, then all of it, with many files to a window.
+    feed = raw.events.repartition(12)
+    stream.stream_feed(feed.where("received_at < timestamp_ntz'2025-03-09 10:30:00'"), root)
+    return raw, stream.stream_feed(feed, root), root
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +84,6 @@ def test_restart_adds_nothing(spark, streamed):
     raw, ledger, root = streamed
     before = ledger.read("accepted").count()
     # Land the first window again (a re-delivered file) and restart.
-    landing.land_event_feed(raw.events.limit(50), f"{root}/landing", window_hours=10_000)
-    stream.run_event_stream(spark, f"{root}/landing", f"{root}/state")
+    landing.land_event_feed(raw.events.limit(50), f"{root}/landing/sensor_events", window_hours=10_000)
+    stream.run_event_stream(spark, f"{root}/landing/sensor_events", f"{root}/state")
     assert ledger.read("accepted").count() == before
