@@ -174,12 +174,21 @@ def impute_group_median(df: DataFrame, column: str, by: str, flag: str) -> DataF
 
     Plan: one ``(group, value, count)`` histogram (a partial aggregate, so a
     hot group costs no more than its number of distinct values), exact
-    medians from it (``median_fills``), and a null-safe join of the
-    per-group medians (one row per group) back onto the rows.
+    medians from it (``median_fills``), looked up in place.
     """
     c = F.col(column)
     hist = df.groupBy(by, column).agg(F.count(F.lit(1)).alias("_n"))
-    group_median, fallback = median_fills(hist, by, column, "_n")
-    marked = df.withColumn(flag, c.isNull())
-    out = marked.join(group_median, marked[by].eqNullSafe(group_median[by]), "left").drop(group_median[by])
-    return out.withColumn(column, F.coalesce(c, F.col("_group_median"), fallback)).drop("_group_median")
+    return fill_in_place(df.withColumn(flag, c.isNull()), column, by, *median_fills(hist, by, column, "_n"))
+
+
+def fill_in_place(df: DataFrame, column: str, by: str, group_median: DataFrame, fallback: Column) -> DataFrame:
+    """Fill nulls from (by, _group_median) rows, then from ``fallback``.
+
+    The medians are one map value, computed before the rows are read, so the
+    rows are never shuffled on ``by``.  Meant for groups as few as sites: the
+    map holds an entry per group."""
+    known = F.col(by).isNotNull() & F.col("_group_median").isNotNull()
+    medians = group_median.agg(
+        F.map_from_entries(F.collect_list(F.when(known, F.struct(by, "_group_median"))))
+    ).scalar()
+    return df.withColumn(column, F.coalesce(F.col(column), F.try_element_at(medians, F.col(by)), fallback))

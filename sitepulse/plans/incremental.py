@@ -172,9 +172,7 @@ def merged_silver_events(ledger: BatchLedger, silver_devices_df: DataFrame) -> D
     ids = ledger.committed()
     rows = _accepted(ledger, ids).drop("_day")
     group_median, fallback = battery_fills(ledger, ids)
-    filled = rows.join(group_median, "site_id", "left").withColumn(
-        "battery_pct", F.coalesce(F.col("battery_pct"), F.col("_group_median"), fallback)
-    ).drop("_group_median")
+    filled = clean.fill_in_place(rows, "battery_pct", "site_id", group_median, fallback)
     out = silver.finish_readings(filled, silver_devices_df)
     return out.select(*[c for c in SILVER_EVENT_COLUMNS if c != LOAD_STAMP])
 
