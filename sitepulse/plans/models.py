@@ -22,6 +22,9 @@ from sitepulse.plans.fleet import epoch_micros
 
 DAY_MICROS = 86_400_000_000.0
 
+#: A battery that lasts longer than this gets no replacement date.
+MAX_FORECAST_DAYS = 36_500
+
 
 def _alert() -> Column:
     return F.coalesce(F.col("alert_flag"), F.lit(False))
@@ -148,8 +151,15 @@ def battery_depletion_forecast(events: DataFrame, replace_below: float = 20.0) -
     The fit is two aggregates with mergeable state (``regr_slope``,
     ``regr_intercept``).  ``battery_now`` is the line's value at the last
     reading; ``days_to_replacement`` is 0 when it is already below the level
-    and null when the battery is not draining."""
-    measured = events.where(F.col("device_id").isNotNull() & ~F.col("battery_pct_is_null"))
+    and null when the battery is not draining.
+
+    Readings from before 2000 (a clock that was reset) and levels outside 0 to
+    100 percent (a faulty gauge) are left out: one of them can bend the line.
+    ``replacement_due`` is null beyond ``MAX_FORECAST_DAYS``."""
+    measured = events.where(
+        F.col("device_id").isNotNull() & ~F.col("battery_pct_is_null") & F.col("battery_pct").between(0, 100)
+        & (F.col("event_ts") >= F.lit("2000-01-01").cast("timestamp_ntz"))
+    )
     x = epoch_micros("event_ts") / F.lit(DAY_MICROS)
     fit = measured.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -162,7 +172,8 @@ def battery_depletion_forecast(events: DataFrame, replace_below: float = 20.0) -
     now = F.col("_intercept") + F.col("slope_pct_per_day") * F.col("_x_last")
     days = F.when(F.col("slope_pct_per_day") < 0,
                   F.greatest(F.lit(0.0), (F.lit(replace_below) - now) / F.col("slope_pct_per_day")))
-    due = F.timestamp_add("SECOND", (days * F.lit(86400.0)).cast("long"), F.col("last_reading_ts"))
+    near = F.when(days <= MAX_FORECAST_DAYS, days)
+    due = F.timestamp_add("SECOND", (near * F.lit(86400.0)).cast("long"), F.col("last_reading_ts"))
     return fit.select(
         "device_id", "readings", "last_reading_ts", "slope_pct_per_day",
         now.alias("battery_now"), days.alias("days_to_replacement"), due.alias("replacement_due"),

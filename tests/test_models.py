@@ -2,6 +2,7 @@
 brute-force checks of the per-device fits and scores."""
 
 import collections
+import datetime as dt
 import math
 
 import numpy as np
@@ -45,7 +46,7 @@ def test_clusters_assign_nearest_centre(spark, events):
 
 def test_battery_forecast_matches_numpy(spark, events):
     out = {r.device_id: r for r in models.battery_depletion_forecast(events).collect()}
-    pdf = events.where("device_id is not null and not battery_pct_is_null").select(
+    pdf = events.where("device_id is not null and not battery_pct_is_null and battery_pct between 0 and 100 and event_ts >= '2000-01-01'").select(
         "device_id", "event_ts", "battery_pct").toPandas()
     checked = 0
     for dev, g in pdf.groupby("device_id"):
@@ -66,6 +67,21 @@ def test_battery_forecast_matches_numpy(spark, events):
     assert checked > 10
 
 
+def test_battery_forecast_survives_reset_clocks_and_predicts_later_levels(spark):
+    # Made-up readings: a battery that loses 2 percent a day, with one reading
+    # from a reset clock and one from a faulty gauge.
+    start = dt.datetime(2025, 3, 1)
+    rows = [("d", start + dt.timedelta(days=i), 90.0 - 2 * i, False) for i in range(10)]
+    rows += [("d", dt.datetime(1970, 1, 1), 50.0, False), ("d", start, 255.0, False)]
+    rows += [("flat", start + dt.timedelta(days=i), 80.0 - 1e-7 * i, False) for i in range(3)]
+    table = spark.createDataFrame(rows, "device_id string, event_ts timestamp_ntz, battery_pct double, battery_pct_is_null boolean")
+    out = {r.device_id: r for r in models.battery_depletion_forecast(table).collect()}
+    assert math.isclose(out["d"].slope_pct_per_day, -2, rel_tol=1e-6)
+    later = start + dt.timedelta(days=35)
+    assert abs(out["d"].replacement_due - later) < dt.timedelta(minutes=1)
+    assert out["flat"].replacement_due is None
+
+
 def test_anomaly_scores_match_pandas(spark, sf0001):
     events = jobs.silver_sensor_events(spark, sf0001)
     out = models.reading_anomaly_scores(events).toPandas()
