@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from sitepulse import commands
 from sitepulse.operators import approx, perturb
 from sitepulse.plans import dashboard, fleet, gold, incremental, models, pipeline, quality, silver
 from sitepulse.schemas import RAW_SCHEMAS
@@ -121,6 +122,10 @@ def hourly_health_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.hourly_health_preview(site_hourly_health(spark, source_dir))
 
 
+def site_kpi_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold.site_kpi_versions(silver.arrived_readings(read_raw_tables(spark, source_dir).events))
+
+
 def region_daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     s = unfilled_tables(spark, source_dir)
     return gold.region_daily_kpis(s.events, s.sites)
@@ -218,12 +223,31 @@ def firmware_alert_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return fleet.firmware_alert_rates(s.events, s.devices)
 
 
+def device_install_age_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = unfilled_tables(spark, source_dir)
+    return fleet.device_install_age_report(s.events, s.devices)
+
+
+def alert_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet.alert_incidents(unfilled_tables(spark, source_dir).events)
+
+
 def hourly_alert_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return fleet.hourly_alert_profile(unfilled_tables(spark, source_dir).events)
 
 
 # -- quality ----------------------------------------------------------------
 
+def silver_rule_checks(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Check the clean events against the rules of the data model; offending
+    rows replace the table ``rule_findings`` under ``out_root``."""
+    path = f"{out_root or new_run_root(spark, 'rule_checks')}/rule_findings"
+    s = silver_tables(spark, source_dir)
+    sinks.replace_parquet(quality.rule_findings(s.events, s.sites, s.devices), path)
+    checked = silver.valid_readings(read_raw_tables(spark, source_dir).events).count()
+    return quality.rule_summary(spark.read.parquet(path), checked)
+
+
 def raw_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, source_dir)
     return quality.raw_quality_profile(raw.events, raw.devices)
@@ -398,6 +422,24 @@ def catalog_publish(spark: SparkSession, source_dir: str, out_root: str | None =
     return pipeline.catalog_publish(spark, db, f"{out_root}/silver")
 
 
+def gold_views_check(spark: SparkSession, source_dir: str, out_root: str | None = None, db: str = "sitepulse") -> DataFrame:
+    """Publish the catalog, then compare its gold views with the clean events."""
+    out_root = out_root or new_run_root(spark, "catalog")
+    catalog_publish(spark, source_dir, out_root, db)
+    return pipeline.gold_views_check(spark, db, f"{out_root}/views")
+
+
+def stage_commands(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Run the four stage commands in order and report what each wrote."""
+    out_root = out_root or new_run_root(spark, "stages")
+    rows = []
+    for stage in pipeline.STAGES:
+        status, report = commands.run_command(spark, stage, source_dir, out_root)
+        outputs, written = report.agg(F.count(F.lit(1)), F.sum("rows_written")).first() if report is not None else (0, 0)
+        rows.append((stage, status, outputs, written))
+    return spark.createDataFrame(rows, "stage string, exit_status int, outputs bigint, rows_written bigint")
+
+
 def daily_batch_run(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     out_root = out_root or new_run_root(spark, "daily")
     return pipeline.daily_batch_run(read_raw_tables(spark, source_dir), out_root)
@@ -487,7 +529,7 @@ def alert_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def battery_depletion_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.battery_depletion_forecast(silver_tables(spark, source_dir).events)
+    return models.battery_depletion_forecast(unfilled_tables(spark, source_dir).events)
 
 
 def reading_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -185,6 +185,52 @@ def firmware_alert_rates(events: DataFrame, devices: DataFrame) -> DataFrame:
     return agg.withColumn("alert_rate_pct", F.col("total_alerts") / F.col("total_events") * F.lit(100.0))
 
 
+def device_install_age_report(events: DataFrame, devices: DataFrame) -> DataFrame:
+    """Devices, readings and alert rate per (install year, firmware release),
+    to see whether older installs fail more.  Devices that never reported count
+    too; the rate of a group without readings is null."""
+    per_device = events.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("_ev"), F.count_if(_alert()).alias("_al")
+    )
+    agg = (
+        devices.join(per_device, "device_id", "left")
+        .groupBy(F.year(F.col("install_date").try_cast("date")).alias("install_year"), "firmware_version")
+        .agg(
+            F.count(F.lit(1)).alias("devices"),
+            F.coalesce(F.sum("_ev"), F.lit(0)).alias("total_events"),
+            F.coalesce(F.sum("_al"), F.lit(0)).alias("total_alerts"),
+        )
+    )
+    rate = F.when(F.col("total_events") > 0, F.col("total_alerts") / F.col("total_events") * F.lit(100.0))
+    return agg.withColumn("alert_rate_pct", rate)
+
+
+def alert_incidents(events: DataFrame, max_gap_seconds: int = 3600) -> DataFrame:
+    """Flagged readings of a device merged into incidents: a reading belongs to
+    the incident before it if at most ``max_gap_seconds`` lie between them.
+
+    Readings within one stretch of that length always belong together, so a
+    device is first reduced to one row per stretch; the windows run over those."""
+    width = int(max_gap_seconds) * 1_000_000
+    stretches = (
+        events.where(F.col("device_id").isNotNull() & _alert())
+        .groupBy("device_id", F.floor(epoch_micros("event_ts") / F.lit(width)).alias("_stretch"))
+        .agg(
+            F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"),
+            F.count(F.lit(1)).alias("_al"), F.count_if(_critical()).alias("_cr"),
+        )
+    )
+    w = Window.partitionBy("device_id").orderBy("_stretch")
+    apart = F.timestamp_diff("MICROSECOND", F.lag("_last").over(w), F.col("_first"))
+    numbered = stretches.withColumn("_new", F.coalesce((apart > width).cast("int"), F.lit(1))).withColumn(
+        "_incident", F.sum("_new").over(w)
+    )
+    return numbered.groupBy("device_id", "_incident").agg(
+        F.min("_first").alias("incident_start"), F.max("_last").alias("incident_end"),
+        F.sum("_al").alias("alert_count"), F.sum("_cr").alias("critical_alerts"),
+    ).drop("_incident")
+
+
 def hourly_alert_profile(events: DataFrame) -> DataFrame:
     """Events, alerts, critical alerts and alert rate per hour of day."""
     agg = events.groupBy("event_hour").agg(
@@ -274,3 +320,28 @@ SELECT event_hour, count(*) AS total_events, count(*) FILTER (WHERE {_A}) AS tot
        count(*) FILTER (WHERE {_A}) / count(*) * 100.0 AS alert_rate_pct
 FROM silver_sensor_events GROUP BY event_hour
 """
+
+DEVICE_INSTALL_AGE_REPORT_SQL = GOLD_TABLES_SQL + f"""
+, per_device AS (
+    SELECT device_id, count(*) AS ev, count(*) FILTER (WHERE {_A}) AS al FROM silver_sensor_events GROUP BY device_id
+)
+SELECT CAST(year(CAST(d.install_date AS DATE)) AS INTEGER) AS install_year, d.firmware_version, count(*) AS devices,
+       coalesce(sum(ev), 0) AS total_events, coalesce(sum(al), 0) AS total_alerts,
+       CASE WHEN sum(ev) > 0 THEN sum(al) / sum(ev) * 100.0 END AS alert_rate_pct
+FROM silver_devices d LEFT JOIN per_device e ON d.device_id = e.device_id
+GROUP BY ALL
+"""
+
+ALERT_INCIDENTS_SQL = GOLD_TABLES_SQL + f"""
+, alerts AS (
+    SELECT device_id, event_ts, alert_type, lag(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts) AS before
+    FROM silver_sensor_events WHERE {_A} AND device_id IS NOT NULL
+), numbered AS (
+    SELECT *, sum(CASE WHEN date_diff('microsecond', before, event_ts) <= 3600000000 THEN 0 ELSE 1 END)
+           OVER (PARTITION BY device_id ORDER BY event_ts) AS incident
+    FROM alerts
+)
+SELECT device_id, min(event_ts) AS incident_start, max(event_ts) AS incident_end, count(*) AS alert_count,
+       count(*) FILTER (WHERE {_C}) AS critical_alerts
+FROM numbered GROUP BY device_id, incident
+"""

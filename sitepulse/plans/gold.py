@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from sitepulse import rules
 from sitepulse.functions import mean_half_up, ratio_half_up
 from sitepulse.operators import joins, topk
-from sitepulse.plans.silver import SILVER_TABLES_SQL
+from sitepulse.plans.silver import SILVER_TABLES_SQL, sql_domain, sql_ts
 
 
 def hour_of(ts: str = "event_ts"):
@@ -174,6 +174,24 @@ def hourly_health_preview(hourly: DataFrame, n: int = 10) -> DataFrame:
     return topk.view_preview(hourly, order, n)
 
 
+def site_kpi_versions(arrived_events: DataFrame) -> DataFrame:
+    """Every state of the daily site totals as a report at midnight showed it.
+
+    ``arrived_events`` are clean events with ``received_at``, their first
+    arrival.  One row per (date, site_id, as_of) for each midnight ``as_of``
+    that saw new readings: the totals of all that had arrived before it."""
+    new = arrived_events.groupBy(
+        F.to_date("event_ts").alias("date"), "site_id", F.date_add(F.to_date("received_at"), 1).alias("as_of")
+    ).agg(
+        F.count(F.lit(1)).alias("total_events"),
+        F.count_if(F.coalesce(F.col("alert_flag"), F.lit(False))).alias("total_alerts"),
+        F.count_if(_critical()).alias("critical_alerts"),
+    )
+    so_far = Window.partitionBy("date", "site_id").orderBy("as_of")
+    totals = ("total_events", "total_alerts", "critical_alerts")
+    return new.withColumns({c: F.sum(c).over(so_far) for c in totals})
+
+
 def region_daily_kpis(events: DataFrame, sites: DataFrame) -> DataFrame:
     """Per (date, region): events, alerts, critical alerts, distinct devices
     and distinct sites.  region is the listed site's cleaned region.
@@ -400,3 +418,24 @@ SELECT site_id, event_hour, count(*) AS readings,
            AS avg_valid_signal_dbm
 FROM silver_sensor_events GROUP BY site_id, event_hour
 """
+
+SITE_KPI_VERSIONS_SQL = GOLD_TABLES_SQL + f"""
+, arrived AS (
+    SELECT event_id, event_ts, device_id, site_id, CASE WHEN NOT isnan(temperature_c) THEN temperature_c END AS t,
+           CASE WHEN NOT isnan(battery_pct) THEN battery_pct END AS b,
+           CASE WHEN NOT isnan(signal_strength) THEN signal_strength END AS s, alert_flag, alert_type,
+           min(received_at) AS received_at
+    FROM sensor_events GROUP BY ALL
+), clean AS (
+    SELECT * REPLACE ({sql_ts('event_ts')} AS event_ts,
+                      {sql_domain('alert_type', rules.ALERT_TYPES, 'NULL')} AS alert_type)
+    FROM arrived
+), new AS (
+    SELECT CAST(event_ts AS DATE) AS date, site_id, CAST(received_at AS DATE) + 1 AS as_of, count(*) AS ev,
+           count(*) FILTER (WHERE {_ALERT}) AS al, count(*) FILTER (WHERE {_CRITICAL}) AS cr
+    FROM clean WHERE event_ts IS NOT NULL GROUP BY ALL
+)
+SELECT date, site_id, as_of, CAST(sum(ev) OVER w AS BIGINT) AS total_events,
+       CAST(sum(al) OVER w AS BIGINT) AS total_alerts, CAST(sum(cr) OVER w AS BIGINT) AS critical_alerts
+FROM new WINDOW w AS (PARTITION BY date, site_id ORDER BY as_of)
+"""

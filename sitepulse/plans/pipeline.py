@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sitepulse import schemas
+from sitepulse import rules, schemas
 from sitepulse.plans import gold, silver
 from sitepulse.sources import RawTables, sinks
 
@@ -198,6 +198,47 @@ def catalog_publish(spark: SparkSession, db: str, silver_root: str) -> DataFrame
     return spark.createDataFrame(rows, "object_name string, object_kind string, row_count bigint")
 
 
+#: Per gold view: its key, and its columns of event and alert counts.
+_VIEW_COUNTS = {
+    "vw_site_hourly_health": (["hour", "site_id"], "event_count", "alert_count"),
+    "vw_device_alert_summary": (["device_id", "site_id"], "total_events", "total_alerts"),
+    "vw_site_daily_kpis": (["date", "site_id"], "total_events", "total_alerts"),
+    "vw_abnormal_activity_24h": (["site_id"], "events_last_24h", "alerts_last_24h"),
+}
+
+#: The order in which views are written out for reading.
+_VIEW_ORDER = {
+    "vw_device_alert_summary": ["total_alerts"],
+    "vw_site_daily_kpis": ["date", "total_events"],
+    "vw_abnormal_activity_24h": ["alert_spike_pct"],
+}
+
+
+def gold_views_check(spark: SparkSession, db: str, out_root: str) -> DataFrame:
+    """Read the published views in full, write three of them in reading order
+    (largest first) under ``out_root``, and compare all with the clean events.
+
+    One row per view: its rows, repeated keys, events and alerts, the same two
+    counted without the view, and whether all agree."""
+    for view, order in _VIEW_ORDER.items():
+        ordered = spark.table(f"{db}.{view}").orderBy(*[F.col(c).desc() for c in order])
+        sinks.replace_parquet(ordered, table_path(out_root, view))
+    events = spark.table(f"{db}.silver_sensor_events")
+    days = events.groupBy(F.to_date("event_ts").alias("d")).agg(
+        F.count(F.lit(1)).alias("e"), F.count_if(F.col("alert_flag")).alias("a"))
+    total = days.agg(F.sum("e"), F.sum("a"), F.max_by("e", "d"), F.max_by("a", "d")).first()
+    rows = []
+    for view, (key, events_in, alerts_in) in _VIEW_COUNTS.items():
+        groups = spark.table(f"{db}.{view}").groupBy(*key).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(events_in).alias("e"), F.sum(alerts_in).alias("a"))
+        n, keys, e, a = (v or 0 for v in groups.agg(F.sum("n"), F.count(F.lit(1)), F.sum("e"), F.sum("a")).first())
+        want = tuple(v or 0 for v in (total[2:] if view == "vw_abnormal_activity_24h" else total[:2]))
+        rows.append((view, n, n - keys, e, a, *want, n == keys and (e, a) == want))
+    return spark.createDataFrame(
+        rows, "view_name string, row_count bigint, duplicate_keys bigint, view_events bigint, view_alerts bigint, "
+              "clean_events bigint, clean_alerts bigint, passed boolean")
+
+
 # -- daily batch run ----------------------------------------------------------
 
 class StageFailed(RuntimeError):
@@ -228,6 +269,44 @@ def _done(spark: SparkSession, root: str, run: str, stage: str) -> DataFrame | N
     return None if report is None or report.isEmpty() else report
 
 
+STAGES = ("bronze", "silver", "gold", "dashboard")
+
+
+def run_stage(spark: SparkSession, stage: str, root: str, raw: RawTables | None = None, at: str | None = None) -> DataFrame:
+    """Run one stage under ``root``; returns (output_name, rows_written).
+
+    Only ``bronze`` needs the raw tables; the others read what earlier stages
+    wrote.  Every stage replaces its outputs completely."""
+    from sitepulse.plans import dashboard
+    from sitepulse.sources import landing
+
+    silver_root = f"{root}/silver"
+    if stage == "bronze":
+        rep = landing.land_tables({"site_master": raw.sites, "devices": raw.devices, "sensor_events": raw.events}, root)
+        return rep.select(F.concat(F.lit("raw/"), "table_name").alias("output_name"), F.col("rows_landed").alias("rows_written"))
+    if stage == "silver":
+        sites, devices, events = (landing.scan_landed(spark, root, t) for t in ("site_master", "devices", "sensor_events"))
+        landed = RawTables(sites=sites, devices=devices, events=events)
+        return silver_refresh(landed, silver_root, at).withColumnRenamed("table_name", "output_name")
+    if stage == "gold":
+        return gold_materialize(spark, silver_root, f"{root}/gold").withColumnRenamed("table_name", "output_name")
+    s = read_silver(spark, silver_root)
+    path = f"{root}/dashboard/dashboard_datasets"
+    sinks.replace_parquet(
+        dashboard.all_datasets(s["silver_sensor_events"], s["silver_sites"], s["silver_devices"]), path)
+    return spark.createDataFrame(
+        [("dashboard_datasets", spark.read.parquet(path).count())], "output_name string, rows_written bigint")
+
+
+def stage_inputs(stage: str, source_dir: str, root: str) -> list[str]:
+    """Folders and files that a stage reads."""
+    if stage == "bronze":
+        return [f"{source_dir}/{t}.parquet" for t in rules.RAW_TABLES]
+    if stage == "silver":
+        return [f"{root}/raw/{t}" for t in rules.RAW_TABLES]
+    return [table_path(f"{root}/silver", t) for t in SILVER_NAMES]
+
+
 def daily_batch_run(raw: RawTables, root: str, resume: bool = True, at: str | None = None) -> DataFrame:
     """Land, refresh silver, materialise gold and write the dashboard data,
     in that order, each stage reading what the previous one wrote.
@@ -239,48 +318,16 @@ def daily_batch_run(raw: RawTables, root: str, resume: bool = True, at: str | No
     Once a run has finished, the next starts anew on the tables as they are.  A failing
     stage stops the run with ``StageFailed``.  Returns
     (stage, output_name, rows_written) for every output."""
-    from sitepulse.plans import dashboard
-    from sitepulse.sources import landing
-
     spark = raw.events.sparkSession
     root = root.rstrip("/")
-    silver_root, gold_root = f"{root}/silver", f"{root}/gold"
-
-    def bronze() -> DataFrame:
-        rep = landing.land_tables(
-            {"site_master": raw.sites, "devices": raw.devices, "sensor_events": raw.events}, root
-        )
-        return rep.select(F.concat(F.lit("raw/"), "table_name").alias("output_name"),
-                          F.col("rows_landed").alias("rows_written"))
-
-    def silver_stage() -> DataFrame:
-        landed = RawTables(
-            sites=landing.scan_landed(spark, root, "site_master"),
-            devices=landing.scan_landed(spark, root, "devices"),
-            events=landing.scan_landed(spark, root, "sensor_events"),
-        )
-        return silver_refresh(landed, silver_root, at).withColumnRenamed("table_name", "output_name")
-
-    def gold_stage() -> DataFrame:
-        return gold_materialize(spark, silver_root, gold_root).withColumnRenamed("table_name", "output_name")
-
-    def dashboard_stage() -> DataFrame:
-        s = read_silver(spark, silver_root)
-        out = dashboard.all_datasets(s["silver_sensor_events"], s["silver_sites"], s["silver_devices"])
-        path = f"{root}/dashboard/dashboard_datasets"
-        sinks.replace_parquet(out, path)
-        n = spark.read.parquet(path).count()
-        return spark.createDataFrame([("dashboard_datasets", n)], "output_name string, rows_written bigint")
-
     run_id = (_unfinished_run(spark, root) if resume else None) or uuid.uuid4().hex
     _mark_run(spark, root, run_id, finished=False)
     reports = []
-    for stage, run in (("bronze", bronze), ("silver", silver_stage), ("gold", gold_stage),
-                       ("dashboard", dashboard_stage)):
+    for stage in STAGES:
         done = _done(spark, root, run_id, stage)
         if done is None:
             try:
-                rep = run().select(F.lit(stage).alias("stage"), "output_name", "rows_written")
+                rep = run_stage(spark, stage, root, raw, at).select(F.lit(stage).alias("stage"), "output_name", "rows_written")
             except Exception as exc:
                 raise StageFailed(f"stage '{stage}' failed: {exc}") from exc
             path = _state_path(root, f"{run_id}/{stage}")
@@ -353,3 +400,28 @@ UNION ALL SELECT 'gold', 'gold_abnormal_activity_24h', count(*) FROM site_daily_
     WHERE date = (SELECT max(date) FROM site_daily_kpis)
 UNION ALL SELECT 'dashboard', 'dashboard_datasets', count(*) FROM dashboard_rows
 """
+
+GOLD_VIEWS_CHECK_SQL = gold.GOLD_TABLES_SQL + """
+, total AS (
+    SELECT count(*) AS e, count(*) FILTER (WHERE alert_flag) AS a,
+           count(*) FILTER (WHERE event_date = last_date) AS last_e,
+           count(*) FILTER (WHERE alert_flag AND event_date = last_date) AS last_a
+    FROM silver_sensor_events, (SELECT max(event_date) AS last_date FROM silver_sensor_events)
+), views AS (
+    SELECT 'vw_site_hourly_health' AS view_name, count(*) AS n FROM site_hourly_health
+    UNION ALL SELECT 'vw_device_alert_summary', count(*) FROM device_alert_summary
+    UNION ALL SELECT 'vw_site_daily_kpis', count(*) FROM site_daily_kpis
+)
+SELECT view_name, n AS row_count, 0 AS duplicate_keys, e AS view_events, a AS view_alerts, e AS clean_events,
+       a AS clean_alerts, true AS passed
+FROM views, total
+UNION ALL
+SELECT 'vw_abnormal_activity_24h', (SELECT count(*) FROM site_daily_kpis WHERE date = (SELECT max(date) FROM site_daily_kpis)),
+       0, last_e, last_a, last_e, last_a, true
+FROM total
+"""
+
+STAGE_COMMANDS_SQL = f"""
+SELECT stage, 0 AS exit_status, count(*) AS outputs, CAST(sum(rows_written) AS BIGINT) AS rows_written
+FROM ({daily_batch_run_sql()}) GROUP BY stage
+"""

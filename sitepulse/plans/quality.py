@@ -189,6 +189,50 @@ def late_arrivals(raw_events: DataFrame, late_after_seconds: int = 3600) -> Data
     )
 
 
+SILVER_RULES = (
+    "event_id_unique", "site_listed", "device_listed", "device_site", "battery_range", "flag_and_type", "after_install",
+)
+
+
+def rule_findings(events: DataFrame, sites: DataFrame, devices: DataFrame) -> DataFrame:
+    """Clean events that break a rule of the data model, with ``broken_rules``.
+
+    An event id may stand once, sites and devices must be listed and belong
+    together, batteries lie in 0 to 100, flag and alert type go together, and no
+    reading is older than its device's installation."""
+    repeated = events.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
+        F.col("event_id").alias("_repeated"))
+    listed = devices.select(
+        F.col("device_id").alias("_device"), F.col("site_id").alias("_device_site"), F.col("install_date").alias("_installed"))
+    joined = (
+        events.join(repeated, F.col("event_id").eqNullSafe(F.col("_repeated")), "left")
+        .join(sites.select(F.col("site_id").alias("_site")), F.col("site_id") == F.col("_site"), "left")
+        .join(listed, F.col("device_id") == F.col("_device"), "left")
+    )
+    battery = F.col("battery_pct")
+    broken = {
+        "event_id_unique": F.col("_repeated").isNotNull(),
+        "site_listed": F.col("_site").isNull(),
+        "device_listed": F.col("_device").isNull(),
+        "device_site": F.col("site_id") != F.col("_device_site"),
+        "battery_range": battery.isNull() | ~battery.between(0, 100),
+        "flag_and_type": F.coalesce("alert_flag", F.lit(False)) != F.col("alert_type").isNotNull(),
+        "after_install": F.col("event_date") < F.col("_installed"),
+    }
+    names = F.array_compact(F.array(*[F.when(broken[rule], F.lit(rule)) for rule in SILVER_RULES]))
+    return joined.select(*events.columns, names.alias("broken_rules")).where(F.size("broken_rules") > 0)
+
+
+def rule_summary(findings: DataFrame, rows_checked: int) -> DataFrame:
+    """Per rule: events checked, events that break it, and whether none does."""
+    spark = findings.sparkSession
+    rules_df = spark.createDataFrame([(r, rows_checked) for r in SILVER_RULES], "rule string, rows_checked bigint")
+    counts = findings.select(F.explode("broken_rules").alias("rule")).groupBy("rule").agg(F.count(F.lit(1)).alias("_n"))
+    violations = F.coalesce("_n", F.lit(0))
+    return rules_df.join(counts, "rule", "left").select(
+        "rule", "rows_checked", violations.alias("violations"), (violations == 0).alias("passed"))
+
+
 # -- reference SQL ------------------------------------------------------------
 
 _NAN = (
@@ -280,3 +324,19 @@ SILVER_COLUMN_PROFILE_SQL = SILVER_TABLES_SQL + ", p AS (SELECT * FROM silver_se
     + " AS true_count FROM p"
     for c in SILVER_EVENT_COLUMNS if c != LOAD_STAMP
 )
+
+SILVER_RULE_CHECKS_SQL = GOLD_TABLES_SQL + """
+, checked AS (
+    SELECT count(*) OVER (PARTITION BY e.event_id) > 1 AS event_id_unique, s.site_id IS NULL AS site_listed,
+           d.device_id IS NULL AS device_listed, coalesce(e.site_id <> d.site_id, false) AS device_site,
+           coalesce(battery_pct NOT BETWEEN 0 AND 100, true) AS battery_range,
+           coalesce(alert_flag, false) <> (alert_type IS NOT NULL) AS flag_and_type,
+           coalesce(event_date < install_date, false) AS after_install
+    FROM silver_sensor_events e LEFT JOIN silver_sites s ON e.site_id = s.site_id
+    LEFT JOIN silver_devices d ON e.device_id = d.device_id
+)
+""" + " UNION ALL ".join(
+    f"SELECT '{r}' AS rule, count(*) AS rows_checked, count(*) FILTER (WHERE {r}) AS violations, "
+    f"count(*) FILTER (WHERE {r}) = 0 AS passed FROM checked"
+    for r in SILVER_RULES
+)

@@ -80,6 +80,15 @@ def valid_readings(raw_events: DataFrame) -> DataFrame:
     return deduplicated_readings(raw_events).transform(clean.parse_ts_drop_invalid, "event_ts")
 
 
+def arrived_readings(raw_events: DataFrame) -> DataFrame:
+    """Valid readings with normalised alerts and ``received_at``, when the
+    first of their equal raw rows arrived."""
+    first = raw_events.transform(clean.nan_as_null, READING_DOUBLES).groupBy(*READING_COLUMNS).agg(
+        F.min("received_at").alias("received_at")
+    )
+    return first.transform(clean.parse_ts_drop_invalid, "event_ts").transform(normalize_alerts)
+
+
 def normalize_alerts(events: DataFrame, allowed=rules.ALERT_TYPES) -> DataFrame:
     """Step 3: alert_type stripped, lower-cased and checked; the flag stays."""
     return events.transform(clean.normalize_text, {"alert_type": "lower"}).transform(

@@ -3,7 +3,7 @@
 import pytest
 
 from sitepulse import jobs
-from sitepulse.plans import fleet, quality
+from sitepulse.plans import fleet, gold, pipeline, quality
 
 from compare import assert_same_rows
 
@@ -25,6 +25,12 @@ CASES = [
     ("dimension_duplicates_report", quality.DIMENSION_DUPLICATES_REPORT_SQL),
     ("landing_file_audit", quality.LANDING_FILE_AUDIT_SQL),
     ("late_arrivals", quality.LATE_ARRIVALS_SQL),
+    ("device_install_age_report", fleet.DEVICE_INSTALL_AGE_REPORT_SQL),
+    ("alert_incidents", fleet.ALERT_INCIDENTS_SQL),
+    ("site_kpi_versions", gold.SITE_KPI_VERSIONS_SQL),
+    ("silver_rule_checks", quality.SILVER_RULE_CHECKS_SQL),
+    ("gold_views_check", pipeline.GOLD_VIEWS_CHECK_SQL),
+    ("stage_commands", pipeline.STAGE_COMMANDS_SQL),
 ]
 
 # The least-squares slope is compared to 4 decimals: two engines sum the
