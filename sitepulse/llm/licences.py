@@ -1,12 +1,13 @@
 """Recognise licences from the sentences they are known by.
 
-Each known sentence has an identifier.  A document's sentences are normalised
-and mapped to identifiers, and ordered rules name the licence that a sequence
-of identifiers stands for.
+Each known sentence has an identifier.  Documents are reduced to their words, the
+known sentences in them are mapped to identifiers, and ordered rules name the
+licence that a sequence of identifiers stands for.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -65,27 +66,31 @@ RULES = (
 SIGNAL = r"(?i)licen[cs]e|redistribut|permission notice|permission is hereby"
 
 
-def _normal(sentence: Column) -> Column:
-    """Lower-case words and numbers with single spaces between them."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+#: Words that turn the statement after them into its opposite.
+DENIED = r"(?<! not| never| no longer)"
+
+
+def _normal(text: Column) -> Column:
+    """Lower-case words and numbers with single spaces between them and around."""
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+
+
+def _words(sentence: str) -> str:
+    """A known sentence in the form that :func:`_normal` gives texts."""
+    return " ".join(re.findall(r"[^\W_]+", sentence.lower()))
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of a text's known sentences, in order of occurrence.
 
-    Sentences end at a full stop, colon, semicolon, question or exclamation mark
-    before white space, and at line ends.  Licence texts are often wrapped, so
-    the text is also read with its line ends as spaces.
+    Only words count: a sentence may be wrapped over lines, stand behind comment
+    marks or a heading, and be part of a longer one.
     """
-    known = F.create_map(*chain.from_iterable((_normal(F.lit(s)), F.lit(k)) for k, s in SENTENCES.items()))
-    stop = r"[.:;!?]+(?=[\s*#]|$)"
-
-    def ids(sentences: Column) -> Column:
-        return F.filter(F.transform(sentences, lambda s: F.try_element_at(known, _normal(s))), lambda k: k.isNotNull())
-
-    by_line = ids(F.split(text, rf"{stop}|[\r\n]+"))
-    wrapped = ids(F.split(text, stop))
-    return F.when(F.size(wrapped) > F.size(by_line), wrapped).otherwise(by_line)
+    known = {_words(s): k for k, s in SENTENCES.items()}
+    longest_first = "|".join(sorted(known, key=len, reverse=True))
+    found = F.regexp_extract_all(_normal(text), F.lit(f"{DENIED} (?:{longest_first})(?= )"), F.lit(0))
+    ids = F.create_map(*chain.from_iterable((F.lit(s), F.lit(k)) for s, k in known.items()))
+    return F.transform(found, lambda s: F.try_element_at(ids, F.trim(s)))
 
 
 def scan_licences(documents: DataFrame) -> DataFrame:

@@ -228,6 +228,52 @@ def test_licence_sentences_follow_their_rules(spark):
     assert all(re.search(licences.SIGNAL, s) for s in licences.SENTENCES.values())
 
 
+MIT_FILE = """MIT License
+
+Copyright (c) 2020 Jo Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.
+"""
+
+BSD_FILE = """Copyright (c) 2020, Jo Example
+All rights reserved
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+
+* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.
+"""
+
+
+def _licences_of(spark, texts: list[str]) -> list[list[str]]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.licences for r in licences.scan_licences(rows).orderBy("doc_id").collect()]
+
+
+def test_licence_files_as_they_are_shipped(spark):
+    """The copyright holder is made up."""
+    commented = "".join(f" * {line}\n" for line in MIT_FILE.splitlines())
+    both = "Licensed under CC BY-NC 4.0\nPictures only\n\n" + MIT_FILE
+    mit, bsd, marked, two, denied = _licences_of(spark, [MIT_FILE, BSD_FILE, commented, both, "It is not released under the MIT License."])
+    assert (mit, marked, two, denied) == (["MIT"], ["MIT"], ["MIT", "CC-BY-NC-4.0"], [])
+    assert len(bsd) == 1 and bsd[0].startswith("BSD")
+
+
 def test_languages_of_unseen_texts(spark):
     """Invented words from two syllable sets stand for two languages."""
     rand = random.Random(3)
