@@ -40,9 +40,8 @@ SENTENCES = {
     ),
     "gpl-3-named": "This work is licensed under the GNU General Public License, version 3",
     "gpl-3-or-later": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version"
+        "redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+        "Software Foundation, either version 3 of the License, or (at your option) any later version"
     ),
     "cc-by-nc-4-named": "Licensed under CC BY-NC 4.0",
     "cc-by-4-named": "This work is licensed under a Creative Commons Attribution 4.0 International License",

@@ -274,6 +274,21 @@ def test_licence_files_as_they_are_shipped(spark):
     assert len(bsd) == 1 and bsd[0].startswith("BSD")
 
 
+GPL_HEADER = """# {} is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+"""
+
+
+def test_every_licence_rule_fires_on_its_own_text(spark):
+    own = [". ".join(licences.SENTENCES[k] for k in ids) + "." for _, ids in licences.RULES]
+    headers = [GPL_HEADER.format("This program"), GPL_HEADER.format("Frobnicate")]
+    got = _licences_of(spark, own + headers)
+    assert [name in found for (name, _), found in zip(licences.RULES, got, strict=False)] == [True] * len(own)
+    assert got[len(own) :] == [["GPL-3.0-or-later"]] * 2
+
+
 def test_languages_of_unseen_texts(spark):
     """Invented words from two syllable sets stand for two languages."""
     rand = random.Random(3)
