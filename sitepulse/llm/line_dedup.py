@@ -20,7 +20,8 @@ from pyspark.sql.types import StructField as Field
 from sitepulse.llm.staging import staged
 from sitepulse.llm.text_blocks import LOWER, NOT_SPACE, Block, Words, blocks, mix, word_hashes, words
 
-#: Lines of fewer words are never removed: short lines repeat in unrelated texts.
+#: Lines of fewer words go only if an equal line stands earlier: one word more or
+#: less makes another statement of a short line.
 MIN_WORDS = 5
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -80,21 +81,21 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def _lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, line, key, halves) of every line of at least ``min_words`` words."""
+    """(doc_id, line, key, halves) of every line with words; halves are null below ``min_words``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 found = _Lines(block)
-                long = np.flatnonzero(found.size >= min_words)
+                long = found.size >= min_words
                 halves = found.halves()[long]
-                bounds = pa.array((np.arange(len(long) + 1) * 4).astype(np.int32))
+                bounds = np.append(0, np.cumsum(long * 4)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0).take(pa.array(found.text[long] + block.first)),
-                        pa.array(found.number[long]),
-                        _signed(found.whole()[long]),
-                        pa.ListArray.from_arrays(bounds, _signed(halves.ravel())),
+                        batch.column(0).take(pa.array(found.text + block.first)),
+                        pa.array(found.number),
+                        _signed(found.whole()),
+                        pa.ListArray.from_arrays(pa.array(bounds, mask=np.append(~long, False)), _signed(halves.ravel())),
                     ],
                     names=["doc_id", "line", "key", "halves"],
                 )
@@ -187,13 +188,14 @@ def _near_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, lines): numbers, from 0, of the lines to remove from each document.
 
-    A line goes if an equal line, or one that differs by one inserted, deleted
-    or replaced word, stands earlier: in a document with a smaller id or higher
-    up in the same one.  A-Z and white space are not told apart.  Lines are
-    judged on the input, not on what is left.
+    A line goes if an equal line stands earlier: in a document with a smaller id
+    or higher up in the same one.  Among lines of at least ``min_words`` words,
+    one that differs by one inserted, deleted or replaced word counts as equal.
+    Upper and lower case of A-Z and kinds of white space are not told apart.
+    Lines are judged on the input, not on what is left; blank ones stay.
     """
     lines = staged(_lines(documents, min_words), "lines")
-    near = staged(_near_lines(lines, documents), "near-lines")
+    near = staged(_near_lines(lines.where("halves is not null"), documents), "near-lines")
     firsts = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
     exact = lines.join(firsts.where("n > 1"), "key").where(F.struct("doc_id", "line") > F.col("first"))
     gone = exact.select("doc_id", "line").unionByName(lines.join(near, "key", "left_semi").select("doc_id", "line"))

@@ -113,9 +113,9 @@ def test_lines_within_one_word_of_an_earlier_line_go(docs):
         want[i] = []
         for number, line in enumerate((text or "").split("\n")):
             w = _lower(line).split()
-            if len(w) < line_dedup.MIN_WORDS:
+            if not w:
                 continue
-            if any(_edits(w, other) <= 1 for other in earlier):
+            if w in earlier or any(_edits(w, other) <= 1 for other in earlier if min(len(w), len(other)) >= line_dedup.MIN_WORDS):
                 want[i].append(number)
             earlier.append(w)
     assert {r.doc_id: r.removed_lines for r in line_dedup.line_report(docs).collect()} == want
@@ -126,6 +126,15 @@ def test_lines_within_one_word_of_an_earlier_line_go(docs):
         assert i not in left or (left[i].text or "") == rest
 
 
+def test_copies_of_short_lines_and_of_lines_without_spaces_go(spark):
+    """The lines are made up."""
+    chinese = "今天天气很好，我们一起去公园散步，然后回家吃饭。"
+    texts = [f"Read more\n{chinese}\n\nfirst", f"{chinese}\n\nread  more\nRead more now", "Read more\n" + chinese]
+    rows = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    assert {r.doc_id: r.removed_lines for r in line_dedup.line_report(rows).collect()} == {0: [], 1: [0, 2], 2: [0, 1]}
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(rows).collect()} == {0: texts[0], 1: "\nRead more now"}
+
+
 def _edits(a: list[str], b: list[str]) -> int:
     if abs(len(a) - len(b)) > 1:
         return 2
