@@ -221,6 +221,20 @@ def test_url_templates_learn_from_rules(spark):
     assert all((r.verdict == "block") == r.path.startswith("/de/") for r in got)
 
 
+def test_url_trees_reach_worded_and_deep_paths(spark):
+    """Urls and rules are made up."""
+    rules = [url_filter.Rule("block", "com", "/de/"), url_filter.Rule("block", "com", "/a/b/bad/"), url_filter.Rule("allow", "com", "/a/b/good/")]
+    urls = [f"http://h{i % 5}.com/{p}/{i}" for i in range(150) for p in ("de", "a/b/bad", "a/b/good")]
+    words = ["".join(random.Random(i).choices("abcdefgh", k=9)) for i in range(40)]
+    urls += [f"http://blog.net/post/{w}/print" for w in words]
+    want = {"http://z.net/de/ueber-uns": "block", "http://z.net/a/b/bad/page": "block", "http://z.net/a/b/good/page": "allow", "http://z.net/": "allow"}
+    rows = spark.createDataFrame(list(enumerate([*want, *urls])), "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.judge_urls(rows, rules).collect()}
+    assert len(got) == len(want) + len(urls)
+    assert [got[i].verdict for i in range(len(want))] == list(want.values())
+    assert {r.template for r in got.values() if r.host == "blog.net"} == {"post/*/print"}
+
+
 def test_licence_sentences_follow_their_rules(spark):
     wrapped = licences.SENTENCES["mit-grant"].replace(" and ", "\nand ") + ":\n\n" + licences.SENTENCES["mit-notice"] + "."
     texts = {
