@@ -45,7 +45,59 @@ SENTENCES = {
     ),
     "cc-by-nc-4-named": "Licensed under CC BY-NC 4.0",
     "cc-by-4-named": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "gpl-2-title": "GNU General Public License Version 2, June 1991",
+    "gpl-3-title": "GNU General Public License Version 3, 29 June 2007",
+    "lgpl-2.1-title": "GNU Lesser General Public License Version 2.1, February 1999",
+    "lgpl-3-title": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "agpl-3-title": "GNU Affero General Public License Version 3, 19 November 2007",
+    "mpl-2-title": "Mozilla Public License Version 2.0 1. Definitions",
+    "mpl-2-header": "subject to the terms of the Mozilla Public License, v. 2.0",
+    "isc-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "isc-grant-and": (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "cc0-title": "CC0 1.0 Universal",
+    "cc-by-4-text": "terms and conditions of this Creative Commons Attribution 4.0 International Public License",
+    "cc-by-sa-4-text": "terms and conditions of this Creative Commons Attribution-ShareAlike 4.0 International Public License",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain",
+}
+
+#: GNU licences by the name in their usual header, with the versions that it gives.
+_GNU = {"GPL": ("General", ("2", "3")), "LGPL": ("Lesser General", ("2.1", "3")), "AGPL": ("Affero General", ("3",))}
+_HEADER = "GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version"
+SENTENCES |= {f"{k.lower()}-{v}-header": _HEADER.format(name, v) for k, (name, versions) in _GNU.items() for v in versions}
+
+#: Names by which texts say what they are licensed under.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache-2.0", "Apache License v2.0"),
+    "MIT": ("MIT License", "MIT"),
+    "ISC": ("ISC License", "ISC"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0", "Creative Commons Zero"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
+    "Unlicense": ("Unlicense",),
 }
+for _k, (_name, _versions) in _GNU.items():
+    for _v in _versions:
+        _long = f"GNU {_name} Public License"
+        _names = [f"{n}{by}{_v}" for n in (_long, f"{_long} ({_k})", f"GNU {_k}", _k) for by in (" version ", " v", "v", " ")]
+        _full = _v if "." in _v else f"{_v}.0"
+        _names += [f"{_k}-{_full}", f"{_k}-{_full}-only", f"version {_v} of the {_long}"]
+        NAMES[f"{_k}-{_full}-or-later"] = tuple(f"{n} or {end}" for n in _names for end in ("later", "any later version", "(at your option) any later version"))
+        NAMES[f"{_k}-{_full}"] = tuple(_names)
+SENTENCES |= {f"{licence.lower()}-name": f"Licensed under the {names[0]}" for licence, names in NAMES.items()}
+
+#: What stands before a name in a notice.
+LEAD = (
+    r"(?:(?:licensed|released|distributed|available|published|provided|offered|shared) under "
+    r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?|spdx license identifier )"
+)
 
 #: Licences in order of precedence, each with the identifiers that must follow one another.
 RULES = (
@@ -59,14 +111,36 @@ RULES = (
     ("GPL-3.0", ("gpl-3-named",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-named",)),
     ("CC-BY-4.0", ("cc-by-4-named",)),
+    ("GPL-2.0", ("gpl-2-title",)),
+    ("GPL-3.0", ("gpl-3-title",)),
+    ("LGPL-2.1", ("lgpl-2.1-title",)),
+    ("LGPL-3.0", ("lgpl-3-title",)),
+    ("AGPL-3.0", ("agpl-3-title",)),
+    ("GPL-2.0-or-later", ("gpl-2-header",)),
+    ("GPL-3.0-or-later", ("gpl-3-header",)),
+    ("LGPL-2.1-or-later", ("lgpl-2.1-header",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-header",)),
+    ("AGPL-3.0-or-later", ("agpl-3-header",)),
+    ("MPL-2.0", ("mpl-2-title",)),
+    ("MPL-2.0", ("mpl-2-header",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("CC0-1.0", ("cc0-title",)),
+    ("CC-BY-4.0", ("cc-by-4-text",)),
+    ("CC-BY-SA-4.0", ("cc-by-sa-4-text",)),
+    ("Unlicense", ("unlicense-grant",)),
+    *((licence, (f"{licence.lower()}-name",)) for licence in NAMES),
 )
 
 #: Every known sentence has one of these words, so other texts need no splitting.
-SIGNAL = r"(?i)licen[cs]e|redistribut|permission notice|permission is hereby"
+SIGNAL = r"(?i)licen[cs]e|redistribut|permission notice|permission is hereby|(?:released|distributed|available|published|provided|offered|shared)\s+under|CC0 1\.0|public\s+domain"
+
 
+#: Words after which a statement is denied or, in the GNU licences, about other works.
+DENIED = r"(?<! not| never| no longer| covered work with a work)"
 
-#: Words that turn the statement after them into its opposite.
-DENIED = r"(?<! not| never| no longer)"
+#: The sample header at the end of the GNU licences, which licenses nothing.
+SAMPLE = r"how to apply these terms to your new (?:programs|libraries) .{0,3000}?any later version"
 
 
 def _normal(text: Column) -> Column:
@@ -86,10 +160,14 @@ def sentence_ids(text: Column) -> Column:
     marks or a heading, and be part of a longer one.
     """
     known = {_words(s): k for k, s in SENTENCES.items()}
-    longest_first = "|".join(sorted(known, key=len, reverse=True))
-    found = F.regexp_extract_all(_normal(text), F.lit(f"{DENIED} (?:{longest_first})(?= )"), F.lit(0))
+    names = {_words(n): f"{licence.lower()}-name" for licence, spelt in NAMES.items() for n in spelt}
+    sentences, named = ("|".join(sorted(table, key=len, reverse=True)) for table in (known, names))
+    words = F.regexp_replace(_normal(text), r"\blicence\b", "license")
+    found = F.regexp_extract_all(words, F.lit(f"{DENIED} (?:{SAMPLE}|{LEAD}(?:{named})|{sentences})(?= )"), F.lit(0))
+    found = F.transform(found, lambda s: F.regexp_replace(s, f"^ {LEAD}", ""))
+    known = {re.sub(f"^{LEAD}", "", s): k for s, k in known.items()} | names
     ids = F.create_map(*chain.from_iterable((F.lit(s), F.lit(k)) for s, k in known.items()))
-    return F.transform(found, lambda s: F.try_element_at(ids, F.trim(s)))
+    return F.array_compact(F.transform(found, lambda s: F.try_element_at(ids, F.trim(s))))
 
 
 def scan_licences(documents: DataFrame) -> DataFrame:

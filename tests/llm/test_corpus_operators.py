@@ -312,6 +312,24 @@ def test_every_licence_rule_fires_on_its_own_text(spark):
     assert got[len(own) :] == [["GPL-3.0-or-later"]] * 2
 
 
+def test_notices_name_common_licences(spark):
+    """The notices are made up."""
+    notices = {
+        "This project is released under the MIT License.": "MIT",
+        "The tool is distributed under the terms of the GNU GPL v2 or later.": "GPL-2.0-or-later",
+        "Available under the GNU Lesser General Public License version 2.1": "LGPL-2.1",
+        "// SPDX-License-Identifier: AGPL-3.0-only": "AGPL-3.0",
+        "This file is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "MPL-2.0",
+        "All pictures are shared under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Released under CC0.": "CC0-1.0",
+        "Published under the ISC licence": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+    }
+    assert _licences_of(spark, list(notices)) == [[name] for name in notices.values()]
+    whole = "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\nHow to Apply These Terms to Your New Programs\n\n" + GPL_HEADER
+    assert _licences_of(spark, [whole]) == [["GPL-3.0"]]
+
+
 def test_languages_of_unseen_texts(spark):
     """Invented words from two syllable sets stand for two languages."""
     rand = random.Random(3)
