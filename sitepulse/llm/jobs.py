@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitepulse.llm import decontamination, language, licences, line_dedup, mixing, quality, toxicity, url_filter
+from sitepulse.llm import decontamination, filter_audit, language, licences, line_dedup, mixing, quality, toxicity, url_filter
 from sitepulse.llm.near_duplicates import near_duplicate_groups
+from sitepulse.llm.passage_dedup import without_repeated_passages
 from sitepulse.llm.repeated_text import without_repeated_text
 
 
@@ -63,3 +64,13 @@ def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that occur earlier."""
     return without_repeated_text(_table(spark, source_dir, "documents"), digest=True)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that also stand elsewhere."""
+    return without_repeated_passages(_table(spark, source_dir, "documents"), digest=True)
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five filters removes, by source, for every order of applying them."""
+    return filter_audit.audit_text_filters(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
