@@ -25,7 +25,8 @@ def run_command(spark: SparkSession, stage: str, source_dir: str, root: str) ->
     If an input is missing, all missing ones are named on standard error, the
     status is 1 and nothing is written."""
     source_dir, root = source_dir.rstrip("/"), root.rstrip("/")
-    missing = [p for p in pipeline.stage_inputs(stage, source_dir, root) if sinks.read_if_written(spark, p, "c int") is None]
+    inputs = pipeline.stage_inputs(stage, source_dir, root)
+    missing = [" or ".join(i) for i in inputs if all(sinks.read_if_written(spark, p, "c int") is None for p in i)]
     if missing:
         print(f"{stage}: missing input: " + ", ".join(missing), file=sys.stderr)
         return 1, None

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sitepulse import commands
-from sitepulse.operators import approx, perturb
+from sitepulse.operators import approx, clean, perturb
 from sitepulse.plans import dashboard, fleet, gold, incremental, models, pipeline, quality, silver
 from sitepulse.schemas import RAW_SCHEMAS
 from sitepulse.sources import landing, new_run_root, read_raw_tables, sinks
@@ -307,7 +307,7 @@ def shuffle_events(spark: SparkSession, source_dir: str, seed: int = 42) -> Data
 
 
 def inject_reading_defects(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """The raw events with 8% of rows newly missing a battery and 5% given a signal sentinel."""
+    """The raw events with 8% of battery levels missing anew and 5% of signals swapped for a sentinel."""
     return perturb.inject_defects(read_raw_tables(spark, source_dir).events, seed)
 
 
@@ -351,8 +351,7 @@ def reading_quantiles_by_site(spark: SparkSession, source_dir: str) -> DataFrame
 
 def approx_top_alert_devices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to 20 devices with the most alerts from mergeable Misra-Gries summaries."""
-    events = unfilled_tables(spark, source_dir).events
-    alerts = events.where(F.coalesce(F.col("alert_flag"), F.lit(False)))
+    alerts = clean.filter_alerts(unfilled_tables(spark, source_dir).events)
     top = approx.heavy_hitters(alerts, "device_id", k=2000, top=20)
     return top.withColumnRenamed("approx_count", "approx_alert_count")
 

@@ -8,9 +8,10 @@ a third of all rows) is collapsed before the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sitepulse.functions import (
     nan_to_null,
@@ -128,44 +129,88 @@ def load_stamp(df: DataFrame, at: str) -> DataFrame:
 
 
 def filter_alerts(events: DataFrame, by: str = "flag") -> DataFrame:
-    """Alert rows, either flagged (``by='flag'``) or typed (``by='type'``)."""
+    """Alert rows, either flagged (``by='flag'``) or typed (``by='type'``).
+
+    A null flag is no alert, whatever the type says."""
     if by == "flag":
         return events.where(F.col("alert_flag"))
     return events.where(F.col("alert_type").isNotNull())
 
 
-def _exact_median_of_histogram(value: str, weight: str) -> Column:
-    # percentile with a frequency argument is exact and interpolates, so an
-    # even count gives the mean of the middle two values.
-    return F.percentile(F.col(value), F.lit(0.5), F.col(weight))
+def _value_range(value: Column) -> Column:
+    """Number of the range that a value falls into; larger values never have a smaller one.
+
+    Ranges are 0.4 percent wide, so a column of any size has a bounded number
+    of them: 2,400 between 0.01 and 100."""
+    return F.signum(value) * F.floor(F.log1p(F.abs(value) * F.lit(1e6)) * F.lit(256))
+
+
+def _value_at(values: Column, place: Column) -> Column:
+    """The value at a place, counted from 0, of a list of (value, rows) in any order."""
+    start = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(None).cast("double").alias("value"))
 
+    def step(state: Column, entry: Column) -> Column:
+        seen = state.seen + entry.rows
+        reached = state.value.isNull() & (seen > place)
+        return F.struct(seen.alias("seen"), F.when(reached, entry.value).otherwise(state.value).alias("value"))
 
-def median_fills(hist: DataFrame, by: str, column: str, weight: str):
+    return F.aggregate(F.array_sort(values), start, step, lambda state: state.value)
+
+
+def group_medians(hist: DataFrame, by: str, column: str, weight: str) -> DataFrame:
+    """(by, _median): exact medians of a ``(by, column, weight)`` histogram, the
+    mean of the middle two for an even count.
+
+    Values are counted by range, and only the range that holds the middle is
+    looked into.  So a group with millions of different values is spread over
+    tasks, and no more than the values of one range are ever held at once."""
+    rows = F.when(F.col(column).isNotNull(), F.col(weight)).otherwise(0).cast("long")
+    ranges = hist.groupBy(by, _value_range(F.col(column)).alias("_range")).agg(
+        F.sum(rows).alias("_n"), F.collect_list(F.struct(F.col(column).alias("value"), rows.alias("rows"))).alias("_values")
+    )
+    group = Window.partitionBy(by)
+    before = F.sum("_n").over(group.orderBy("_range")) - F.col("_n")
+    placed = ranges.select("*", before.alias("_before"), F.sum("_n").over(group).alias("_total"))
+
+    def middle(place: Column) -> Column:
+        here = (place >= F.col("_before")) & (place < F.col("_before") + F.col("_n"))
+        return F.max(F.when(here, _value_at(F.col("_values"), place - F.col("_before"))))
+
+    lower, upper = middle(F.expr("(_total - 1) div 2")), middle(F.expr("_total div 2"))
+    return placed.groupBy(by).agg((lower * 0.5 + upper * 0.5).alias("_median"))
+
+
+def _few_valued_medians(hist: DataFrame, by: str, column: str, weight: str) -> DataFrame:
+    """As ``group_medians``, in one step that holds all different values of a group."""
+    return hist.groupBy(by).agg(F.percentile(F.col(column), F.lit(0.5), F.col(weight)).alias("_median"))
+
+
+def median_fills(hist: DataFrame, by: str, column: str, weight: str, few_values: bool = False):
     """Exact fill values from a ``(by, column, weight)`` histogram.
 
     Returns ``(group_median, fallback)``: a DataFrame (by, _group_median)
     with the median of each group's non-null values (null for the null
     group, which skips the group stage), and a scalar subquery column with
     the median of the group-filled column (measured values plus, per group,
-    its nulls at the group median).  Both use ``percentile(value, 0.5,
-    weight)``, exact, with the mean of the middle two for an even count.
+    its nulls at the group median).
 
     No branch filters the histogram: nulls are excluded inside the
     aggregates and joins are null-safe, so the optimizer pushes no
     branch-specific predicate below the histogram and every branch shares
-    the same upstream shuffle."""
-    key, c = F.col(by), F.col(column)
-    group_median = hist.groupBy(by).agg(
-        F.percentile(F.when(key.isNotNull(), c), F.lit(0.5), F.col(weight)).alias("_group_median")
-    )
-    filled = hist.join(group_median, hist[by].eqNullSafe(group_median[by]), "left").select(
-        F.coalesce(hist[column], F.col("_group_median")).alias("_v"), hist[weight].alias(weight)
+    the same upstream shuffle.  ``few_values`` saves the counting by range for
+    columns of coarse readings, which take some thousand values at most."""
+    exact = _few_valued_medians if few_values else group_medians
+    medians = exact(hist, by, column, weight)
+    group_median = medians.select(by, F.when(F.col(by).isNotNull(), F.col("_median")).alias("_group_median"))
+    own = group_median.withColumnRenamed(by, "_by")
+    filled = hist.join(own, F.col(by).eqNullSafe(F.col("_by")), "left").select(
+        F.lit(0).alias("_all"), F.coalesce(column, "_group_median").alias("_v"), weight
     )
-    fallback = filled.agg(_exact_median_of_histogram("_v", weight)).scalar()
-    return group_median, fallback
+    values = filled.groupBy("_all", "_v").agg(F.sum(weight).alias(weight))
+    return group_median, exact(values, "_all", "_v", weight).select("_median").scalar()
 
 
-def impute_group_median(df: DataFrame, column: str, by: str, flag: str) -> DataFrame:
+def impute_group_median(df: DataFrame, column: str, by: str, flag: str, few_values: bool = False) -> DataFrame:
     """Fill nulls with the exact median of the row's group, then the rest with
     the median of the group-filled column.
 
@@ -174,11 +219,12 @@ def impute_group_median(df: DataFrame, column: str, by: str, flag: str) -> DataF
 
     Plan: one ``(group, value, count)`` histogram (a partial aggregate, so a
     hot group costs no more than its number of distinct values), exact
-    medians from it (``median_fills``), looked up in place.
+    medians from it (``median_fills``), looked up in place by the rows that
+    lack a value.
     """
     c = F.col(column)
     hist = df.groupBy(by, column).agg(F.count(F.lit(1)).alias("_n"))
-    return fill_in_place(df.withColumn(flag, c.isNull()), column, by, *median_fills(hist, by, column, "_n"))
+    return fill_in_place(df.withColumn(flag, c.isNull()), column, by, *median_fills(hist, by, column, "_n", few_values))
 
 
 def fill_in_place(df: DataFrame, column: str, by: str, group_median: DataFrame, fallback: Column) -> DataFrame:

@@ -5,8 +5,9 @@ smaller) aggregate, so the event side never shuffles for a join.  Where a
 per-row join is needed, the join strategy is left to Spark: with adaptive
 execution on, a dimension whose measured size is under
 ``spark.sql.adaptive.autoBroadcastJoinThreshold`` is broadcast and a larger
-one is sort-merge joined, with skewed partitions split.  Nothing is broadcast
-on faith.
+one is sort-merge joined.  As one device may send a third of all events, such
+joins deal the events of every device over ``SPREAD`` tasks.  Nothing is
+broadcast on faith.
 """
 
 from __future__ import annotations
@@ -33,27 +34,39 @@ def enrich_with_devices(df: DataFrame, devices: DataFrame, cols: Sequence[str] |
     return df.join(devices.select("device_id", *sel), "device_id", "left")
 
 
+#: Tasks over which a per-row join spreads the rows of one key.
+SPREAD = 16
+
+
+def spread_join(rows: DataFrame, ids: DataFrame, key: str, how: str, spread: int = SPREAD) -> DataFrame:
+    """Join ``rows`` with a table of at most one row per ``key``, for keys that very many rows share.
+
+    The keyed table is repeated once per task of a key, and each row picks one
+    of them by its content.  ``how`` is inner, left, left_semi or left_anti; null keys match
+    nothing."""
+    slots = ids.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    content = F.xxhash64(*[c for c in rows.columns if c != key])
+    return rows.withColumn("_slot", F.pmod(content, F.lit(spread)).cast("int")).join(slots, [key, "_slot"], how).drop("_slot")
+
+
+def non_active_ids(devices: DataFrame) -> DataFrame:
+    """Ids with some line whose status is not exactly 'active' (null counts as not active)."""
+    return devices.where(~F.col("status").eqNullSafe("active")).select("device_id").distinct()
+
+
 def flag_inactive_devices(events: DataFrame, devices: DataFrame, flag: str = "device_is_inactive") -> DataFrame:
     """Mark events whose device is listed with a status other than 'active'.
 
-    Removes no row; devices missing from the dimension get ``False``.  The
-    join side is the set of non-active ids, deduplicated.
-    """
-    non_active = (
-        devices.where(~F.col("status").eqNullSafe("active"))
-        .select(F.col("device_id").alias("_inactive_id"))
-        .distinct()
-        .withColumn("_hit", F.lit(True))
-    )
-    out = events.join(non_active, events["device_id"] == non_active["_inactive_id"], "left")
-    return out.withColumn(flag, F.coalesce(F.col("_hit"), F.lit(False))).drop("_inactive_id", "_hit")
+    Removes no row; devices missing from the dimension get ``False``."""
+    hits = non_active_ids(devices).withColumn(flag, F.lit(True))
+    out = spread_join(events, hits, "device_id", "left")
+    return out.select(*events.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
 def events_from_non_active(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Semi join: events whose device_id equals that of some register line
-    whose status is not exactly 'active' (null counts as not active)."""
-    non_active = devices.where(~F.col("status").eqNullSafe("active")).select("device_id")
-    return events.join(non_active, "device_id", "left_semi").select(*events.columns)
+    """Events whose device_id equals that of some register line whose status
+    is not exactly 'active' (null counts as not active)."""
+    return spread_join(events, non_active_ids(devices), "device_id", "left_semi").select(*events.columns)
 
 
 def latest_day(daily: DataFrame, date_col: str = "date") -> DataFrame:

@@ -61,25 +61,18 @@ def inject_defects(
 ) -> DataFrame:
     """Null a share of batteries and swap a share of signals for sentinels.
 
-    Only rows that can change take part: a battery that is already missing
-    cannot be newly nulled, a signal that already is a sentinel cannot newly
-    become one.  The per-row probability is scaled by total rows / eligible
-    rows (two counts, one scalar subquery), so that over the whole output the
-    newly defective rows make up ``battery_rate`` and ``signal_rate`` of all
-    rows.  Each sentinel is picked with equal chance."""
+    Of the rows with a battery level, ``battery_rate`` lose it; of those whose
+    signal is no sentinel yet, ``signal_rate`` get one, each with equal chance.
+    Every row is decided by its own content and the seed alone, so equal rows
+    fare alike and other rows do not matter."""
     b, s = F.col(battery), F.col(signal)
     b_ok = b.isNotNull() & ~F.isnan(b)
     s_ok = ~F.coalesce(s.isin(list(sentinels)), F.lit(False))
-    counts = df.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(b_ok).alias("nb"), F.count_if(s_ok).alias("ns")
-    )
-    p_b = F.least(F.lit(1.0), F.lit(battery_rate) * counts.select(F.coalesce(F.try_divide(F.col("n"), F.col("nb")), F.lit(0.0))).scalar())
-    p_s = F.least(F.lit(1.0), F.lit(signal_rate) * counts.select(F.coalesce(F.try_divide(F.col("n"), F.col("ns")), F.lit(0.0))).scalar())
     u_b = uniform(df, seed, "battery")
     u_s = uniform(df, seed, "signal")
     pick = F.pmod(row_hash(df, seed, "sentinel"), F.lit(len(sentinels)))
     sentinel = F.element_at(F.array(*[F.lit(float(v)) for v in sentinels]), (pick + 1).cast("int"))
     return df.withColumns({
-        battery: F.when(b_ok & (u_b < p_b), F.lit(None).cast("double")).otherwise(b),
-        signal: F.when(s_ok & (u_s < p_s), sentinel).otherwise(s),
+        battery: F.when(b_ok & (u_b < battery_rate), F.lit(None).cast("double")).otherwise(b),
+        signal: F.when(s_ok & (u_s < signal_rate), sentinel).otherwise(s),
     })

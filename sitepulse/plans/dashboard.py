@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from sitepulse.functions import mean_half_even, ratio_half_even, scaled_long
 from sitepulse.functions.numeric import round_div
-from sitepulse.operators import joins, topk
+from sitepulse.operators import clean, joins, topk
 from sitepulse.plans.gold import GOLD_TABLES_SQL, sql_mean_half_even, sql_ratio
 
 
@@ -39,7 +39,7 @@ def top_alert_devices(events: DataFrame, devices: DataFrame, k: int = 5) -> Data
     """The k devices with most flagged events (ties by device_id), with the
     listed type and home site and a chart label 'id (type)'."""
     counts = (
-        events.where(_alert() & F.col("device_id").isNotNull())
+        clean.filter_alerts(events).where(F.col("device_id").isNotNull())
         .groupBy("device_id")
         .agg(F.count(F.lit(1)).alias("alert_count"))
     )
@@ -95,7 +95,7 @@ def battery_by_site(events: DataFrame, sites: DataFrame) -> DataFrame:
 def alert_breakdown(events: DataFrame) -> DataFrame:
     """Events per non-null cleaned alert type, whatever the flag says."""
     return (
-        events.where(F.col("alert_type").isNotNull())
+        clean.filter_alerts(events, by="type")
         .groupBy("alert_type")
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -162,7 +162,7 @@ def battery_fills(ledger: BatchLedger, ids: list[int] | None = None):
     """Per-site exact median fills and the overall fallback (a scalar
     subquery), from the committed battery histogram."""
     hist = ledger.read("battery_hist", ids).groupBy("site_id", "battery_pct").agg(F.sum("_n").alias("_n"))
-    return clean.median_fills(hist, "site_id", "battery_pct", "_n")
+    return clean.median_fills(hist, "site_id", "battery_pct", "_n", few_values=True)
 
 
 def merged_silver_events(ledger: BatchLedger, silver_devices_df: DataFrame) -> DataFrame:

@@ -298,13 +298,13 @@ def run_stage(spark: SparkSession, stage: str, root: str, raw: RawTables | None
         [("dashboard_datasets", spark.read.parquet(path).count())], "output_name string, rows_written bigint")
 
 
-def stage_inputs(stage: str, source_dir: str, root: str) -> list[str]:
-    """Folders and files that a stage reads."""
+def stage_inputs(stage: str, source_dir: str, root: str) -> list[tuple[str, ...]]:
+    """Folders and files that a stage reads; of each tuple one is enough."""
     if stage == "bronze":
-        return [f"{source_dir}/{t}.parquet" for t in rules.RAW_TABLES]
+        return [(f"{source_dir}/{t}.parquet", f"{source_dir}/{t}.csv") for t in rules.RAW_TABLES]
     if stage == "silver":
-        return [f"{root}/raw/{t}" for t in rules.RAW_TABLES]
-    return [table_path(f"{root}/silver", t) for t in SILVER_NAMES]
+        return [(f"{root}/raw/{t}",) for t in rules.RAW_TABLES]
+    return [(table_path(f"{root}/silver", t),) for t in SILVER_NAMES]
 
 
 def daily_batch_run(raw: RawTables, root: str, resume: bool = True, at: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ identical rows may hold a large share of the feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from sitepulse import rules
 from sitepulse.functions import parse_strict_ts
@@ -21,23 +21,29 @@ from sitepulse.schemas import READING_COLUMNS, READING_DOUBLES, SILVER_EVENT_COL
 def raw_quality_profile(raw_events: DataFrame, raw_devices: DataFrame) -> DataFrame:
     """Before cleaning: rows from non-active devices, missing batteries,
     sentinel signals, repeated rows and alert rows, over every raw row."""
-    non_active = (
-        raw_devices.where(~F.col("status").eqNullSafe("active")).select("device_id").distinct()
-        .withColumn("_non_active", F.lit(True))
-    )
-    marked = raw_events.join(non_active, "device_id", "left")
+    non_active = joins.non_active_ids(raw_devices).withColumn("_non_active", F.lit(True))
     distinct_rows = (
         raw_events.transform(clean.nan_as_null, READING_DOUBLES).select(*READING_COLUMNS).distinct()
         .agg(F.count(F.lit(1))).scalar()
     )
     b, s = F.col("battery_pct"), F.col("signal_strength")
-    return marked.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.coalesce(F.col("_non_active"), F.lit(False))).alias("events_from_non_active"),
+    per_device = raw_events.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count_if(b.isNull() | F.isnan(b)).alias("missing_battery"),
         F.count_if(s.isin(list(rules.SIGNAL_SENTINELS))).alias("sentinel_signals"),
-        (F.count(F.lit(1)) - distinct_rows).alias("duplicate_rows"),
-        F.count_if(F.coalesce(F.col("alert_flag"), F.lit(False))).alias("alert_rows"),
+        F.count_if(F.col("alert_flag")).alias("alert_rows"),
+    )
+
+    def total(column: Column) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("long")
+
+    return per_device.join(non_active, "device_id", "left").agg(
+        total(F.col("rows")).alias("total_rows"),
+        total(F.when(F.col("_non_active"), F.col("rows"))).alias("events_from_non_active"),
+        total(F.col("missing_battery")).alias("missing_battery"),
+        total(F.col("sentinel_signals")).alias("sentinel_signals"),
+        (total(F.col("rows")) - distinct_rows).alias("duplicate_rows"),
+        total(F.col("alert_rows")).alias("alert_rows"),
     )
 
 

@@ -108,6 +108,12 @@ def finish_readings(events: DataFrame, silver_devices_df: DataFrame) -> DataFram
     )
 
 
+def fill_batteries(events: DataFrame) -> DataFrame:
+    """Step 4: missing levels at their site's median.  Levels come in tenths of
+    a percent, so a site has about a thousand different ones."""
+    return clean.impute_group_median(events, "battery_pct", "site_id", "battery_pct_is_null", few_values=True)
+
+
 def silver_events(
     raw_events: DataFrame,
     silver_devices_df: DataFrame,
@@ -120,11 +126,10 @@ def silver_events(
     the approximate one; it takes and returns the event frame.
     """
     at = at or utc_stamp()
-    impute = impute or (lambda df: clean.impute_group_median(df, "battery_pct", "site_id", "battery_pct_is_null"))
     out = (
         valid_readings(raw_events)
         .transform(normalize_alerts)
-        .transform(impute)
+        .transform(impute or fill_batteries)
         .transform(finish_readings, silver_devices_df)
         .transform(clean.load_stamp, at)
     )
@@ -148,7 +153,7 @@ def silver_events_staged(
     sinks.replace_parquet(valid_readings(raw_events).transform(normalize_alerts), stage_path)
     staged = raw_events.sparkSession.read.parquet(stage_path)
     out = (
-        staged.transform(lambda df: clean.impute_group_median(df, "battery_pct", "site_id", "battery_pct_is_null"))
+        staged.transform(fill_batteries)
         .transform(finish_readings, silver_devices_df)
         .transform(clean.load_stamp, at)
     )

@@ -13,9 +13,12 @@ text that does not parse becomes null and is counted, not fatal.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession, functions as F, types as T
 
 from sitepulse import rules
 from sitepulse.schemas import RAW_SCHEMAS
@@ -35,28 +38,73 @@ def raw_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/raw/{table}"
 
 
-def land_table(df: DataFrame, root: str, table: str, order: Sequence[str] | None = None) -> str:
-    """Write one table as headed CSV under ``<root>/raw/<table>/``."""
+def land_table(df: DataFrame, root: str, table: str, order: Sequence[str] | None = None) -> int:
+    """Write one table as headed CSV under ``<root>/raw/<table>/``; returns the
+    rows written, counted on their way to the files."""
     order = order or LANDING_ORDER.get(table)
     out = df.orderBy(*order) if order else df
-    path = raw_path(root, table)
-    sinks.replace_csv(out, path)
-    return path
+    written = Observation()
+    sinks.replace_csv(out.observe(written, F.count(F.lit(1)).alias("rows")), raw_path(root, table))
+    return written.get.get("rows", 0)
 
 
-def read_landed_text(spark: SparkSession, path: str) -> DataFrame:
-    """Landed CSV as all-text columns named by the header line."""
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
     return (
         spark.read.option("header", True)
-        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
         .option("inferSchema", False)
-        .csv(path)
     )
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The data files at ``path`` by the column names of their header lines.
+
+    Each file's first line is read by a small job of its own, several at a
+    time, so this costs as much as there are files, not as they hold."""
+    files = spark.read.text(path).inputFiles()
+    with ThreadPool(16) as pool:
+        headers = pool.map(lambda f: tuple(_csv_reader(spark).csv(unquote(f)).columns), files)
+    found: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers, strict=True):
+        if header:
+            found.setdefault(header, []).append(unquote(file))
+    return found
+
+
+def _numbered(text: DataFrame, column: str, files: DataFrame) -> DataFrame:
+    """Add the place of each line among all files, in order of file name and line.
+
+    A multi-line file is read by one task from top to bottom, so the counter of
+    rows within a partition (33 bits) rises along each file."""
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = text.withColumns({"_row": row, "_file": F.input_file_name()}).join(F.broadcast(files), "_file", "left")
+    number = F.shiftleft(F.col("_nth"), 33).bitwiseOR(F.col("_row"))
+    return placed.withColumn(column, number.cast("string")).drop("_row", "_file", "_nth")
+
+
+def read_landed_text(spark: SparkSession, path: str, line_number: str | None = None) -> DataFrame:
+    """CSV files as all-text columns, each file bound by its own header line.
+
+    ``path`` is a file or a folder.  Files may order their columns differently
+    or lack some, which are then null.  ``line_number`` names a column to fill
+    with the order of lines in files that do not bring it."""
+    by_header = _files_by_header(spark, path)
+    names = sorted(f for files in by_header.values() for f in files)
+    order = [(quote(f, safe="/:"), i) for i, f in enumerate(names)]
+    parts = []
+    for header, files in by_header.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        part = _csv_reader(spark).option("multiLine", True).schema(schema).csv(files)
+        if line_number and line_number not in header:
+            part = _numbered(part, line_number, spark.createDataFrame(order, "_file string, _nth long"))
+        parts.append(part)
+    if not parts:
+        return spark.createDataFrame([], T.StructType())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def _null_tokens(c: str) -> F.Column:
     col = F.col(c)
     return F.when((col == "") | col.isin(list(rules.MISSING_TOKENS)), F.lit(None).cast("string")).otherwise(col)
@@ -96,18 +144,23 @@ def parse_failures(text: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def scan_landed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A landed raw table read back with its declared types."""
-    return typed_scan(read_landed_text(spark, raw_path(root, table)), RAW_SCHEMAS[table])
+    """A landed raw table read back with its declared types.
+
+    Registers delivered without ``src_line`` get it from the order of their lines."""
+    return read_csv_table(spark, raw_path(root, table), table)
+
+
+def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The raw table ``table`` from a CSV file or a folder of them, with its declared types."""
+    schema = RAW_SCHEMAS[table]
+    number = "src_line" if "src_line" in schema.fieldNames() else None
+    return typed_scan(read_landed_text(spark, path, number), schema)
 
 
 def land_tables(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Land every table and report the data rows written per table, counted
-    from the landed files."""
+    """Land every table and report the data rows written per table."""
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name, df in tables.items():
-        land_table(df, root, name)
-        rows.append((name, read_landed_text(spark, raw_path(root, name)).count()))
+    rows = [(name, land_table(df, root, name)) for name, df in tables.items()]
     return spark.createDataFrame(rows, "table_name string, rows_landed bigint")
 
 

@@ -12,17 +12,22 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def replace_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").option("compression", "snappy")
+    """Replace the Parquet table at ``path`` with ``df``.
+
+    Partitioned tables are first dealt by their partition columns.  Adaptive
+    execution then splits large partitions and joins small ones, so the number
+    of files follows the size of the data."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("overwrite").option("compression", "snappy").partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
     """The table at ``path``, or None if nothing was ever written there.
 
     Any other failure to read is raised, so a storage error never looks like

@@ -1,7 +1,8 @@
 """Reading the raw tables as they land from the field.
 
 The source folder holds one Parquet dataset per raw table
-(``site_master.parquet``, ``devices.parquet``, ``sensor_events.parquet``).
+(``site_master.parquet``, ``devices.parquet``, ``sensor_events.parquet``), or
+headed CSV files of these names (``site_master.csv``, ...).
 Columns are selected by name, so a file with extra or reordered columns still
 binds correctly, and Catalyst prunes what a job does not use.
 """
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.schemas import RAW_SCHEMAS
+from sitepulse.sources import landing, sinks
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -23,9 +25,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One raw table, columns bound by name in schema order.
 
     The declared schema is handed to the reader, so no job is spent
-    inferring it from file footers; Parquet columns are matched by name."""
+    inferring it from file footers; Parquet columns are matched by name.
+    Without a Parquet table, the CSV file of the same name is read."""
     schema = RAW_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(source_dir, name))
+    df = sinks.read_if_written(spark, table_path(source_dir, name), schema)
+    if df is None:
+        return landing.read_csv_table(spark, f"{source_dir.rstrip('/')}/{name}.csv", name)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -3,12 +3,13 @@
 import collections
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sitepulse import jobs
-from sitepulse.operators import approx, perturb
+from sitepulse.operators import approx, clean, joins, perturb
 from sitepulse.plans import quality, silver
 from sitepulse.schemas import READING_COLUMNS
 from sitepulse.sources import read_raw_tables
@@ -58,18 +59,49 @@ def test_shuffle_key_depends_on_content_only(spark, raw):
     assert keys[0] == keys[1] != keys[2]
 
 
-def test_defect_rates(spark, raw):
-    out = perturb.inject_defects(raw, 42)
-    n = raw.count()
-    before = raw.agg(F.count_if(F.col("battery_pct").isNull() | F.isnan("battery_pct")).alias("b"),
-                     F.count_if(F.col("signal_strength").isin(999.0, -999.0, 0.0)).alias("s")).collect()[0]
-    after = out.agg(F.count_if(F.col("battery_pct").isNull() | F.isnan("battery_pct")).alias("b"),
-                    F.count_if(F.col("signal_strength").isin(999.0, -999.0, 0.0)).alias("s")).collect()[0]
-    assert abs((after.b - before.b) / n - 0.08) < 0.005
-    assert abs((after.s - before.s) / n - 0.05) < 0.005
-    assert out.count() == n
-    same = out.join(raw, READING_COLUMNS[:4] + ["received_at", "src_file"], "inner").count()
-    assert same >= n
+def test_defect_rates(raw):
+    sentinel = F.coalesce(F.col("signal_strength").isin(999.0, -999.0, 0.0), F.lit(False))
+    levelled = F.col("battery_pct").isNotNull() & ~F.isnan("battery_pct")
+    rows = raw.distinct()
+    before = rows.agg(F.count_if(levelled).alias("b"), F.count_if(~sentinel).alias("s"), F.count(F.lit(1)).alias("n")).first()
+    after = perturb.inject_defects(rows, 42).agg(F.count_if(levelled).alias("b"), F.count_if(~sentinel).alias("s"), F.count(F.lit(1)).alias("n")).first()
+    assert after.n == before.n
+    assert abs(1 - after.b / before.b - 0.08) < 0.005
+    assert abs(1 - after.s / before.s - 0.05) < 0.005
+
+
+def test_defects_of_a_row_depend_on_it_alone(raw):
+    some = F.col("device_id") < "DEV_00000100"
+    alone = perturb.inject_defects(raw.where(some), 42).collect()
+    among = perturb.inject_defects(raw, 42).where(some).collect()
+    assert sorted(map(str, alone)) == sorted(map(str, among))
+    assert perturb.inject_defects(raw.withColumn("battery_pct", F.lit(None).cast("double")), 42).count() == raw.count()
+
+
+def test_null_flags_are_no_alerts(spark):
+    # Made-up readings with every flag, typed and untyped.
+    rows = [(flag, kind) for flag in (True, False, None) for kind in ("offline", None)]
+    events = spark.createDataFrame(rows, "alert_flag boolean, alert_type string")
+    assert {tuple(r) for r in clean.filter_alerts(events).collect()} == {(True, "offline"), (True, None)}
+    assert {r.alert_flag for r in clean.filter_alerts(events, by="type").collect()} == {True, False, None}
+
+
+def test_rows_of_a_hot_device_are_dealt_over_many_tasks(spark):
+    events = spark.range(20_000).select(F.when(F.col("id") % 3 > 0, "hot").otherwise(F.col("id").cast("string")).alias("device_id"), "id")
+    devices = spark.createDataFrame([("hot", None), ("hot", "inactive"), ("3", "active"), ("6", "retired")], "device_id string, status string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = joins.flag_inactive_devices(events, devices)
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+        flagged = {r.device_id: r["count"] for r in out.where("device_is_inactive").groupBy("device_id").count().collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert max(sizes) < 4_000 and sum(sizes) == 20_000
+    assert flagged == {"hot": events.where("device_id = 'hot'").count(), "6": 1}
 
 
 def test_replicate_chunks(spark):
@@ -173,3 +205,23 @@ def test_session_settings():
     b = session.apply(Builder())
     assert b.conf["spark.sql.adaptive.enabled"] == "true"
     assert b.conf["spark.sql.session.timeZone"] == "UTC"
+
+
+def test_medians_equal_numpy_for_groups_of_every_kind(spark):
+    # Made-up groups: a million different values, two far apart, negatives, tiny values, repeats, nulls only.
+    rand = np.random.default_rng(4)
+    groups = {
+        "many": rand.normal(50, 20, 1_000_000), "apart": np.array([-1e200, 1e-300]), "negative": -rand.random(1001),
+        "tiny": rand.random(500) * 1e-9, "repeats": rand.integers(0, 3, 10_000).astype(float), "one": np.array([7.5]),
+    }
+    rows = spark.createDataFrame(pd.concat([pd.DataFrame({"site": k, "v": v}) for k, v in groups.items()]))
+    rows = rows.unionByName(spark.createDataFrame([("none", None)], "site string, v double"))
+    hist = rows.groupBy("site", "v").agg(F.count(F.lit(1)).alias("n"))
+    got = {r.site: r._median for r in clean.group_medians(hist, "site", "v", "n").collect()}
+    assert got == {"none": None, **{k: pytest.approx(np.median(v), rel=1e-15) for k, v in groups.items()}}
+
+
+def test_both_ways_to_the_median_fill_alike(raw):
+    some = raw.select("event_id", "site_id", "battery_pct").transform(clean.nan_as_null, ["battery_pct"])
+    filled = [_rows(clean.impute_group_median(some, "battery_pct", "site_id", "was_null", few)) for few in (True, False)]
+    assert filled[0] == filled[1]
