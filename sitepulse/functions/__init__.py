@@ -4,6 +4,7 @@ from sitepulse.functions.text import strip_ws, title_case, trim_lower
 from sitepulse.functions.numeric import (
     scaled_long,
     mean_half_up,
+    mean_from_sums,
     mean_half_even,
     ratio_half_up,
     ratio_half_even,
@@ -17,7 +18,7 @@ __all__ = [
     "trim_lower",
     "scaled_long",
     "mean_half_up",
-    "mean_half_even",
+    "mean_from_sums", "mean_half_even",
     "ratio_half_up",
     "ratio_half_even",
     "nan_to_null",

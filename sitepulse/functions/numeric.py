@@ -64,13 +64,14 @@ def ratio_half_even(num, den, digits: int) -> Column:
     return F.when(den > 0, n / F.lit(float(10 ** digits)))
 
 
+def mean_from_sums(s, n, digits: int = 2, scale: int = READING_SCALE, half_even: bool = False) -> Column:
+    """The rounded mean of ``n`` readings whose scaled longs add up to ``s``; null without readings."""
+    s, n = _col(s), _col(n)
+    return F.when(n > 0, round_div(s, n * F.lit(10 ** (scale - digits)), half_even) / F.lit(float(10 ** digits)))
+
+
 def _scaled_mean(c, digits: int, scale: int, half_even: bool) -> Column:
-    s = F.sum(scaled_long(c, scale))
-    n = F.count(_col(c))
-    # The mean in units of 10^-scale is s / n; rounding it to `digits`
-    # decimals divides s by n * 10^(scale - digits).
-    den = n * F.lit(10 ** (scale - digits))
-    return F.when(n > 0, round_div(s, den, half_even) / F.lit(float(10 ** digits)))
+    return mean_from_sums(F.sum(scaled_long(c, scale)), F.count(_col(c)), digits, scale, half_even)
 
 
 def mean_half_up(c, digits: int = 2, scale: int = READING_SCALE) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sitepulse import commands
 from sitepulse.operators import approx, clean, perturb
-from sitepulse.plans import dashboard, fleet, gold, incremental, models, pipeline, quality, silver
+from sitepulse.plans import dashboard, fleet, gold, incremental, models, pipeline, quality, rollup, silver
 from sitepulse.schemas import RAW_SCHEMAS
 from sitepulse.sources import landing, new_run_root, read_raw_tables, sinks
 from sitepulse.streaming import events as stream_events
@@ -53,19 +53,14 @@ def unfilled_tables(spark: SparkSession, source_dir: str) -> SilverTables:
     )
 
 
-def checkpointed_silver(spark: SparkSession, source_dir: str) -> SilverTables:
-    """Silver tables for jobs that compute several results from them: the
-    events are cleaned once and written as Parquet under the session's
-    workspace (shared storage on a cluster), then read back.  This cuts the
-    lineage and keeps columnar scans with pruning for every result."""
-    raw = read_raw_tables(spark, source_dir)
-    at = silver.utc_stamp()
-    devices = silver.silver_devices(raw.devices, at)
-    root = new_run_root(spark, "silver_events")
-    events = silver.silver_events_staged(raw.events, devices, f"{root}/valid_readings", at)
-    sinks.replace_parquet(events, f"{root}/silver_sensor_events")
-    return SilverTables(sites=silver.silver_sites(raw.sites, at), devices=devices,
-                        events=spark.read.parquet(f"{root}/silver_sensor_events"))
+def _unfilled_sums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event sums for charts that show no battery levels."""
+    return rollup.event_sums(unfilled_tables(spark, source_dir).events)
+
+
+def _filled_sums(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = f"{new_run_root(spark, 'event_sums')}/event_sums"
+    return rollup.filled_event_sums(read_raw_tables(spark, source_dir).events, path)
 
 
 # -- silver -----------------------------------------------------------------
@@ -143,31 +138,27 @@ def site_signal_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- dashboard --------------------------------------------------------------
 
 def kpi_cards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_cards(unfilled_tables(spark, source_dir).events)
+    return dashboard.kpi_cards(_unfilled_sums(spark, source_dir))
 
 
 def top_alert_devices(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = unfilled_tables(spark, source_dir)
-    return dashboard.top_alert_devices(s.events, s.devices)
+    return dashboard.top_alert_devices(_unfilled_sums(spark, source_dir), silver_devices(spark, source_dir))
 
 
 def daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = unfilled_tables(spark, source_dir)
-    return dashboard.daily_trend(s.events, s.sites)
+    return dashboard.daily_trend(_unfilled_sums(spark, source_dir), silver_sites(spark, source_dir))
 
 
 def battery_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
-    return dashboard.battery_by_type(s.events, s.devices)
+    return dashboard.battery_by_type(_filled_sums(spark, source_dir), silver_devices(spark, source_dir))
 
 
 def battery_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_tables(spark, source_dir)
-    return dashboard.battery_by_site(s.events, s.sites)
+    return dashboard.battery_by_site(_filled_sums(spark, source_dir), silver_sites(spark, source_dir))
 
 
 def alert_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.alert_breakdown(unfilled_tables(spark, source_dir).events)
+    return dashboard.alert_breakdown(_unfilled_sums(spark, source_dir))
 
 
 def top_sites(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,13 +171,13 @@ def top_sites_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = checkpointed_silver(spark, source_dir)
-    return dashboard.all_datasets(s.events, s.sites, s.devices)
+    sites, devices = silver_sites(spark, source_dir), silver_devices(spark, source_dir)
+    return dashboard.all_datasets(_filled_sums(spark, source_dir), sites, devices)
 
 
 def bi_rollups(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = checkpointed_silver(spark, source_dir)
-    return dashboard.bi_rollups(gold.site_daily_kpis(s.events, s.sites), gold.device_alert_summary(s.events, s.devices))
+    sites, devices = silver_sites(spark, source_dir), silver_devices(spark, source_dir)
+    return dashboard.bi_rollups(_filled_sums(spark, source_dir), sites, devices)
 
 
 # -- fleet ------------------------------------------------------------------

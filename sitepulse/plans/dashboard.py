@@ -4,28 +4,25 @@ Unlike the gold summaries, the dashboard drops rows with a null grouping key
 (a site or device that is unknown cannot be charted) and rounds to one
 decimal half to even.  Top-k lists sort and cut with one TakeOrderedAndProject
 before any join, so only k rows meet the dimension.
+
+All charts are drawn from ``rollup.event_sums``, passed as ``sums``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from sitepulse.functions import mean_half_even, ratio_half_even, scaled_long
-from sitepulse.functions.numeric import round_div
+from sitepulse.functions import mean_from_sums, ratio_half_even
 from sitepulse.operators import clean, joins, topk
 from sitepulse.plans.gold import GOLD_TABLES_SQL, sql_mean_half_even, sql_ratio
 
 
-def _alert():
-    return F.coalesce(F.col("alert_flag"), F.lit(False))
-
-
-def kpi_cards(events: DataFrame) -> DataFrame:
+def kpi_cards(sums: DataFrame) -> DataFrame:
     """One row: total events, total alerts, alert rate in percent (1 decimal,
     half to even) and the number of distinct devices that reported."""
-    agg = events.agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_if(_alert()).alias("total_alerts"),
+    agg = sums.agg(
+        F.coalesce(F.sum("events"), F.lit(0)).alias("total_events"),
+        F.coalesce(F.sum("alerts"), F.lit(0)).alias("total_alerts"),
         F.countDistinct("device_id").alias("unique_devices"),
     )
     return agg.select(
@@ -35,13 +32,13 @@ def kpi_cards(events: DataFrame) -> DataFrame:
     )
 
 
-def top_alert_devices(events: DataFrame, devices: DataFrame, k: int = 5) -> DataFrame:
+def top_alert_devices(sums: DataFrame, devices: DataFrame, k: int = 5) -> DataFrame:
     """The k devices with most flagged events (ties by device_id), with the
     listed type and home site and a chart label 'id (type)'."""
     counts = (
-        clean.filter_alerts(events).where(F.col("device_id").isNotNull())
+        sums.where((F.col("alerts") > 0) & F.col("device_id").isNotNull())
         .groupBy("device_id")
-        .agg(F.count(F.lit(1)).alias("alert_count"))
+        .agg(F.sum("alerts").alias("alert_count"))
     )
     ranked = topk.top_k(counts, "alert_count", "device_id", k)
     out = joins.enrich_with_devices(ranked, devices, ["device_type", "site_id"])
@@ -49,56 +46,42 @@ def top_alert_devices(events: DataFrame, devices: DataFrame, k: int = 5) -> Data
     return out.select("rank", "device_id", "alert_count", "device_type", "site_id", label.alias("label"))
 
 
-def daily_trend(events: DataFrame, sites: DataFrame) -> DataFrame:
+def daily_trend(sums: DataFrame, sites: DataFrame) -> DataFrame:
     """Events per (date, site) with the site name; null sites left out."""
     agg = (
-        events.where(F.col("site_id").isNotNull())
-        .groupBy(F.to_date("event_ts").alias("event_date"), "site_id")
-        .agg(F.count(F.lit(1)).alias("event_count"))
+        sums.where(F.col("site_id").isNotNull())
+        .groupBy(F.col("date").alias("event_date"), "site_id")
+        .agg(F.sum("events").alias("event_count"))
     )
     return joins.enrich_with_sites(agg, sites, ["site_name"]).select("event_date", "site_id", "event_count", "site_name")
 
 
-def battery_by_type(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Mean battery (1 decimal, half to even) per listed device type.
+def _mean_battery(digits: int = 1, half_even: bool = True) -> Column:
+    return mean_from_sums(F.sum("battery_sum"), F.sum("battery_count"), digits, half_even=half_even).alias("avg_battery_pct")
 
-    Events are summed per device first; only those partial sums meet the
-    device register, and unlisted devices drop out in the inner join."""
+
+def battery_by_type(sums: DataFrame, devices: DataFrame) -> DataFrame:
+    """Mean battery (1 decimal, half to even) per listed device type; unlisted
+    devices drop out."""
     per_device = (
-        events.where(F.col("device_id").isNotNull())
+        sums.where(F.col("device_id").isNotNull())
         .groupBy("device_id")
-        .agg(F.sum(scaled_long("battery_pct")).alias("_s"), F.count("battery_pct").alias("_n"))
+        .agg(F.sum("battery_sum").alias("battery_sum"), F.sum("battery_count").alias("battery_count"))
     )
     typed = per_device.join(devices.select("device_id", "device_type"), "device_id", "inner")
-    agg = typed.where(F.col("device_type").isNotNull()).groupBy("device_type").agg(
-        F.sum("_s").alias("_s"), F.sum("_n").alias("_n")
-    )
-    return agg.select("device_type", _half_even_from_sums("_s", "_n").alias("avg_battery_pct"))
-
+    return typed.where(F.col("device_type").isNotNull()).groupBy("device_type").agg(_mean_battery())
 
-def _half_even_from_sums(s: str, n: str, digits: int = 1, scale: int = 3):
-    den = F.col(n) * F.lit(10 ** (scale - digits))
-    return F.when(F.col(n) > 0, round_div(F.col(s), den, half_even=True) / F.lit(float(10 ** digits)))
 
-
-def battery_by_site(events: DataFrame, sites: DataFrame) -> DataFrame:
+def battery_by_site(sums: DataFrame, sites: DataFrame) -> DataFrame:
     """Mean battery (1 decimal, half to even) per non-null site, with the
     site name (null when the site is unlisted; the row stays)."""
-    agg = (
-        events.where(F.col("site_id").isNotNull())
-        .groupBy("site_id")
-        .agg(mean_half_even("battery_pct").alias("avg_battery_pct"))
-    )
+    agg = sums.where(F.col("site_id").isNotNull()).groupBy("site_id").agg(_mean_battery())
     return joins.enrich_with_sites(agg, sites, ["site_name"]).select("site_id", "avg_battery_pct", "site_name")
 
 
-def alert_breakdown(events: DataFrame) -> DataFrame:
+def alert_breakdown(sums: DataFrame) -> DataFrame:
     """Events per non-null cleaned alert type, whatever the flag says."""
-    return (
-        clean.filter_alerts(events, by="type")
-        .groupBy("alert_type")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    return clean.filter_alerts(sums, by="type").groupBy("alert_type").agg(F.sum("events").alias("count"))
 
 
 def top_sites(trend: DataFrame, k: int = 5) -> DataFrame:
@@ -168,23 +151,30 @@ def dashboard_datasets(
     return out
 
 
-def all_datasets(events: DataFrame, sites: DataFrame, devices: DataFrame) -> DataFrame:
-    """The long dashboard table from one set of silver tables."""
-    trend = daily_trend(events, sites)
+def all_datasets(sums: DataFrame, sites: DataFrame, devices: DataFrame) -> DataFrame:
+    """The long dashboard table."""
+    trend = daily_trend(sums, sites)
     return dashboard_datasets(
-        kpi_cards(events),
-        top_alert_devices(events, devices),
+        kpi_cards(sums),
+        top_alert_devices(sums, devices),
         top_sites_trend(trend, top_sites(trend)),
-        battery_by_type(events, devices),
-        alert_breakdown(events),
-        battery_by_site(events, sites),
+        battery_by_type(sums, devices),
+        alert_breakdown(sums),
+        battery_by_site(sums, sites),
     )
 
 
-def bi_rollups(daily: DataFrame, summary: DataFrame, k: int = 5) -> DataFrame:
-    """BI measures over the gold tables as rows (metric, label, label2, value):
-    total events and alerts, the top k devices by alerts, events by date and
-    site name, and mean device battery per device type."""
+def bi_rollups(sums: DataFrame, sites: DataFrame, devices: DataFrame, k: int = 5) -> DataFrame:
+    """BI measures as rows (metric, label, label2, value): total events and
+    alerts, the top k devices by alerts, events by date and site name, and, per
+    device type, the mean of its devices' mean battery at each site."""
+    daily = joins.enrich_with_sites(
+        sums.groupBy("date", "site_id").agg(F.sum("events").alias("total_events"), F.sum("alerts").alias("total_alerts")),
+        sites, ["site_name"])
+    summary = joins.enrich_with_devices(
+        sums.groupBy("device_id", "site_id").agg(F.sum("alerts").alias("total_alerts"), _mean_battery(2, half_even=False)),
+        devices, ["device_type"])
+
     def shape(df, metric, label, label2, value):
         return df.select(F.lit(metric).alias("metric"), label.cast("string").alias("label"),
                          label2.cast("string").alias("label2"), value.cast("double").alias("value"))

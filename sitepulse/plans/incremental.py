@@ -33,8 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructType
 
 from sitepulse import rules
-from sitepulse.functions import scaled_long
-from sitepulse.functions.numeric import round_div
+from sitepulse.functions import mean_from_sums, scaled_long
 from sitepulse.operators import clean
 from sitepulse.plans import silver
 from sitepulse.plans.gold import DAILY_COLUMNS
@@ -177,11 +176,6 @@ def merged_silver_events(ledger: BatchLedger, silver_devices_df: DataFrame) -> D
     return out.select(*[c for c in SILVER_EVENT_COLUMNS if c != LOAD_STAMP])
 
 
-def mean_from_sums(s, n, digits: int = 2, scale: int = rules.READING_SCALE):
-    den = n * F.lit(10 ** (scale - digits))
-    return F.when(n > 0, round_div(s, den, half_even=False) / F.lit(float(10 ** digits)))
-
-
 def incremental_daily_kpis(ledger: BatchLedger, sites: DataFrame) -> DataFrame:
     """site_daily_kpis over all committed batches, from the state tables.
 

@@ -277,7 +277,7 @@ def run_stage(spark: SparkSession, stage: str, root: str, raw: RawTables | None
 
     Only ``bronze`` needs the raw tables; the others read what earlier stages
     wrote.  Every stage replaces its outputs completely."""
-    from sitepulse.plans import dashboard
+    from sitepulse.plans import dashboard, rollup
     from sitepulse.sources import landing
 
     silver_root = f"{root}/silver"
@@ -291,9 +291,10 @@ def run_stage(spark: SparkSession, stage: str, root: str, raw: RawTables | None
     if stage == "gold":
         return gold_materialize(spark, silver_root, f"{root}/gold").withColumnRenamed("table_name", "output_name")
     s = read_silver(spark, silver_root)
-    path = f"{root}/dashboard/dashboard_datasets"
-    sinks.replace_parquet(
-        dashboard.all_datasets(s["silver_sensor_events"], s["silver_sites"], s["silver_devices"]), path)
+    sums_path, path = (f"{root}/dashboard/{name}" for name in ("event_sums", "dashboard_datasets"))
+    sinks.replace_parquet(rollup.event_sums(s["silver_sensor_events"]), sums_path)
+    sums = spark.read.parquet(sums_path)
+    sinks.replace_parquet(dashboard.all_datasets(sums, s["silver_sites"], s["silver_devices"]), path)
     return spark.createDataFrame(
         [("dashboard_datasets", spark.read.parquet(path).count())], "output_name string, rows_written bigint")
 

@@ -27,12 +27,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sitepulse import rules
-from sitepulse.functions import parse_strict_ts, scaled_long
+from sitepulse.functions import mean_from_sums, parse_strict_ts, scaled_long
 from sitepulse.operators import clean, joins
 from sitepulse.plans import silver
 from sitepulse.plans.gold import hour_of, sql_mean_half_up
 from sitepulse.plans.silver import SILVER_TABLES_SQL, sql_domain, sql_ts
-from sitepulse.plans.incremental import BatchLedger, mean_from_sums, write_batch, anti_join_seen, reading_day
+from sitepulse.plans.incremental import BatchLedger, write_batch, anti_join_seen, reading_day
 from sitepulse.sources import landing, sinks
 from sitepulse.schemas import LOAD_STAMP, RAW_SENSOR_EVENTS, READING_COLUMNS, READING_DOUBLES, SILVER_EVENT_COLUMNS
 
@@ -219,7 +219,7 @@ def stream_device_alert_counts(ledger: BatchLedger) -> DataFrame:
 
 def stream_alert_feed(ledger: BatchLedger, sites: DataFrame) -> DataFrame:
     """Each accepted alert reading, cleaned and labelled with its site."""
-    rows = _accepted(ledger).drop("_day").where(F.col("alert_flag")).transform(silver.normalize_alerts)
+    rows = _accepted(ledger).drop("_day").transform(clean.filter_alerts).transform(silver.normalize_alerts)
     out = rows.join(sites.select("site_id", "site_name"), "site_id", "left")
     return out.select(F.col("event_id"), F.col("_ts").alias("event_ts"), "device_id", "site_id", "site_name",
                       "alert_type", "received_at")

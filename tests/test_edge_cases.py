@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from sitepulse.plans import dashboard, gold, silver
+from sitepulse.plans import dashboard, gold, rollup, silver
 from sitepulse.schemas import RAW_DEVICES, RAW_SENSOR_EVENTS, RAW_SITE_MASTER
 
 AT = "2025-01-01T00:00:00"
@@ -91,9 +91,9 @@ def test_hourly_and_daily(spark, cleaned):
     c = daily["C"]
     assert c["total_alerts"] == 0 and c["critical_alerts"] == 1
     assert c["avg_signal_strength_dbm"] is None and c["avg_temperature_c"] is None
-    cards = dashboard.kpi_cards(events).collect()[0]
+    cards = dashboard.kpi_cards(rollup.event_sums(events)).collect()[0]
     assert tuple(cards) == (7, 2, 28.6, 4)
-    by_site = {r["site_id"]: r["avg_battery_pct"] for r in dashboard.battery_by_site(events, sites).collect()}
+    by_site = {r["site_id"]: r["avg_battery_pct"] for r in dashboard.battery_by_site(rollup.event_sums(events), sites).collect()}
     assert by_site == {"A": 15.0, "B": 90.0, "C": 20.0}
 
 
@@ -162,10 +162,9 @@ def test_rounding_ties(spark):
 
 
 def test_top_device_label_for_unlisted(spark):
-    events = spark.createDataFrame(
-        [("D9", True), ("D9", True), ("D1", True)], "device_id string, alert_flag boolean")
+    sums = spark.createDataFrame([("D9", 1), ("D9", 1), ("D1", 1), ("D2", 0)], "device_id string, alerts long")
     devices = spark.createDataFrame([("D1", "camera", "A")], "device_id string, device_type string, site_id string")
-    out = dashboard.top_alert_devices(events, devices).collect()
+    out = dashboard.top_alert_devices(sums, devices).collect()
     assert [r["label"] for r in out] == ["D9 (?)", "D1 (camera)"]
     assert [r["rank"] for r in out] == [1, 2]
 
