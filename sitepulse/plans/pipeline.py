@@ -26,29 +26,55 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def read_silver_table(spark: SparkSession, silver_root: str, name: str) -> DataFrame:
-    """One silver table as written, with its declared schema."""
-    return spark.read.schema(schemas.SILVER_SCHEMAS[name]).parquet(table_path(silver_root, name))
+_VERSION = "version long"
+
+
+def _latest_version(spark: SparkSession, silver_root: str) -> int:
+    """Number of the last finished refresh, 0 if there was none."""
+    finished = sinks.read_if_written(spark, table_path(silver_root, "versions"), _VERSION)
+    return (finished.agg(F.max("version")).first()[0] or 0) if finished is not None else 0
+
+
+def _version_root(silver_root: str, version: int) -> str:
+    return table_path(silver_root, f"tables_{version % 2}")
+
+
+def silver_location(spark: SparkSession, silver_root: str) -> str:
+    """The folder that holds the three silver tables of the last finished refresh."""
+    return _version_root(silver_root, _latest_version(spark, silver_root))
+
+
+def _read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(schemas.SILVER_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_silver(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
-    """The three silver tables as written."""
-    return {name: read_silver_table(spark, silver_root, name) for name in SILVER_NAMES}
+    """The three silver tables of the last finished refresh."""
+    folder = silver_location(spark, silver_root)
+    return {name: _read_table(spark, folder, name) for name in SILVER_NAMES}
 
 
 def silver_refresh(raw: RawTables, silver_root: str, at: str | None = None) -> DataFrame:
-    """Clean the raw tables and replace the three silver tables.
+    """Clean the raw tables and replace the three silver tables at once.
+
+    The tables go to one of two folders, the one that readers do not use.  A
+    record of the new version, written last, turns readers to it, so they
+    always see three tables of one run, and a stopped refresh changes nothing.
+    The folder left behind is overwritten by the next refresh.
 
     Devices are written first and events are flagged against the devices
     as written in the same run.  Returns (table_name, rows_written)."""
     spark = raw.events.sparkSession
     at = at or silver.utc_stamp()
-    sinks.replace_parquet(silver.silver_sites(raw.sites, at), table_path(silver_root, "silver_sites"))
-    sinks.replace_parquet(silver.silver_devices(raw.devices, at), table_path(silver_root, "silver_devices"))
-    devices = read_silver_table(spark, silver_root, "silver_devices")
-    events = silver.silver_events_staged(raw.events, devices, table_path(silver_root, "_staging/valid_readings"), at)
-    sinks.replace_parquet(events, table_path(silver_root, "silver_sensor_events"))
-    return written_counts(spark, silver_root, SILVER_NAMES)
+    version = _latest_version(spark, silver_root) + 1
+    folder = _version_root(silver_root, version)
+    sinks.replace_parquet(silver.silver_sites(raw.sites, at), table_path(folder, "silver_sites"))
+    sinks.replace_parquet(silver.silver_devices(raw.devices, at), table_path(folder, "silver_devices"))
+    devices = _read_table(spark, folder, "silver_devices")
+    sinks.replace_parquet(silver.silver_events(raw.events, devices, at), table_path(folder, "silver_sensor_events"))
+    counts = written_counts(spark, folder, SILVER_NAMES)
+    spark.createDataFrame([(version,)], _VERSION).coalesce(1).write.mode("append").parquet(table_path(silver_root, "versions"))
+    return counts
 
 
 def written_counts(spark: SparkSession, root: str, names) -> DataFrame:
@@ -170,9 +196,10 @@ def external_tables(spark: SparkSession, db: str, silver_root: str) -> None:
     over ``silver_root``, without the load stamp.  Tables that exist are moved
     to this folder, so the latest refresh shows."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    folder = silver_location(spark, silver_root)
     for name in SILVER_NAMES:
         cols = schemas.ddl(schemas.without_stamp(schemas.SILVER_SCHEMAS[name]))
-        location = table_path(silver_root, name)
+        location = table_path(folder, name)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} ({cols}) USING parquet LOCATION '{location}'")
         spark.sql(f"ALTER TABLE {db}.{name} SET LOCATION '{location}'")
         spark.catalog.refreshTable(f"{db}.{name}")
@@ -305,7 +332,7 @@ def stage_inputs(stage: str, source_dir: str, root: str) -> list[tuple[str, ...]
         return [(f"{source_dir}/{t}.parquet", f"{source_dir}/{t}.csv") for t in rules.RAW_TABLES]
     if stage == "silver":
         return [(f"{root}/raw/{t}",) for t in rules.RAW_TABLES]
-    return [(table_path(f"{root}/silver", t),) for t in SILVER_NAMES]
+    return [(table_path(f"{root}/silver", "versions"),)]
 
 
 def daily_batch_run(raw: RawTables, root: str, resume: bool = True, at: str | None = None) -> DataFrame:

@@ -136,30 +136,6 @@ def silver_events(
     return out.select(*SILVER_EVENT_COLUMNS)
 
 
-def silver_events_staged(
-    raw_events: DataFrame,
-    silver_devices_df: DataFrame,
-    stage_path: str,
-    at: str | None = None,
-) -> DataFrame:
-    """``silver_events`` for writing jobs: the deduplicated, time-checked
-    readings are written once to ``stage_path`` (Parquet), and the median
-    histogram, the fill and the finishing steps all read that table.  The
-    raw feed is scanned and shuffled for dedup exactly once, where the lazy
-    plan would repeat the dedup in each branch that needs it."""
-    from sitepulse.sources import sinks
-
-    at = at or utc_stamp()
-    sinks.replace_parquet(valid_readings(raw_events).transform(normalize_alerts), stage_path)
-    staged = raw_events.sparkSession.read.parquet(stage_path)
-    out = (
-        staged.transform(fill_batteries)
-        .transform(finish_readings, silver_devices_df)
-        .transform(clean.load_stamp, at)
-    )
-    return out.select(*SILVER_EVENT_COLUMNS)
-
-
 def silver_events_unfilled(raw_events: DataFrame, silver_devices_df: DataFrame) -> DataFrame:
     """Event cleaning without the median fill: the battery keeps its received
     value (``battery_pct_is_null`` still marks nulls) and there is no load

@@ -8,7 +8,7 @@ from sitepulse import commands, jobs
 def test_missing_input_is_named_and_nothing_written(spark, sf0001, scratch_dir, capsys):
     status, report = commands.run_command(spark, "gold", sf0001, f"{scratch_dir}/root")
     assert (status, report) == (1, None)
-    assert "silver_sensor_events" in capsys.readouterr().err
+    assert f"{scratch_dir}/root/silver/versions" in capsys.readouterr().err
 
 
 def test_command_replaces_its_outputs_on_changed_input(spark, sf0001, odd, scratch_dir):

@@ -2,6 +2,7 @@
 written to a fresh scratch folder and checked by reading back."""
 
 import collections
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,33 @@ def test_refresh_and_partitioned_rerun(spark, sf0001, scratch_dir):
     assert "1999-01-01" not in out and sum(out.values()) == direct.count()
 
 
+def test_readers_see_three_tables_of_one_run(spark, sf0001, odd, scratch_dir, monkeypatch):
+    def stamps():
+        return {r[0] for t in pipeline.read_silver(spark, scratch_dir).values() for r in t.select(LOAD_STAMP).distinct().collect()}
+
+    raw = read_raw_tables(spark, sf0001)
+    pipeline.silver_refresh(raw, scratch_dir, at="first")
+    reader = pipeline.read_silver(spark, scratch_dir)["silver_sensor_events"]
+    before = reader.count()
+    with monkeypatch.context() as broken:
+        # The refresh stops after two of its tables.
+        broken.setattr(pipeline.silver, "silver_events", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            pipeline.silver_refresh(read_raw_tables(spark, odd), scratch_dir, at="stopped")
+    assert stamps() == {"first"}
+    pipeline.silver_refresh(read_raw_tables(spark, odd), scratch_dir, at="second")
+    assert stamps() == {"second"} and reader.count() == before
+    pipeline.silver_refresh(raw, scratch_dir, at="third")
+    assert stamps() == {"third"} and len(list(pathlib.Path(scratch_dir).glob("tables_*"))) == 2
+
+
+def test_files_of_a_partitioned_table_follow_its_size(spark, sf0001, scratch_dir):
+    events = jobs.silver_sensor_events(spark, sf0001).repartition(24)
+    pipeline.silver_events_partitioned(events, f"{scratch_dir}/by_date")
+    dates = list(pathlib.Path(scratch_dir, "by_date").glob("event_date=*"))
+    assert len(dates) > 5 and all(len(list(d.glob("*.parquet"))) == 1 for d in dates)
+
+
 def test_catalog_views_match_dataframes(spark, sf0001, scratch_dir):
     raw = read_raw_tables(spark, sf0001)
     pipeline.silver_refresh(raw, f"{scratch_dir}/silver")
