@@ -34,8 +34,9 @@ PERCENT = 75
 PIECES = 64
 AGREED = 6
 
-#: 64-bit words of the bit sketch.
+#: 64-bit words of the bit sketch, and words of the fine one for each 128 shingles.
 SKETCH = 8
+FINE = 8
 
 
 def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -94,6 +95,17 @@ def _sketch(grams: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8).reshape(-1, 64), axis=1).view(np.int64).reshape(texts, SKETCH)
 
 
+def _fine_sketches(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parity bits that grow with the size band, two to four a shingle, and their bounds in words."""
+    size = np.diff(bounds)
+    length = FINE << np.maximum(_band(size) - 7, 0)
+    ends = np.concatenate([[0], np.cumsum(length)])
+    bit = ((mix(grams) >> np.uint64(20)) % np.repeat(64 * length, size).astype(np.uint64)).astype(np.int64)
+    sketches = np.zeros(ends[-1], dtype=np.uint64)
+    np.bitwise_xor.at(sketches, np.repeat(ends[:-1], size) + (bit >> 6), np.uint64(1) << (bit & 63).astype(np.uint64))
+    return sketches, ends
+
+
 _SET = T.StructType(
     [
         T.StructField("n", T.LongType()),
@@ -147,39 +159,60 @@ def _sketched(documents: DataFrame) -> DataFrame:
 
 
 def _with_sets(documents: DataFrame) -> DataFrame:
-    """(doc_id, grams): the shingle hashes themselves."""
+    """(doc_id, n, fine, grams): set size, fine bit sketch and the shingle hashes themselves."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 grams, bounds = shingle_sets(block)
                 ids = batch.column(0).slice(block.first, len(bounds) - 1)
-                yield pa.RecordBatch.from_arrays([ids, _lists(grams, bounds)], names=["doc_id", "grams"])
+                columns = [ids, pa.array(np.diff(bounds)), _lists(*_fine_sketches(grams, bounds)), _lists(grams, bounds)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "fine", "grams"])
 
     rows = documents.select("doc_id", "text")
-    return rows.mapInArrow(shingle, T.StructType([rows.schema["doc_id"], T.StructField("grams", T.ArrayType(T.LongType()))]))
+    lists = [T.StructField(c, T.ArrayType(T.LongType())) for c in ("fine", "grams")]
+    return rows.mapInArrow(shingle, T.StructType([rows.schema["doc_id"], T.StructField("n", T.LongType()), *lists]))
+
+
+def _near_enough(flips: Column, a: str, b: str) -> Column:
+    """Whether two sets may link whose sketches differ in so many bits."""
+    small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
+    return (100 * small >= PERCENT * large) & ((100 + PERCENT) * flips <= (100 - PERCENT) * (small + large))
+
+
+def _fine_flips(a: str, b: str) -> Column:
+    """Bits in which two fine sketches differ; the longer one, of the next size band, is folded in half."""
+    words = F.least(F.size(f"{a}.fine"), F.size(f"{b}.fine"))
+
+    def folded(sketch: str) -> Column:
+        halves = F.zip_with(F.slice(sketch, 1, words), F.slice(sketch, words + 1, words), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(sketch) > words, halves).otherwise(F.col(sketch))
+
+    apart = F.zip_with(folded(f"{a}.fine"), folded(f"{b}.fine"), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(apart, F.lit(0), lambda total, n: total + n)
 
 
 def _may_link(a: str, b: str) -> Column:
     """Whether sizes and bit sketches of two rows allow them to link."""
     flips = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH))
-    small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    return (100 * small >= PERCENT * large) & ((100 + PERCENT) * flips <= (100 - PERCENT) * (small + large))
+    return _near_enough(flips, a, b)
 
 
 def _links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are alike enough."""
+    """The pairs (a, b) whose shingle sets are alike enough.
+
+    The sets travel only for pairs that their fine sketches leave in doubt."""
     pairs = staged(pairs.distinct(), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = staged(_with_sets(documents.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
+
+    def paired(rows: DataFrame, column: str) -> DataFrame:
+        own = sets.select("doc_id", "n", column)
+        return rows.join(own.alias("x"), F.col("a") == F.col("x.doc_id")).join(own.alias("y"), F.col("b") == F.col("y.doc_id"))
+
+    near = staged(paired(pairs, "fine").where(_near_enough(_fine_flips("x", "y"), "x", "y")).select("a", "b"), "near-pairs")
     common = F.size(F.array_intersect("x.grams", "y.grams"))
-    either = F.size("x.grams") + F.size("y.grams") - common
-    return (
-        pairs.join(sets.alias("x"), F.col("a") == F.col("x.doc_id"))
-        .join(sets.alias("y"), F.col("b") == F.col("y.doc_id"))
-        .where(100 * common >= PERCENT * either)
-        .select("a", "b")
-    )
+    return paired(near, "grams").where(100 * common >= PERCENT * (F.col("x.n") + F.col("y.n") - common)).select("a", "b")
 
 
 def _shared_pieces(sets: DataFrame) -> DataFrame:
@@ -218,15 +251,18 @@ def _rest_pairs(shared: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFra
 
     Only pieces in which several components meet are left, so a large group of
     copies costs nothing here, and the bit sketches part most other documents.
+    Documents that meet in many pieces are paired in the smallest of them.
     """
     named = shared.where("needed").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     named = staged(named.select("piece", "doc_id", F.coalesce("component", "doc_id").alias("component")), "named-pieces")
     met = named.groupBy("piece").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    known = named.join(met.select("piece"), "piece").join(sets.select("doc_id", "n", "sketch"), "doc_id")
-    known = staged(known, "mixed-pieces")
+    mixed = staged(named.join(met.select("piece"), "piece"), "mixed-pieces")
+    own = mixed.groupBy("doc_id").agg(F.collect_set("piece").alias("own"))
+    known = staged(mixed.join(own, "doc_id").join(sets.select("doc_id", "n", "sketch"), "doc_id"), "known-pieces")
     x, y = known.alias("x"), known.alias("y")
     meets = (F.col("x.piece") == F.col("y.piece")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-    return x.join(y, meets & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y")).select(
+    first = F.array_min(F.array_intersect("x.own", "y.own")) == F.col("x.piece")
+    return x.join(y, meets & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y") & first).select(
         F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")
     )
 
