@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.types import StructField as Field
@@ -44,6 +44,7 @@ class _Lines:
         self.size = np.diff(np.append(self.first, len(text)))
         self.text, self.number = text[self.first], number[self.first]
         self.starts, self.ends = found.starts[self.first], found.ends[self.first + self.size - 1]
+        self._hashes = hashes
         self._powers = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(hashes) + 1, _STEP)))
         self._inverse = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(hashes) + 1, _BACK)))
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * self._powers[: len(hashes)])])
@@ -52,6 +53,14 @@ class _Lines:
         """Hash of the words from ``start`` to ``end``."""
         return (self._sums[end] - self._sums[start]) * self._inverse[start]
 
+    def keys(self) -> np.ndarray:
+        """One key per line.  Each word is mixed with its place before they are
+        added up, so no pattern of words gives two lines the same key."""
+        if not len(self.first):
+            return self._hashes[:0]
+        place = np.arange(len(self._hashes)) - np.repeat(self.first, self.size)
+        return mix(np.add.reduceat(mix(self._hashes ^ mix(place.astype(np.uint64) + np.uint64(1))), self.first))
+
     def whole(self) -> np.ndarray:
         return mix(self.run(self.first, self.first + self.size))
 
@@ -94,7 +103,7 @@ def _lines(documents: DataFrame, min_words: int) -> DataFrame:
                     [
                         batch.column(0).take(pa.array(found.text + block.first)),
                         pa.array(found.number),
-                        _signed(found.whole()),
+                        _signed(found.keys()),
                         pa.ListArray.from_arrays(pa.array(bounds, mask=np.append(~long, False)), _signed(halves.ravel())),
                     ],
                     names=["doc_id", "line", "key", "halves"],
@@ -185,6 +194,15 @@ def _near_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
     return _one_edit_apart(pairs.join(x, "key").join(y, "other").select("key", "x", "y")).select("key")
 
 
+def _row_id() -> Column:
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def _with_row_ids(documents: DataFrame) -> DataFrame:
+    """(doc_id, text) with ids that also tell apart different texts under one id."""
+    return documents.select(_row_id().alias("doc_id"), "text")
+
+
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, lines): numbers, from 0, of the lines to remove from each document.
 
@@ -193,7 +211,11 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     one that differs by one inserted, deleted or replaced word counts as equal.
     Upper and lower case of A-Z and kinds of white space are not told apart.
     Lines are judged on the input, not on what is left; blank ones stay.
+
+    ``doc_id`` comes back with a hash of the text, as in :func:`_with_row_ids`, so
+    rows may share an id.  Rows with the same id and text count as one.
     """
+    documents = _with_row_ids(documents)
     lines = staged(_lines(documents, min_words), "lines")
     near = staged(_near_lines(lines.where("halves is not null"), documents), "near-lines")
     firsts = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
@@ -214,7 +236,7 @@ def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
         F.split("text", "\n"), lambda line, i: ~F.array_contains("gone_lines", i.cast("long"))
     )
     text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(split, "\n"))
-    left = documents.join(gone, F.col("doc_id") == F.col("gone_from"), "left").withColumn("text", text)
+    left = documents.join(gone, _row_id() == F.col("gone_from"), "left").withColumn("text", text)
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         changed = F.when(F.col("gone_lines").isNotNull(), F.length("text").cast(kind))
@@ -226,6 +248,6 @@ def line_report(documents: DataFrame) -> DataFrame:
     """doc_id, the number of lines removed and their numbers, for every document."""
     gone = repeated_lines(documents)
     lines = F.coalesce("lines", F.array().cast("array<bigint>"))
-    return documents.select("doc_id").join(gone, "doc_id", "left").select(
-        "doc_id", F.size(lines).cast("long").alias("n_removed"), lines.alias("removed_lines")
+    return documents.select(_row_id().alias("doc_id")).join(gone, "doc_id", "left").select(
+        "doc_id.doc_id", F.size(lines).cast("long").alias("n_removed"), lines.alias("removed_lines")
     )

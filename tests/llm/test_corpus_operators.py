@@ -398,3 +398,16 @@ def test_repeated_rows_and_clashing_columns(docs):
     left = line_dedup.without_repeated_lines(twice)
     assert left.columns == twice.columns and left.count() > 0
     assert repeated_text.without_repeated_text(twice, digest=True).count() == 2 * len(TEXTS)
+
+
+def test_lines_of_rows_that_share_an_id_and_lines_of_two_words(spark):
+    # Made-up lines: words in a self-similar order and the same with all words swapped.
+    order = [bin(i).count("1") % 2 for i in range(2048)]
+    yes, no = (" ".join(("yes", "no")[o ^ flip] for o in order) for flip in (0, 1))
+    rows = [(1, "first line of the first text\nsecond\nthird line, which stays as well"), (1, "second"), (2, yes), (3, no), (4, yes), (1, "second")]
+    docs = spark.createDataFrame([(i, t, None, None, 0) for i, t in rows], SCHEMA)
+    got = sorted((r.doc_id, r.n_removed) for r in line_dedup.line_report(docs).collect())
+    assert got[3:] == [(2, 0), (3, 0), (4, 1)]
+    # Of two texts under one id either may count as the earlier; its line stays.
+    assert [n for _, n in got[:3]] in ([0, 0, 1], [0, 1, 1])
+    assert {r.text for r in line_dedup.without_repeated_lines(docs).collect()} >= {yes, no}
