@@ -441,9 +441,13 @@ def silver_devices_upsert(spark: SparkSession, source_dir: str, out_root: str |
                           lines_per_batch: int = 1_000_000) -> DataFrame:
     """Apply the device register in src_line batches as upserts."""
     ledger = incremental.BatchLedger(spark, out_root or new_run_root(spark, "devices_upsert"))
-    incremental.run_device_batches(ledger, read_raw_tables(spark, source_dir).devices, lines_per_batch)
-    result = incremental.upserted_devices(ledger)
-    incremental.store_table(result, ledger.path("silver_devices"))
+
+    def store() -> None:
+        incremental.store_table(incremental.upserted_devices(ledger), ledger.path("silver_devices"))
+
+    incremental.run_device_batches(ledger, read_raw_tables(spark, source_dir).devices, lines_per_batch, after_batch=store)
+    # Once more, in case the last run stopped between a batch and its table.
+    store()
     return spark.read.parquet(ledger.path("silver_devices"))
 
 
@@ -452,10 +456,15 @@ def silver_events_merge(spark: SparkSession, source_dir: str, out_root: str | No
     """Merge the event feed batch by batch into the silver events table."""
     raw = read_raw_tables(spark, source_dir)
     ledger = incremental.BatchLedger(spark, out_root or new_run_root(spark, "events_merge"))
-    incremental.run_event_batches(ledger, raw.events, batch_days)
-    merged = incremental.merged_silver_events(ledger, silver.silver_devices(raw.devices))
-    incremental.store_table(merged, ledger.path("silver_sensor_events"))
-    return spark.read.schema(merged.schema).parquet(ledger.path("silver_sensor_events"))
+    devices = silver.silver_devices(raw.devices)
+
+    def store() -> None:
+        incremental.store_table(incremental.merged_silver_events(ledger, devices), ledger.path("silver_sensor_events"))
+
+    incremental.run_event_batches(ledger, raw.events, batch_days, after_batch=store)
+    # Once more, in case the last run stopped between a batch and its table.
+    store()
+    return spark.read.parquet(ledger.path("silver_sensor_events"))
 
 
 def site_daily_kpis_incremental(spark: SparkSession, source_dir: str, out_root: str | None = None,
@@ -479,13 +488,13 @@ def site_daily_kpis_incremental(spark: SparkSession, source_dir: str, out_root:
 def _streamed(spark: SparkSession, source_dir: str, out_root: str | None):
     """Land the part of the feed that has not landed yet and stream it through
     the cleaning state; returns the state ledger."""
-    return stream_events.stream_feed(read_raw_tables(spark, source_dir).events,
+    raw = read_raw_tables(spark, source_dir)
+    return stream_events.stream_feed(raw.events, silver.silver_devices(raw.devices), silver.silver_sites(raw.sites),
                                      out_root or new_run_root(spark, "stream"))
 
 
 def stream_silver_events(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
-    ledger = _streamed(spark, source_dir, out_root)
-    return stream_events.stream_silver_events(ledger, silver.silver_devices(read_raw_tables(spark, source_dir).devices))
+    return stream_events.stream_silver_events(_streamed(spark, source_dir, out_root))
 
 
 def stream_site_hourly_health(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
@@ -502,8 +511,7 @@ def stream_device_alert_counts(spark: SparkSession, source_dir: str, out_root: s
 
 
 def stream_alert_feed(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
-    ledger = _streamed(spark, source_dir, out_root)
-    return stream_events.stream_alert_feed(ledger, silver.silver_sites(read_raw_tables(spark, source_dir).sites))
+    return stream_events.stream_alert_feed(_streamed(spark, source_dir, out_root))
 
 
 # -- models -----------------------------------------------------------------

@@ -257,13 +257,16 @@ def upserted_devices(ledger: BatchLedger) -> DataFrame:
         "device_id", "site_id", "device_type", "install_date", "firmware_version", "status")
 
 
-def run_device_batches(ledger: BatchLedger, raw_devices: DataFrame, lines_per_batch: int = 1_000_000) -> None:
-    """Fold the new and the grown line ranges of the register into the ledger."""
+def run_device_batches(ledger: BatchLedger, raw_devices: DataFrame, lines_per_batch: int = 1_000_000,
+                       after_batch: Callable[[], None] = lambda: None) -> None:
+    """Fold the new and the grown line ranges of the register into the ledger,
+    and call ``after_batch`` after each."""
     if not ledger.committed():
         fold_device_batch(ledger, raw_devices.where(F.lit(False)), 0)
     tagged = raw_devices.withColumn("_batch", F.floor(F.col("src_line") / F.lit(lines_per_batch)).cast("long"))
     for lines, batch_id in new_batches(ledger, tagged):
         fold_device_batch(ledger, tagged.where(F.col("_batch") == lines).drop("_batch"), batch_id)
+        after_batch()
 
 
 def store_table(df: DataFrame, path: str) -> None:

@@ -76,8 +76,13 @@ def fit_device_clusters(features: DataFrame, k: int = 5, seed: int = 42) -> Pipe
 
 def device_behaviour_clusters(events: DataFrame, devices: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Each reporting device with its behaviour features, its cluster and
-    the distance to the cluster centre (in standardised units)."""
+    the distance to the cluster centre (in standardised units).  Without
+    events there are no rows."""
     features = device_features(events)
+    if features.isEmpty():
+        nothing = features.join(devices.select("device_id", "device_type"), "device_id")
+        return nothing.select("device_id", "device_type", F.lit(None).cast("int").alias("cluster"),
+                              *CLUSTER_FEATURES, F.lit(None).cast("double").alias("distance_to_center"))
     model = fit_device_clusters(features, k, seed)
     centers = [list(map(float, c)) for c in model.stages[-1].clusterCenters()]
     scored = model.transform(features)
@@ -135,10 +140,14 @@ def alert_type_predictions(model: PipelineModel, labels, rows: DataFrame) -> Dat
 
 def alert_type_classifier(events: DataFrame, devices: DataFrame, seed: int = 42) -> DataFrame:
     """Predict the alert type of flagged readings whose cleaned type is
-    missing, from a model trained on flagged readings with a valid type."""
+    missing, from a model trained on flagged readings with a valid type.
+    If none has one, the predictions are null."""
     feats = alert_features(events, devices)
-    model, labels = fit_alert_classifier(feats.where(F.col("alert_type").isNotNull()), seed)
-    pred = alert_type_predictions(model, labels, feats.where(F.col("alert_type").isNull()))
+    known, unknown = feats.where(F.col("alert_type").isNotNull()), feats.where(F.col("alert_type").isNull())
+    if known.isEmpty():
+        pred = unknown.withColumns({"predicted_alert_type": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+    else:
+        pred = alert_type_predictions(*fit_alert_classifier(known, seed), unknown)
     return pred.select("event_id", "event_ts", "device_id", "site_id", "predicted_alert_type", "confidence")
 
 

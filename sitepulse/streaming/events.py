@@ -12,9 +12,16 @@ folded in ``foreachBatch`` into epoch-keyed state tables:
   time, i.e. at most two hours after the end of their reading hour.
 - ``device_parts``: per-device event and alert counts and latest times.
 - ``clock``: the greatest ``received_at`` seen, the stream's arrival clock.
+
+and appended to the output tables, whose rows are never changed:
+
+- ``silver_events``: the epoch's new readings, cleaned and checked against the
+  device register as it is then.
+- ``late_rows``: those that landed too late for their hour, as received.
+- ``alert_feed``: the alerts among them, with the name of their site.
 - ``hourly_health``: (hour, site) rows emitted once, as soon as the arrival
   clock has passed the hour's end plus two hours, so no in-time row can
-  still come.
+  still come.  Hours still open when a run ends are left to a later one.
 
 Writes of an epoch replace that epoch's partitions and the epoch is
 committed last, so a replayed epoch (after a stop, from the checkpoint)
@@ -24,7 +31,7 @@ is checkpointed by Structured Streaming in the shared workspace.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from sitepulse import rules
 from sitepulse.functions import mean_from_sums, parse_strict_ts, scaled_long
@@ -77,9 +84,23 @@ def _accepted(ledger: BatchLedger, ids: list[int] | None = None) -> DataFrame:
     return ledger.read("accepted", ids, _dated(nothing).schema)
 
 
-def fold_stream_batch(ledger: BatchLedger, batch: DataFrame, epoch: int) -> None:
-    """Fold one micro-batch of raw rows into the state tables, emit the
-    hours that became final, then commit the epoch."""
+def _silver_rows(accepted: DataFrame, devices: DataFrame) -> DataFrame:
+    """Accepted readings as silver events, battery as received."""
+    rows = _cleaned(accepted).withColumns({"event_ts": F.col("_ts"), "battery_pct_is_null": F.col("battery_pct").isNull()})
+    out = rows.transform(clean.derive_date_parts, "event_ts").transform(joins.flag_inactive_devices, devices)
+    return out.select(*[c for c in SILVER_EVENT_COLUMNS if c != LOAD_STAMP])
+
+
+def _alert_rows(accepted: DataFrame, sites: DataFrame) -> DataFrame:
+    """Alerts among accepted readings, with the name of their site."""
+    rows = accepted.transform(clean.filter_alerts).transform(silver.normalize_alerts)
+    return rows.join(sites.select("site_id", "site_name"), "site_id", "left").select(
+        "event_id", F.col("_ts").alias("event_ts"), "device_id", "site_id", "site_name", "alert_type", "received_at")
+
+
+def fold_stream_batch(ledger: BatchLedger, batch: DataFrame, epoch: int, devices: DataFrame, sites: DataFrame) -> None:
+    """Fold one micro-batch of raw rows into the state tables, append to the
+    output tables, then commit the epoch."""
     ids = ledger.committed()
     if epoch in ids:
         return
@@ -88,6 +109,9 @@ def fold_stream_batch(ledger: BatchLedger, batch: DataFrame, epoch: int) -> None
         new = anti_join_seen(new, _accepted(ledger, ids).select("_day", *READING_COLUMNS))
     write_batch(new, ledger.path("accepted"), epoch, by=("_day",))
     delta = _accepted(ledger, [epoch]).drop("_day")
+    write_batch(_silver_rows(delta, devices), ledger.path("silver_events"), epoch)
+    write_batch(_alert_rows(delta, sites), ledger.path("alert_feed"), epoch)
+    write_batch(delta.where(_late(delta)).select(*RAW_SENSOR_EVENTS.fieldNames()), ledger.path("late_rows"), epoch)
     in_time = _cleaned(delta.where(~_late(delta)))
     write_batch(
         in_time.groupBy(hour_of("_ts").alias("hour"), "site_id").agg(
@@ -157,29 +181,33 @@ def device_alert_totals(ledger: BatchLedger, ids: list[int] | None = None) -> Da
     )
 
 
-def stream_feed(events: DataFrame, root: str, window_hours: int = 96) -> BatchLedger:
+def stream_feed(events: DataFrame, devices: DataFrame, sites: DataFrame, root: str, window_hours: int = 96) -> BatchLedger:
     """Land the feed window by window and stream each as soon as it is whole.
 
-    A later call with a feed that has grown goes on from the last arrival seen;
+    ``devices`` and ``sites`` are the clean registers to mark events with.  A later call with a feed that has grown goes on from the last arrival seen;
     rows of that very moment land again and count once."""
     spark = events.sparkSession
     landed, state = f"{root}/landing/sensor_events", f"{root}/state"
     ledger = BatchLedger(spark, state)
+    if not ledger.committed():
+        # An empty batch lays down the tables, so an empty feed has them too.
+        fold_stream_batch(ledger, events.where(F.lit(False)), -1, devices, sites)
     clock = arrival_clock(ledger, ledger.committed())
     if clock:
         events = events.where(F.col("received_at") >= F.lit(clock).cast("timestamp_ntz"))
-    landing.land_event_feed(events, landed, window_hours, after_window=lambda: run_event_stream(spark, landed, state))
+    landing.land_event_feed(events, landed, window_hours, after_window=lambda: run_event_stream(landed, state, devices, sites))
     return ledger
 
 
-def run_event_stream(spark: SparkSession, landing_path: str, state_root: str) -> BatchLedger:
+def run_event_stream(landing_path: str, state_root: str, devices: DataFrame, sites: DataFrame) -> BatchLedger:
     """Process every landed file not yet processed in one micro-batch, and stop
     (``availableNow``).  Restartable: the checkpoint under ``state_root``
     records progress."""
+    spark = devices.sparkSession
     ledger = BatchLedger(spark, state_root)
     stream = spark.readStream.schema(RAW_SENSOR_EVENTS).parquet(landing_path)
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: fold_stream_batch(ledger, df, epoch))
+        stream.writeStream.foreachBatch(lambda df, epoch: fold_stream_batch(ledger, df, epoch, devices, sites))
         .option("checkpointLocation", ledger.path("_checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -190,26 +218,19 @@ def run_event_stream(spark: SparkSession, landing_path: str, state_root: str) ->
 
 # -- results ------------------------------------------------------------------
 
-def stream_silver_events(ledger: BatchLedger, silver_devices_df: DataFrame) -> DataFrame:
-    """Accepted rows cleaned as silver events, battery as received."""
-    rows = _cleaned(_accepted(ledger).drop("_day")).withColumn("event_ts", F.col("_ts")).withColumn(
-        "battery_pct_is_null", F.col("battery_pct").isNull())
-    out = rows.transform(clean.derive_date_parts, "event_ts").transform(joins.flag_inactive_devices, silver_devices_df)
-    return out.select(*[c for c in SILVER_EVENT_COLUMNS if c != LOAD_STAMP])
+def stream_silver_events(ledger: BatchLedger) -> DataFrame:
+    """Clean events appended so far, battery as received."""
+    return ledger.read("silver_events")
 
 
 def stream_late_rows(ledger: BatchLedger) -> DataFrame:
-    """Accepted rows that landed too late for their hour, as received."""
-    rows = _accepted(ledger).drop("_day")
-    return rows.where(_late(rows)).select(*RAW_SENSOR_EVENTS.fieldNames())
+    """Rows that landed too late for their hour, as received."""
+    return ledger.read("late_rows")
 
 
 def stream_site_hourly_health(ledger: BatchLedger) -> DataFrame:
-    """Hours emitted so far, and those still open as they stand.
-
-    Open hours are not marked as emitted, so a later run goes on counting them."""
-    ids = ledger.committed()
-    return ledger.read("hourly_health", ids).unionByName(_open_hours(ledger, ids))
+    """Health of the hours that are final, each emitted once."""
+    return ledger.read("hourly_health")
 
 
 def stream_device_alert_counts(ledger: BatchLedger) -> DataFrame:
@@ -217,12 +238,9 @@ def stream_device_alert_counts(ledger: BatchLedger) -> DataFrame:
     return ledger.spark.read.parquet(ledger.path("device_alert_counts"))
 
 
-def stream_alert_feed(ledger: BatchLedger, sites: DataFrame) -> DataFrame:
-    """Each accepted alert reading, cleaned and labelled with its site."""
-    rows = _accepted(ledger).drop("_day").transform(clean.filter_alerts).transform(silver.normalize_alerts)
-    out = rows.join(sites.select("site_id", "site_name"), "site_id", "left")
-    return out.select(F.col("event_id"), F.col("_ts").alias("event_ts"), "device_id", "site_id", "site_name",
-                      "alert_type", "received_at")
+def stream_alert_feed(ledger: BatchLedger) -> DataFrame:
+    """Each alert reading once, cleaned and labelled with its site."""
+    return ledger.read("alert_feed")
 
 
 # -- reference SQL ------------------------------------------------------------
@@ -286,7 +304,8 @@ SELECT date_trunc('hour', event_ts) AS hour, site_id, count(*) AS event_count,
        {sql_mean_half_up('temperature_c')} AS avg_temperature_c,
        {sql_mean_half_up('battery_pct')} AS avg_battery_pct,
        {sql_mean_half_up('signal_strength')} AS avg_signal_strength_dbm
-FROM stream_clean WHERE NOT late
+FROM stream_clean
+WHERE NOT late AND date_trunc('hour', event_ts) + INTERVAL 3 HOUR < (SELECT max(received_at) FROM sensor_events)
 GROUP BY ALL
 """
 

@@ -100,3 +100,11 @@ def test_anomaly_scores_match_pandas(spark, sf0001):
     top = out[zs].abs().max(axis=1, skipna=True)
     ok = top.notna()
     assert np.allclose(out.loc[ok, "anomaly_score"], top[ok])
+
+
+def test_models_without_events_or_known_types(spark, sf0001):
+    s = jobs.silver_tables(spark, sf0001)
+    assert models.device_behaviour_clusters(s.events.limit(0), s.devices).count() == 0
+    untyped = s.events.withColumn("alert_type", F.lit(None).cast("string"))
+    rows = models.alert_type_classifier(untyped, s.devices).collect()
+    assert len(rows) == s.events.where("alert_flag").count() and {r.predicted_alert_type for r in rows} == {None}

@@ -29,8 +29,9 @@ def streamed(spark, odd):
     raw = read_raw_tables(spark, odd)
     # Half of the feed, then all of it, with many files to a window.
     feed = raw.events.repartition(12)
-    stream.stream_feed(feed.where("received_at < timestamp_ntz'2025-03-09 10:30:00'"), root)
-    return raw, stream.stream_feed(feed, root), root
+    registers = silver.silver_devices(raw.devices), silver.silver_sites(raw.sites)
+    stream.stream_feed(feed.where("received_at < timestamp_ntz'2025-03-09 10:30:00'"), *registers, root)
+    return raw, stream.stream_feed(feed, *registers, root), root
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +43,7 @@ def first(streamed):
 def test_silver_equals_unfilled_batch(streamed):
     raw, ledger, _ = streamed
     devices = silver.silver_devices(raw.devices)
-    got = stream.stream_silver_events(ledger, devices)
+    got = stream.stream_silver_events(ledger)
     want = silver.silver_events_unfilled(raw.events, devices)
     assert _rows(got) == _rows(want)
 
@@ -54,9 +55,10 @@ def test_late_rows(streamed, first):
 
 
 def test_hourly_health(streamed, first):
-    _, ledger, _ = streamed
+    raw, ledger, _ = streamed
     ok = stream._cleaned(first.where(F.col("received_at") <= F.timestamp_add("HOUR", F.lit(3), gold.hour_of("_ts"))))
-    want = ok.groupBy(gold.hour_of("_ts").alias("hour"), "site_id").agg(
+    final = F.timestamp_add("HOUR", F.lit(3), gold.hour_of("_ts")) < raw.events.agg(F.max("received_at")).scalar()
+    want = ok.where(final).groupBy(gold.hour_of("_ts").alias("hour"), "site_id").agg(
         F.count(F.lit(1)).alias("event_count"),
         F.count_if(F.coalesce("alert_flag", F.lit(False))).alias("alert_count"),
         mean_half_up("temperature_c").alias("avg_temperature_c"),
@@ -76,7 +78,7 @@ def test_device_counts_and_alert_feed(streamed, first):
         F.count_if(F.coalesce("alert_flag", F.lit(False))).alias("total_alerts"),
         F.max("_ts").alias("last_event_ts"), F.max("received_at").alias("last_received_at"))
     assert _rows(stream.stream_device_alert_counts(ledger)) == _rows(want)
-    feed = stream.stream_alert_feed(ledger, silver.silver_sites(raw.sites))
+    feed = stream.stream_alert_feed(ledger)
     assert feed.count() == first.where(F.col("alert_flag")).count()
 
 
@@ -85,5 +87,25 @@ def test_restart_adds_nothing(spark, streamed):
     before = ledger.read("accepted").count()
     # Land the first window again (a re-delivered file) and restart.
     landing.land_event_feed(raw.events.limit(50), f"{root}/landing/sensor_events", window_hours=10_000)
-    stream.run_event_stream(spark, f"{root}/landing/sensor_events", f"{root}/state")
-    assert ledger.read("accepted").count() == before
+    registers = silver.silver_devices(raw.devices), silver.silver_sites(raw.sites)
+    outputs = ("silver_events", "late_rows", "alert_feed", "hourly_health")
+    rows = [ledger.read(name).count() for name in outputs]
+    stream.run_event_stream(f"{root}/landing/sensor_events", f"{root}/state", *registers)
+    assert ledger.read("accepted").count() == before and [ledger.read(name).count() for name in outputs] == rows
+
+
+def test_appended_events_keep_the_register_of_their_time(spark, sf0001, scratch_dir):
+    raw = read_raw_tables(spark, sf0001)
+    sites = silver.silver_sites(raw.sites)
+    devices = silver.silver_devices(raw.devices)
+    early = raw.events.where("received_at < timestamp_ntz'2025-03-06'")
+    before = _rows(stream.stream_silver_events(stream.stream_feed(early, devices, sites, scratch_dir)))
+    retired = devices.withColumn("status", F.lit("inactive"))
+    after = _rows(stream.stream_silver_events(stream.stream_feed(raw.events.where("received_at < timestamp_ntz'2025-03-08'"), retired, sites, scratch_dir)))
+    assert before and before <= after and after != before
+
+
+def test_an_empty_feed_gives_empty_tables(spark, sf0001, scratch_dir):
+    raw = read_raw_tables(spark, sf0001)
+    ledger = stream.stream_feed(raw.events.limit(0), silver.silver_devices(raw.devices), silver.silver_sites(raw.sites), scratch_dir)
+    assert stream.stream_silver_events(ledger).count() == stream.stream_site_hourly_health(ledger).count() == 0
