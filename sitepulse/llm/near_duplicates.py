@@ -291,6 +291,16 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 
 def keep_first_of_groups(documents: DataFrame) -> DataFrame:
-    """Keep the first document of every group of near duplicates, columns unchanged."""
-    later = near_duplicate_groups(documents).where("component_id <> doc_id").select("doc_id").distinct()
-    return documents.join(later, "doc_id", "left_anti").select(documents.columns)
+    """Keep the first document of every group of near duplicates, columns unchanged.
+
+    Rows repeated with the same id and text are one document.  Those without an id
+    are told apart by their text and come after all others of their group.
+    """
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    rows = documents.select(F.coalesce("doc_id", unnamed).alias("id"), "text", F.struct("*").alias("row"))
+    groups = near_duplicate_groups(rows.select(F.col("id").alias("doc_id"), "text")).groupBy(F.col("doc_id").alias("id"))
+    judged = groups.agg(F.max(F.col("component_id") != F.col("doc_id")).alias("later"), F.count("*").alias("size"))
+    special = staged(judged.where("later or size > 1"), "later-or-repeated")
+    once = rows.join(special, "id", "left_anti")
+    repeated = rows.join(special.where("not later"), "id", "left_semi").dropDuplicates(["id", "text"])
+    return once.unionByName(repeated).select("row.*")

@@ -411,3 +411,12 @@ def test_lines_of_rows_that_share_an_id_and_lines_of_two_words(spark):
     # Of two texts under one id either may count as the earlier; its line stays.
     assert [n for _, n in got[:3]] in ([0, 0, 1], [0, 1, 1])
     assert {r.text for r in line_dedup.without_repeated_lines(docs).collect()} >= {yes, no}
+
+
+def test_near_duplicate_stage_with_repeated_rows_and_missing_ids(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    other, alone = text[::-1], "a text of its own"
+    rows = [(1, text), (1, text), (2, text + " more"), (None, text), (3, other), (3, other), (None, alone), (None, alone), (4, None)]
+    got = near_duplicates.keep_first_of_groups(spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, id int"))
+    assert got.columns == ["doc_id", "text", "id"]
+    assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter([(1, text), (3, other), (None, alone), (4, None)])
