@@ -81,6 +81,11 @@ NAMES = {
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
     "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
     "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
+    "CC-BY-SA-3.0": ("CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 3.0"),
+    "CC-BY-3.0": ("CC BY 3.0", "Creative Commons Attribution 3.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License v2.0", "Eclipse Public License - v 2.0", "EPL 2.0"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "BSD 3-Clause", "3-Clause BSD License", "New BSD License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "BSD 2-Clause", "2-Clause BSD License", "Simplified BSD License"),
     "Unlicense": ("Unlicense",),
 }
 for _k, (_name, _versions) in _GNU.items():
@@ -96,9 +101,15 @@ SENTENCES |= {f"{licence.lower()}-name": f"Licensed under the {names[0]}" for li
 #: What stands before a name in a notice.
 LEAD = (
     r"(?:(?:licensed|released|distributed|available|published|provided|offered|shared) under "
-    r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?|spdx license identifier )"
+    r"(?:the )?(?:terms (?:and conditions )?of )?(?:either (?:of )?)?(?:the |an? )?(?:osi approved )?|spdx license identifier )"
 )
 
+#: What stands between the names of a notice that gives several.
+JOINT = r" (?:and or|and|or) (?:the |an? )?"
+
+#: A field such as "License: MIT", which says what a text is licensed under.
+FIELD = r"(?i)\blicen[cs]e\s*:+"
+
 #: Licences in order of precedence, each with the identifiers that must follow one another.
 RULES = (
     ("Apache-2.0", ("apache-2-subject", "apache-2-comply")),
@@ -157,14 +168,17 @@ def sentence_ids(text: Column) -> Column:
     """Identifiers of a text's known sentences, in order of occurrence.
 
     Only words count: a sentence may be wrapped over lines, stand behind comment
-    marks or a heading, and be part of a longer one.
+    marks or a heading, and be part of a longer one.  A notice may name several
+    licences, each of which has its identifier.
     """
     known = {_words(s): k for k, s in SENTENCES.items()}
     names = {_words(n): f"{licence.lower()}-name" for licence, spelt in NAMES.items() for n in spelt}
     sentences, named = ("|".join(sorted(table, key=len, reverse=True)) for table in (known, names))
-    words = F.regexp_replace(_normal(text), r"\blicence\b", "license")
-    found = F.regexp_extract_all(words, F.lit(f"{DENIED} (?:{SAMPLE}|{LEAD}(?:{named})|{sentences})(?= )"), F.lit(0))
-    found = F.transform(found, lambda s: F.regexp_replace(s, f"^ {LEAD}", ""))
+    words = F.regexp_replace(_normal(F.regexp_replace(text, FIELD, " licensed under ")), r"\blicence\b", "license")
+    notice = f"{LEAD}(?:{named})(?:{JOINT}(?:{named}))*|(?:{named}) licensed"
+    found = F.regexp_extract_all(words, F.lit(f"{DENIED} (?:{SAMPLE}|{notice}|{sentences})(?= )"), F.lit(0))
+    found = F.transform(found, lambda s: F.regexp_replace(s, f"^ {LEAD}| licensed$", ""))
+    found = F.flatten(F.transform(found, lambda s: F.split(s, f"{JOINT}(?=(?:{named})(?: |$))")))
     known = {re.sub(f"^{LEAD}", "", s): k for s, k in known.items()} | names
     ids = F.create_map(*chain.from_iterable((F.lit(s), F.lit(k)) for s, k in known.items()))
     return F.array_compact(F.transform(found, lambda s: F.try_element_at(ids, F.trim(s))))

@@ -413,6 +413,24 @@ def test_lines_of_rows_that_share_an_id_and_lines_of_two_words(spark):
     assert {r.text for r in line_dedup.without_repeated_lines(docs).collect()} >= {yes, no}
 
 
+def test_short_notices_and_notices_that_name_several_licences(spark):
+    notices = {
+        "License: MIT": {"MIT"},
+        "Code is MIT licensed.": {"MIT"},
+        "License :: OSI Approved :: MIT License": {"MIT"},
+        "This is licensed under the BSD 3-Clause License": {"BSD-3-Clause"},
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option": {"Apache-2.0", "MIT"},
+        "Text is available under CC BY-SA 3.0": {"CC-BY-SA-3.0"},
+        "Released under the Eclipse Public License 2.0": {"EPL-2.0"},
+        "License: MIT or Apache-2.0": {"MIT", "Apache-2.0"},
+        "Distributed under the MIT License and the ISC License.": {"MIT", "ISC"},
+        "SPDX-License-Identifier: GPL-2.0-or-later OR MIT": {"GPL-2.0-or-later", "MIT"},
+        "It is not MIT licensed.": set(),
+        "A licence to print money, or a license mit Bild": set(),
+    }
+    assert [set(found) for found in _licences_of(spark, list(notices))] == list(notices.values())
+
+
 def test_near_duplicate_stage_with_repeated_rows_and_missing_ids(spark):
     text = " ".join(f"word{i}" for i in range(40))
     other, alone = text[::-1], "a text of its own"
