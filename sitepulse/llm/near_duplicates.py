@@ -293,8 +293,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 def keep_first_of_groups(documents: DataFrame) -> DataFrame:
     """Keep the first document of every group of near duplicates, columns unchanged.
 
-    Rows repeated with the same id and text are one document.  Those without an id
-    are told apart by their text and come after all others of their group.
+    Rows repeated with the same id and text are one document; rows that share an id
+    but differ in text stay or go together.  Rows without an id are told
+    apart by their text and come after all others of their group.
     """
     unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
     rows = documents.select(F.coalesce("doc_id", unnamed).alias("id"), "text", F.struct("*").alias("row"))
