@@ -4,15 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sitepulse.sources.workspace import new_run_root
+from sitepulse.sources import workspace
 
 
 def staged(table: DataFrame, name: str) -> DataFrame:
-    """Write a table to the workspace and read it back.
-
-    Later steps read files instead of repeating the work, survive the loss of
-    executors, and Spark knows the table's true size when it plans joins.
-    """
-    path = f"{new_run_root(table.sparkSession, 'llm')}/{name}"
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    """``workspace.staged`` for the corpus operators."""
+    return workspace.staged(table, "llm", name)
