@@ -16,6 +16,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from sitepulse.operators import clean
+
 
 def approx_distinct(c, rsd: float = 0.01) -> Column:
     """Approximate distinct count as a double (relative error about ``rsd``)."""
@@ -34,13 +36,14 @@ def impute_group_median_approx(df: DataFrame, column: str, by: str, flag: str, a
 
     The group median and the overall median of the group-filled column are
     each within 1/accuracy of the exact median's rank.  Both are single
-    aggregates with bounded per-group state, whatever the group size."""
+    aggregates with bounded per-group state, whatever the group size, and the
+    rows look the medians up in place: a join would gather all rows of a group
+    in one task."""
     c = F.col(column)
-    med = df.where(F.col(by).isNotNull()).groupBy(by).agg(F.percentile_approx(c, 0.5, accuracy).alias("_group_median"))
-    marked = df.withColumn(flag, c.isNull()).join(med, by, "left")
-    site_filled = F.coalesce(c, F.col("_group_median"))
-    fallback = marked.agg(F.percentile_approx(site_filled, 0.5, accuracy)).scalar()
-    return marked.withColumn(column, F.coalesce(site_filled, fallback)).drop("_group_median")
+    medians = df.groupBy(by).agg(F.percentile_approx(c, 0.5, accuracy).alias("_group_median"))
+    filled = clean.fill_in_place(df.withColumn(flag, c.isNull()), column, by, medians, F.lit(None).cast("double"))
+    fallback = filled.agg(F.percentile_approx(c, 0.5, accuracy)).scalar()
+    return filled.withColumn(column, F.coalesce(c, fallback))
 
 
 def _misra_gries(k: int):

@@ -24,3 +24,8 @@ def _joins(plan) -> list[str]:
 def test_median_fill_leaves_events_in_place(spark, sf0001):
     events = jobs.silver_sensor_events(spark, sf0001)
     assert not [c for c in _joins(events._jdf.queryExecution().optimizedPlan()) if "site_id" in c]
+
+
+def test_approximate_fill_leaves_events_in_place(spark, sf0001):
+    events = jobs.approx_battery_impute(spark, sf0001)
+    assert not [c for c in _joins(events._jdf.queryExecution().optimizedPlan()) if "site_id" in c]
