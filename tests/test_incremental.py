@@ -3,6 +3,7 @@ replayed batches."""
 
 import collections
 import math
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -89,3 +90,26 @@ def test_feed_without_rows_or_valid_times(spark, odd, scratch_dir):
     assert incremental.merged_silver_events(ledger, devices).count() == 0
     incremental.run_event_batches(ledger, raw.events.withColumn("event_ts", F.lit("not-a-time")), batch_days=1000)
     assert incremental.merged_silver_events(ledger, devices).count() == 0
+
+
+def test_stored_events_follow_medians_and_register_without_rewriting_all(spark, odd, scratch_dir):
+    raw = read_raw_tables(spark, odd)
+    ledger = incremental.BatchLedger(spark, scratch_dir)
+    devices = silver.silver_devices(raw.devices)
+
+    def parts() -> dict[str, set[str]]:
+        found = collections.defaultdict(set)
+        for file in pathlib.Path(ledger.path(incremental.MERGED_EVENTS)).glob("batch=*/*.parquet"):
+            found[file.parent.name].add(file.name)
+        return found
+
+    early = raw.events.where("received_at < timestamp_ntz'2025-03-09'")
+    incremental.run_event_batches(ledger, early, 30)
+    incremental.store_merged_events(ledger, devices)
+    before = parts()
+    incremental.run_event_batches(ledger, raw.events, 30)
+    stored = incremental.store_merged_events(ledger, devices)
+    assert _rows(stored) == _rows(jobs.silver_sensor_events(spark, odd).drop(LOAD_STAMP))
+    assert {name for name, files in before.items() if files != parts()[name]} == {f"batch={incremental.FILLED_PART}"}
+    retired = devices.withColumn("status", F.lit("inactive"))
+    assert _rows(incremental.store_merged_events(ledger, retired)) == _rows(incremental.merged_silver_events(ledger, retired))
