@@ -2,6 +2,7 @@
 restarted or replayed stream adds nothing."""
 
 import collections
+import datetime as dt
 import math
 import tempfile
 
@@ -109,3 +110,13 @@ def test_an_empty_feed_gives_empty_tables(spark, sf0001, scratch_dir):
     raw = read_raw_tables(spark, sf0001)
     ledger = stream.stream_feed(raw.events.limit(0), silver.silver_devices(raw.devices), silver.silver_sites(raw.sites), scratch_dir)
     assert stream.stream_silver_events(ledger).count() == stream.stream_site_hourly_health(ledger).count() == 0
+
+
+def test_readings_seen_before_are_left_out_without_a_join(spark):
+    # Made-up readings: "a" was accepted before, "b" comes twice.
+    reading = ("2025-03-03 10:00:00", "d", "s", 20.0, None, -60.0, False, None)
+    table = lambda *rows: spark.createDataFrame(
+        [(i, *reading, dt.datetime(2025, 3, 3, hour), f"{hour}.csv") for i, hour in rows], RAW_SENSOR_EVENTS)
+    new = stream.first_arrivals(table(("a", 12), ("b", 14), ("b", 13)), table(("a", 11)))
+    assert [(r.event_id, r.src_file) for r in new.collect()] == [("b", "13.csv")]
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
