@@ -104,6 +104,23 @@ def test_rows_of_a_hot_device_are_dealt_over_many_tasks(spark):
     assert flagged == {"hot": events.where("device_id = 'hot'").count(), "6": 1}
 
 
+def test_few_inactive_devices_are_looked_up_without_shuffling_events(spark):
+    events = spark.range(1_000).select((F.col("id") % 5).cast("string").alias("device_id"), "id").unionByName(
+        spark.createDataFrame([(None, -1)], "device_id string, id long"))
+    devices = spark.createDataFrame([("0", "active"), ("1", None), ("1", "retired"), (None, "retired")], "device_id string, status string")
+    assert joins.few_non_active(devices, 2) and not joins.few_non_active(devices, 1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # As with a register too large for Spark to broadcast by itself.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        few, many = (joins.flag_inactive_devices(events, devices, few=f) for f in (True, False))
+        assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+        assert "SortMergeJoin" not in few._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert few.where("device_is_inactive").count() == 200
+
+
 def test_replicate_chunks(spark):
     df = spark.createDataFrame([("a", 5), ("b", 0), ("c", 1)], "k string, n long")
     out = quality.replicate(df, "n", chunk=2)

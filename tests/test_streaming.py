@@ -120,3 +120,15 @@ def test_readings_seen_before_are_left_out_without_a_join(spark):
     new = stream.first_arrivals(table(("a", 12), ("b", 14), ("b", 13)), table(("a", 11)))
     assert [(r.event_id, r.src_file) for r in new.collect()] == [("b", "13.csv")]
     assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_streamed_events_are_not_shuffled_to_look_up_their_device(spark, odd):
+    raw = read_raw_tables(spark, odd)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # As with a register too large for Spark to broadcast by itself.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        rows = stream._silver_rows(stream.first_arrivals(raw.events), silver.silver_devices(raw.devices))
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
