@@ -156,3 +156,19 @@ def test_mirrored_sink_and_catalog_steps(spark, sf0001, scratch_dir):
     assert len(views) == 4
     assert spark.table("sp_steps.silver_sites").count() == pipeline.read_silver(spark, f"{scratch_dir}/silver")[
         "silver_sites"].count()
+
+
+def test_refresh_keeps_the_readings_of_a_device_and_day_together(spark, sf0001, scratch_dir):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    try:
+        # Small partitions stay apart, as those of a large table do.
+        spark.conf.set(setting, "false")
+        jobs.silver_refresh(spark, sf0001, scratch_dir)
+    finally:
+        spark.conf.set(setting, before)
+    events = pipeline.read_silver(spark, scratch_dir)["silver_sensor_events"].withColumn("file", F.input_file_name())
+    assert events.select("file").distinct().count() > 1
+    assert events.groupBy("device_id", "event_date").agg(F.countDistinct("file").alias("files")).where("files > 1").isEmpty()
+    want = jobs.silver_sensor_events(spark, sf0001).drop(LOAD_STAMP)
+    assert _rows(events.select(*want.columns)) == _rows(want)
